@@ -19,8 +19,15 @@ from sparkvault.spec import TableSpec
 
 
 def partition_column(spec: TableSpec) -> str | None:
-    """Name of the stored date column a table is partitioned by, if any."""
-    return f"{spec.layout.partition_by}_date" if spec.layout.partition_by else None
+    """Name of the stored date column a table is partitioned by, if any.
+
+    A DATE column is used as it is; a timestamp column gets a stored
+    ``<column>_date`` holding its date.
+    """
+    col = spec.layout.partition_by
+    if not col:
+        return None
+    return col if spec.type_of(col) == "date" else f"{col}_date"
 
 
 class TableStore:
@@ -48,7 +55,8 @@ class TableStore:
         if reset:
             self.drop(spec)
         part = partition_column(spec)
-        cols = spec.ddl + (f", `{part}` date" if part else "")
+        derived = part and part not in spec.column_names
+        cols = spec.ddl + (f", `{part}` date" if derived else "")
         clauses = ["USING parquet"]
         if part:
             clauses.append(f"PARTITIONED BY (`{part}`)")
@@ -63,18 +71,37 @@ class TableStore:
     def drop(self, spec: TableSpec) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec.name)}")
 
-    def append(self, spec: TableSpec, df: DataFrame) -> None:
-        """Append rows, binding columns by name (never by position)."""
+    def _prepare(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         part = partition_column(spec)
         out = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
-        if part:
+        if part and part not in spec.column_names:
             out = out.withColumn(part, F.to_date(spec.layout.partition_by))
         if spec.layout.bucket_by:
             out = out.repartition(self.bucket_count(spec), *spec.layout.bucket_by)
-        elif spec.layout.sort_by:
-            out = out.sortWithinPartitions(*spec.layout.sort_by)
+        elif spec.layout.sort_by or part:
+            # Sorting by the partition column first satisfies the writer's own
+            # ordering, so rows stay sorted by key inside every partition file.
+            out = out.sortWithinPartitions(*([part] if part else []), *spec.layout.sort_by)
         order = self.spark.table(self.qualified(spec.name)).columns
-        out.select(*order).write.insertInto(self.qualified(spec.name))
+        return out.select(*order)
+
+    def append(self, spec: TableSpec, df: DataFrame) -> None:
+        """Append rows, binding columns by name (never by position)."""
+        self._prepare(spec, df).write.insertInto(self.qualified(spec.name))
+
+    def replace_partitions(self, spec: TableSpec, df: DataFrame) -> None:
+        """Replace exactly the partitions ``df`` has rows for; others stay.
+
+        Writing a batch this way is idempotent: running it again after a stop
+        replaces whatever the stopped run left in those partitions.
+        """
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            self._prepare(spec, df).write.insertInto(self.qualified(spec.name), overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's declared columns (the stored partition column is left out)."""
