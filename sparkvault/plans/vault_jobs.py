@@ -21,7 +21,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -52,60 +54,72 @@ class VaultLoad:
 
 
 def append_counted(store: TableStore, spec: TableSpec, rows: DataFrame,
-                   load_dt: dt.datetime) -> int:
+                   load_dt: dt.datetime, empty: bool = False) -> int:
     """Append ``rows`` (all stamped ``load_dt``) and return how many were written.
 
     The count is the growth of this load's rows, read from the one date
     partition that holds them, so the loader is never evaluated twice.
+    ``empty`` says the table was just created, so there is nothing before.
     """
-    before = store.count_load(spec, load_dt)
+    before = 0 if empty else store.count_load(spec, load_dt)
     store.append(spec, rows)
     return store.count_load(spec, load_dt) - before
 
 
 def create_vault(store: TableStore, model: VaultModel = SOCIAL_VAULT, reset: bool = False,
-                 only: Iterable[str] | None = None) -> None:
-    """Create the model's tables if absent; with ``reset`` drop and recreate them."""
+                 only: Iterable[str] | None = None) -> set[str]:
+    """Create the model's tables if absent; with ``reset`` drop and recreate them.
+
+    Returns the names of the tables this call created, which start empty.
+    """
     wanted = set(only) if only is not None else None
+    created = set()
     for spec in model.tables:
         if wanted is None or spec.name in wanted:
+            if reset or not store.exists(spec):
+                created.add(spec.name)
             store.create(spec, reset=reset)
     store.create(LINK_ORPHANS)
+    return created
 
 
 def load_vault(store: TableStore, staged: Mapping[str, DataFrame], load_dt: dt.datetime,
                load_src: str = DEFAULT_LOAD_SRC, model: VaultModel = SOCIAL_VAULT,
                reset: bool = False, only: Iterable[str] | None = None,
-               record_orphans: bool = True) -> VaultLoad:
+               record_orphans: bool = True, parallel: int = 4) -> VaultLoad:
     """Load the vault from staged DataFrames keyed by staging name.
 
     ``only`` restricts the run to some tables (their dependencies must already be
-    stored or be listed too); ``reset`` drops and recreates the listed tables.
+    stored or be listed too); ``reset`` drops and recreates the listed tables;
+    ``parallel`` is how many tables of one phase are written at the same time.
     """
     wanted = set(only) if only is not None else {t.name for t in model.tables}
-    create_vault(store, model, reset=reset, only=wanted)
+    created = create_vault(store, model, reset=reset, only=wanted)
     result = VaultLoad()
 
-    for hub in model.hubs:
-        if hub.table.name in wanted:
-            rows = load_hub(hub, staged[hub.source], store.read(hub.table), load_dt, load_src)
-            result.appended[hub.table.name] = append_counted(store, hub.table, rows, load_dt)
+    def hub_task(hub):
+        rows = load_hub(hub, staged[hub.source], store.read(hub.table), load_dt, load_src)
+        return append_counted(store, hub.table, rows, load_dt, hub.table.name in created)
+
+    _run_phase(result, [(h.table.name, lambda h=h: hub_task(h)) for h in model.hubs
+                        if h.table.name in wanted], parallel)
 
     hubs = {h.table.name: store.read(h.table) for h in model.hubs if store.exists(h.table)}
-    for link in model.links:
-        if link.table.name in wanted:
-            rows = load_link(link, staged[link.source], hubs, store.read(link.table), load_dt, load_src)
-            result.appended[link.table.name] = append_counted(store, link.table, rows, load_dt)
-            if record_orphans:
-                orphans = with_audit(link_orphans(link, staged[link.source], hubs), load_dt, load_src)
-                store.append(LINK_ORPHANS, orphans)
+    links = [lk for lk in model.links if lk.table.name in wanted]
 
-    for sat in model.satellites:
-        if sat.table.name not in wanted:
-            continue
-        if store.holds_load(sat.table, load_dt):
-            result.appended[sat.table.name] = 0
-            continue
+    def link_task(link):
+        rows = load_link(link, staged[link.source], hubs, store.read(link.table), load_dt, load_src)
+        return append_counted(store, link.table, rows, load_dt, link.table.name in created)
+
+    _run_phase(result, [(lk.table.name, lambda lk=lk: link_task(lk)) for lk in links], parallel)
+    if record_orphans and links:
+        orphans = reduce(DataFrame.unionByName,
+                         [link_orphans(lk, staged[lk.source], hubs) for lk in links])
+        store.append(LINK_ORPHANS, with_audit(orphans, load_dt, load_src))
+
+    def sat_task(sat):
+        if sat.table.name not in created and store.holds_load(sat.table, load_dt):
+            return 0
         if sat.kind == "snapshot":
             rows = load_snapshot_satellite(sat, store.read(model.hub(sat.parent).table),
                                            staged[sat.source], load_dt, load_src)
@@ -119,10 +133,29 @@ def load_vault(store: TableStore, staged: Mapping[str, DataFrame], load_dt: dt.d
                                         load_dt, load_src)
         else:
             raise ValueError(f"unknown satellite kind {sat.kind!r}")
-        result.appended[sat.table.name] = append_counted(store, sat.table, rows, load_dt)
+        return append_counted(store, sat.table, rows, load_dt, sat.table.name in created)
+
+    _run_phase(result, [(s.table.name, lambda s=s: sat_task(s)) for s in model.satellites
+                        if s.table.name in wanted], parallel)
     return result
 
 
+def _run_phase(result: VaultLoad, tasks, parallel: int) -> None:
+    """Run one phase's independent table loads, a few at a time.
+
+    Tables of one phase never read each other, so their Spark jobs can share
+    the cluster; results are recorded in model order.
+    """
+    if parallel <= 1 or len(tasks) <= 1:
+        for name, task in tasks:
+            result.appended[name] = task()
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [(name, pool.submit(task)) for name, task in tasks]
+        for name, fut in futures:
+            result.appended[name] = fut.result()
+
+
 def read_vault(store: TableStore, model: VaultModel = SOCIAL_VAULT) -> dict[str, DataFrame]:
     """Every stored vault table by name."""
     return {spec.name: store.read(spec) for spec in model.tables}
