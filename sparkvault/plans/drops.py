@@ -186,3 +186,82 @@ def group_conversion_after_drops_job(spark: SparkSession, tables_dir: str) -> Da
     load_vault(store, read_staging(spark, tables_dir), STAGING_LOAD_DT)
     load_vault(store, drops, DROPS_LOAD_DT)
     return group_conversion(read_vault(store))
+
+
+# ------------------------------------------------ reference SQL (DuckDB, for tests)
+# Over the staging tables plus the accepted drop rows as views acc_users,
+# acc_groups, acc_dialogs and acc_group_log, each with a drop_date column; hash
+# keys are left out and checked separately.
+_DROPS = "TIMESTAMP '2023-10-08 00:00:00' AS load_dt, 's3' AS load_src"
+
+HUB_INCREMENTAL_SQL = f"""
+SELECT id AS user_id, min(registration_dt) AS registration_dt, {_DROPS}
+FROM acc_users WHERE id NOT IN (SELECT id FROM chat_users) GROUP BY id
+"""
+
+LINK_INCREMENTAL_SQL = f"""
+WITH ku AS (SELECT id FROM chat_users UNION SELECT id FROM acc_users),
+kg AS (SELECT id FROM chat_groups UNION SELECT id FROM acc_groups),
+old AS (SELECT DISTINCT user_id, group_id FROM group_log
+        WHERE user_id IN (SELECT id FROM chat_users) AND group_id IN (SELECT id FROM chat_groups))
+SELECT DISTINCT a.user_id, a.group_id, {_DROPS} FROM acc_group_log a
+WHERE a.user_id IN (SELECT id FROM ku) AND a.group_id IN (SELECT id FROM kg)
+  AND NOT EXISTS (SELECT 1 FROM old o WHERE o.user_id = a.user_id AND o.group_id = a.group_id)
+"""
+
+SATELLITE_TWO_LOADS_SQL = f"""
+WITH hub AS (SELECT id FROM chat_users UNION SELECT id FROM acc_users)
+SELECT h.id AS user_id, a.country, a.age, {_DROPS}
+FROM hub h LEFT JOIN acc_users a ON a.id = h.id
+"""
+
+DROPS_INCREMENTAL_LOAD_SQL = """
+WITH days AS (SELECT DISTINCT drop_date FROM (
+        SELECT drop_date FROM acc_users UNION ALL SELECT drop_date FROM acc_groups
+        UNION ALL SELECT drop_date FROM acc_dialogs UNION ALL SELECT drop_date FROM acc_group_log)),
+firsts AS (
+  SELECT 'h_users' AS hub, id, min(drop_date) AS d FROM acc_users
+  WHERE id NOT IN (SELECT id FROM chat_users) GROUP BY id
+  UNION ALL SELECT 'h_groups', id, min(drop_date) FROM acc_groups
+  WHERE id NOT IN (SELECT id FROM chat_groups) GROUP BY id
+  UNION ALL SELECT 'h_dialogs', message_id, min(drop_date) FROM acc_dialogs
+  WHERE message_id NOT IN (SELECT message_id FROM dialogs) GROUP BY message_id),
+hubs AS (SELECT * FROM (VALUES ('h_users'), ('h_groups'), ('h_dialogs')) t(hub))
+SELECT days.drop_date, hubs.hub, count(firsts.id)::BIGINT AS new_keys
+FROM days CROSS JOIN hubs LEFT JOIN firsts ON firsts.hub = hubs.hub AND firsts.d = days.drop_date
+GROUP BY days.drop_date, hubs.hub
+"""
+
+GROUP_CONVERSION_AFTER_DROPS_SQL = """
+WITH grp AS (
+  SELECT id, min(registration_dt) AS registration_dt FROM chat_groups GROUP BY id
+  UNION ALL
+  SELECT id, min(registration_dt) FROM acc_groups WHERE id NOT IN (SELECT id FROM chat_groups) GROUP BY id),
+ku AS (SELECT id FROM chat_users UNION SELECT id FROM acc_users),
+msgs AS (SELECT message_from, message_group FROM dialogs
+         UNION ALL SELECT message_from, message_group FROM acc_dialogs),
+log AS (SELECT user_id, group_id, event FROM group_log
+        UNION ALL SELECT user_id, group_id, event FROM acc_group_log),
+writers AS (SELECT message_group AS group_id, count(DISTINCT message_from) AS w FROM msgs
+            WHERE message_group IN (SELECT id FROM grp) GROUP BY 1),
+added AS (SELECT group_id, count(DISTINCT user_id) AS a FROM log
+          WHERE event = 'add' AND user_id IN (SELECT id FROM ku) AND group_id IN (SELECT id FROM grp)
+            AND group_id IN (SELECT group_id FROM writers) GROUP BY 1),
+oldest AS (SELECT id FROM grp ORDER BY registration_dt ASC NULLS LAST, id LIMIT 10)
+SELECT w.group_id, a.a::BIGINT AS cnt_added_users, w.w::BIGINT AS cnt_users_in_group_with_messages,
+       w.w::DOUBLE / a.a AS group_conversion
+FROM writers w JOIN added a USING (group_id) WHERE w.group_id IN (SELECT id FROM oldest)
+"""
+
+FEEDS_TO_REPORT_SQL = """
+WITH grp AS (SELECT id, min(registration_dt) AS registration_dt FROM acc_groups GROUP BY id),
+writers AS (SELECT message_group AS group_id, count(DISTINCT message_from) AS w FROM acc_dialogs
+            WHERE message_group IN (SELECT id FROM grp) GROUP BY 1),
+added AS (SELECT group_id, count(DISTINCT user_id) AS a FROM acc_group_log
+          WHERE event = 'add' AND user_id IN (SELECT id FROM acc_users) AND group_id IN (SELECT id FROM grp)
+            AND group_id IN (SELECT group_id FROM writers) GROUP BY 1),
+oldest AS (SELECT id FROM grp ORDER BY registration_dt ASC NULLS LAST, id LIMIT 10)
+SELECT w.group_id, a.a::BIGINT AS cnt_added_users, w.w::BIGINT AS cnt_users_in_group_with_messages,
+       w.w::DOUBLE / a.a AS group_conversion
+FROM writers w JOIN added a USING (group_id) WHERE w.group_id IN (SELECT id FROM oldest)
+"""
