@@ -64,8 +64,9 @@ STAGING_TABLE_FILES = {"users": "chat_users", "groups": "chat_groups",
 AUDIT_COLUMNS = (("load_dt", "timestamp_ntz"), ("load_src", "string"))
 
 
-def _vault_table(name, columns, key, required, widths=(), foreign_keys=()):
+def _vault_table(name, columns, key, required, widths=(), foreign_keys=(), internal=()):
     return TableSpec(
+        internal=tuple(internal),
         name=name,
         columns=tuple(columns) + AUDIT_COLUMNS,
         required=tuple(required),
@@ -181,15 +182,20 @@ S_USER_SOCDEM = SatelliteSpec(
     kind="snapshot", key="hk_user_id", parent="h_users", source="users", source_key="id",
     attributes=(("country", "country"), ("age", "age")),
 )
+# Each delivered row's group is kept too (internal), so a sender is credited to
+# the group its own row names even when a message id is delivered several times
+# with different senders or groups.
 S_DIALOG_INFO = SatelliteSpec(
     table=_vault_table("s_dialog_info", (("hk_message_id", "bigint"), ("message", "string"),
-                                         ("message_from", "bigint"), ("message_to", "bigint")),
+                                         ("message_from", "bigint"), ("message_to", "bigint"),
+                                         ("message_group", "bigint")),
                        None, ("hk_message_id",), widths=(("message", 1000),),
-                       foreign_keys=(("hk_message_id", "h_dialogs", "hk_message_id"),)),
+                       foreign_keys=(("hk_message_id", "h_dialogs", "hk_message_id"),),
+                       internal=("message_group",)),
     kind="snapshot", key="hk_message_id", parent="h_dialogs", source="dialogs",
     source_key="message_id",
     attributes=(("message", "message"), ("message_from", "message_from"),
-                ("message_to", "message_to")),
+                ("message_to", "message_to"), ("message_group", "message_group")),
 )
 # The vault narrows the event width from 20 to 15; values are never cut, an
 # audit reports the longer ones instead.

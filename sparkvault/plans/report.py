@@ -3,7 +3,7 @@
 Over the vault:
 
 - writers of a group: distinct ``message_from`` of ``s_dialog_info`` rows whose
-  message ``l_groups_dialogs`` links to the group in the same load;
+  message ``l_groups_dialogs`` links to the group that the same row names;
 - added users of a group: distinct ``hk_user_id`` of ``l_user_group_activity``
   rows that ``s_auth_history`` holds an exact ``'add'`` event for;
 - the report: both counts for the ten earliest-registered groups of
@@ -27,6 +27,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkvault.functions.keys import hash_key
 from sparkvault.plans.model import DEFAULT_LOAD_DT
 from sparkvault.plans.vault_jobs import lazy_vault, load_vault, read_vault
 from sparkvault.session import new_run_dir
@@ -53,15 +54,17 @@ def oldest_groups(h_groups: DataFrame, n: int = 10) -> DataFrame:
 def group_writers(s_dialog_info: DataFrame, l_groups_dialogs: DataFrame) -> DataFrame:
     """Distinct senders per group: hk_group_id, cnt_users_in_group_with_messages.
 
-    A message's sender and group come from the same delivered row, so each
-    satellite row is paired with the link row its own load wrote (same message
-    key and load time). A later delivery of a message id with another sender
-    and no group then adds no writer to the first delivery's group, and later
-    snapshots of unchanged messages change nothing.
+    A message's sender and group come from the same delivered row: each
+    satellite row is paired with the link of its message to the group that row
+    names. A message id delivered several times with different senders or
+    groups then credits every sender to its own group only, and snapshot rows
+    of messages missing from an extract (NULL group) pair with nothing.
     """
-    messages = l_groups_dialogs.select("hk_message_id", "load_dt", "hk_group_id")
-    senders = s_dialog_info.select("hk_message_id", "load_dt", "message_from")
-    return (messages.join(senders, ["hk_message_id", "load_dt"])
+    messages = l_groups_dialogs.select("hk_message_id", "hk_group_id")
+    senders = (s_dialog_info.where(F.col("message_group").isNotNull())
+               .select("hk_message_id", hash_key("message_group").alias("hk_group_id"),
+                       "message_from"))
+    return (messages.join(senders, ["hk_message_id", "hk_group_id"])
             .groupBy("hk_group_id")
             .agg(F.count_distinct("message_from").alias("cnt_users_in_group_with_messages")))
 

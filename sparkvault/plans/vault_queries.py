@@ -65,7 +65,7 @@ def present(vault: dict[str, DataFrame], name: str, model: VaultModel = SOCIAL_V
     sat = model.satellite(name)
     if sat.parent in hubs:
         hub = hubs[sat.parent]
-        return hub_ids(table, sat.parent).select(hub.business_key, *sat.table.column_names)
+        return hub_ids(table, sat.parent).select(hub.business_key, *sat.table.declared_columns)
     link = links[sat.parent]
     out = table.join(vault[link.table.name].select(F.col(link.key).alias(sat.key),
                                                    *[r.key for r in link.refs]),
@@ -73,7 +73,7 @@ def present(vault: dict[str, DataFrame], name: str, model: VaultModel = SOCIAL_V
     for ref in link.refs:
         out = hub_ids(out, ref.hub)
     ids = [hubs[r.hub].business_key for r in link.refs]
-    return out.select(*ids, *sat.table.column_names)
+    return out.select(*ids, *sat.table.declared_columns)
 
 
 def load_and_present(spark: SparkSession, tables_dir: str, name: str,

@@ -35,11 +35,17 @@ class TableSpec:
     widths: tuple[tuple[str, int], ...] = ()
     foreign_keys: tuple[tuple[str, str, str], ...] = ()  # (column, parent table, parent column)
     layout: Layout = field(default_factory=Layout)
+    # Stored for the warehouse's own queries, not part of the declared table.
+    internal: tuple[str, ...] = ()
 
     @property
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
 
+    @property
+    def declared_columns(self) -> list[str]:
+        return [c for c, _ in self.columns if c not in self.internal]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{c}` {t}" for c, t in self.columns)
