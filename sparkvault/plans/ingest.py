@@ -101,7 +101,9 @@ def ingest_batch(store: TableStore, lines: DataFrame, feed: str, dates: list[dt.
     batch = lines_of_feed(lines, feed).withColumn("drop_date", drop_date("file_path"))
     batch = batch.where(F.col("drop_date").isin(dates))
     parsed = parse_feed(batch, feed)
-    with_date = lambda df: df.withColumn("drop_date", drop_date("file_path"))
+    def with_date(df: DataFrame) -> DataFrame:
+        return df.withColumn("drop_date", drop_date("file_path"))
+
     store.replace_partitions(staged_spec(feed), with_date(parsed.accepted()))
     store.replace_partitions(reject_spec(feed), with_date(parsed.rejected()))
     if commit:
