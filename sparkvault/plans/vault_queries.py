@@ -305,3 +305,28 @@ FROM ({VAULT_BUILD_SQL})
 """
 
 VAULT_RESET_REBUILD_SQL = VAULT_BUILD_SQL
+
+
+def orphan_business_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged references a link load would drop because no hub knows them."""
+    from functools import reduce
+
+    from sparkvault.operators.vault import hub_candidates, link_orphans
+    staged = read_staging(spark, tables_dir)
+    hubs = {h.table.name: hub_candidates(h, staged[h.source]) for h in SOCIAL_VAULT.hubs}
+    return reduce(DataFrame.unionByName,
+                  [link_orphans(lk, staged[lk.source], hubs) for lk in SOCIAL_VAULT.links])
+
+
+ORPHAN_BUSINESS_KEYS_SQL = """
+WITH refs AS (
+  SELECT 'l_admins' AS link_name, 'admin_id' AS column_name, admin_id AS v, 'u' AS p FROM chat_groups
+  UNION ALL SELECT 'l_user_message', 'message_from', message_from, 'u' FROM dialogs
+  UNION ALL SELECT 'l_groups_dialogs', 'message_group', message_group, 'g' FROM dialogs
+  UNION ALL SELECT 'l_user_group_activity', 'user_id', user_id, 'u' FROM group_log
+  UNION ALL SELECT 'l_user_group_activity', 'group_id', group_id, 'g' FROM group_log)
+SELECT link_name, column_name, v AS missing_id, count(*)::BIGINT AS rows FROM refs
+WHERE v IS NOT NULL AND ((p = 'u' AND v NOT IN (SELECT id FROM chat_users))
+                      OR (p = 'g' AND v NOT IN (SELECT id FROM chat_groups)))
+GROUP BY link_name, column_name, v
+"""
