@@ -203,6 +203,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each near-duplicate class: the one with the smallest doc_id.
+
+    Rows without words all stay. Rows that share a doc_id stay or go together.
+    """
+    dropped = near_duplicate_classes(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
+    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(read_corpus(spark, tables_dir, "documents"))
