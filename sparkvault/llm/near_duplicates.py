@@ -13,9 +13,9 @@ Candidates never include all pairs of a table's bucket:
 
 1. documents with equal sets are one vertex from the start;
 2. each vertex is compared with its bucket's centre;
-3. vertices that stay apart from others of their bucket are compared with four
+3. vertices that stay apart from others of their bucket are compared with their
    neighbours in the bucket, which covers every pair of a small bucket, and with the
-   hub of each other class there: the member closest to what most members hash to.
+   hubs of each other class there: the members closest to what most members hash to.
 
 Every candidate pair is confirmed on the full sets. Large buckets are cut into
 groups of bounded size before any ordering, so no task holds a whole hot bucket.
@@ -39,7 +39,8 @@ MIN_PERCENT = 75
 HALF_KEYS = 9         # per collection; the number of tables is its square
 HALF_KEY_HASHES = 2
 BUCKET_GROUP = 256    # members of a bucket that are put in order together
-NEIGHBOURS = 4
+NEIGHBOURS = 2
+HUBS = 16
 
 _rng = np.random.default_rng(75)
 _N_HASHES = 2 * HALF_KEYS * HALF_KEY_HASHES
@@ -130,25 +131,29 @@ def _bucket_neighbours(vertices: DataFrame) -> DataFrame:
     left = F.slice("half_keys", 1, HALF_KEYS)
     right = F.slice("half_keys", HALF_KEYS + 1, HALF_KEYS)
     keys = F.flatten(F.transform(left, lambda x: F.transform(right, lambda y: F.xxhash64(x, y))))
-    rows = vertices.select(F.col("set_hash").alias("vertex"), F.explode(keys).alias("key"))
+    rows = vertices.select(F.col("set_hash").alias("vertex"), "n_shingles", F.explode(keys).alias("key"))
     buckets = (rows.groupBy("key").agg(F.min("vertex").alias("centre"), F.count(F.lit(1)).alias("members"))
                .where(F.col("members") > 1))
     shared = rows.join(buckets, "key").withColumn(
         "part", F.pmod(F.xxhash64("vertex"), F.ceil(F.col("members") / BUCKET_GROUP)))
     order = Window.partitionBy("key", "part").orderBy(F.xxhash64("vertex"))
-    return shared.select("vertex", "centre", F.array_compact(F.array(
-        *[F.lag("vertex", k).over(order) for k in range(1, NEIGHBOURS + 1)])).alias("near"))
+    # Sets whose sizes differ by more than the threshold can't be linked.
+    near = F.array(*[F.lag(F.struct("vertex", "n_shingles"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
+    near = F.filter(near, lambda x: 100 * F.least(x["n_shingles"], "n_shingles")
+                    >= MIN_PERCENT * F.greatest(x["n_shingles"], "n_shingles"))
+    return shared.select("vertex", "centre", F.transform(near, lambda x: x["vertex"]).alias("near"))
 
 
 def _hubs(classes: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The member of each class that agrees most with the class's commonest half keys."""
+    """The few members of each class that agree most with the class's commonest half keys."""
     rows = (classes.join(vertices.select(F.col("set_hash").alias("vertex"), "half_keys"), "vertex")
             .select("component", "vertex", F.posexplode("half_keys").alias("slot", "value")))
     commonest = (rows.groupBy("component", "slot", "value").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy("component", "slot").agg(F.max_by("value", F.struct("n", "value")).alias("value")))
     return (rows.join(commonest, ["component", "slot", "value"]).groupBy("component", "vertex")
             .agg(F.count(F.lit(1)).alias("agreeing"))
-            .groupBy("component").agg(F.max_by("vertex", F.struct("agreeing", "vertex")).alias("hub")))
+            .groupBy("component", F.pmod(F.xxhash64("vertex"), F.lit(HUBS)))
+            .agg(F.max_by("vertex", F.struct("agreeing", "vertex")).alias("hub")).select("component", "hub"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -160,7 +165,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     sketches = stored(sketch_documents(docs), "sketches")
     vertices = (sketches.where(F.col("set_hash").isNotNull()).groupBy("set_hash")
-                .agg(F.min("doc_id").alias("first_id"), F.any_value("half_keys").alias("half_keys")))
+                .agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
+                     F.any_value("half_keys").alias("half_keys")))
     near = stored(_bucket_neighbours(vertices), "neighbours")
     members = (near.select("vertex").distinct()
                .join(vertices, F.col("vertex") == F.col("set_hash")).drop("vertex"))
@@ -188,8 +194,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
               .union(apart.select("b", F.col("a_class").alias("component"))).distinct()
               .join(hubs, "component"))
     more = _pairs(to_hub, "a", "hub").union(apart.select("a", "b")).distinct().join(to_centre, ["a", "b"], "left_anti")
-    links = stored(links.union(_confirmed(more, sets)), "links")
-    linked = connected_components(links, "a", "b")
+    between = (_confirmed(more, sets).join(class_of("a"), "a").join(class_of("b"), "b")
+               .select("a_class", "b_class"))
+    merged = connected_components(between, "a_class", "b_class")
+    linked = (classes.join(merged.select(F.col("vertex").alias("component"), F.col("component").alias("merged")),
+                           "component", "left")
+              .select("vertex", F.coalesce("merged", "component").alias("component")))
 
     firsts = vertices.select(F.col("set_hash").alias("vertex"), "first_id")
     named = linked.join(firsts, "vertex")
