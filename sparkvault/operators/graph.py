@@ -8,10 +8,10 @@ not the whole loop. Only scalar convergence figures reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sparkvault.session import work_root
+from sparkvault.session import new_run_dir, work_root
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -19,28 +19,35 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _written(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """Write edges (u, v) to the shared folder; give them back with a checksum of them all."""
+    seen = Observation()
+    path = new_run_dir(edges.sparkSession, "edges")
+    digest = F.xxhash64("u", "v").cast("decimal(38, 0)")
+    edges.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(digest).alias("digest")).write.parquet(path)
+    return edges.sparkSession.read.schema(edges.schema).parquet(path), (seen.get["n"], seen.get["digest"])
+
+
 # ------------------------------------------------------ connected components
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014),
-    which converge in O(log^2 n) rounds whatever the diameter. Returns
-    vertex, component (both BIGINT).
+    which converge in O(log^2 n) rounds whatever the diameter, until a round
+    changes nothing. Returns vertex, component (both BIGINT).
     """
     e = (edges.select(F.col(src).cast("long").alias("u"), F.col(dst).cast("long").alias("v"))
          .where(F.col("u").isNotNull() & F.col("v").isNotNull()))
-    vertices = e.select(F.col("u").alias("vertex")).union(e.select(F.col("v").alias("vertex"))).distinct()
-    # Undirected, without self loops, smaller id first.
-    cur = (e.where(F.col("u") != F.col("v"))
-           .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
-    cur = _cut(cur)
-    for _ in range(max_rounds):
-        nxt = _cut(_small_star(_large_star(cur)))
-        changed = (nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count())
+    # Undirected, smaller id first; self loops only say that a vertex exists.
+    start, _ = _written(e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+    cur, checksum = start.where(F.col("u") != F.col("v")), None
+    while True:
+        nxt, found = _written(_small_star(_large_star(cur)))
         cur = nxt
-        if changed == 0:
+        if found == checksum:
             break
+        checksum = found
+    vertices = start.select(F.explode(F.array("u", "v")).alias("vertex")).distinct()
     labels = cur.groupBy(F.col("v").alias("vertex")).agg(F.min("u").alias("component"))
     return (vertices.join(labels, "vertex", "left")
             .select("vertex", F.coalesce("component", "vertex").alias("component")))
@@ -57,7 +64,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     out = (nb.where(F.col("v") > F.col("u")).join(m, "u")
            .select(F.col("v").alias("a"), F.col("m").alias("b")))
     return (out.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct())
+            .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
