@@ -141,3 +141,19 @@ def windows(words: WordRuns, size: int) -> tuple[np.ndarray, np.ndarray]:
         own = words.hashes[words.first[i]: words.first[i + 1]]
         out[first[i]] = np.sum(own * _PLACE[: len(own)], dtype=np.uint64) + np.uint64(len(own))
     return mix(out), first
+
+
+def line_hashes(words: WordRuns) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every line that has a word; also give each text's first such line."""
+    data, at = words.data, words.text_at
+    if not len(words.hashes):
+        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
+    begins = np.union1d(np.flatnonzero(data == 10) + 1, at[:-1])
+    begins = begins[begins < len(data)]
+    up, down = _position_factors(len(data))
+    values = _BYTE_VALUE[data]
+    values *= up[: len(data)]
+    values[data == 10] = 0  # the line's end is no part of it
+    hashes = mix(np.add.reduceat(values, begins) * down[begins])
+    filled = np.unique(np.searchsorted(begins, words.starts, side="right") - 1)
+    return hashes[filled], np.searchsorted(begins[filled], at)
