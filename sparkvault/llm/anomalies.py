@@ -21,7 +21,7 @@ from sparkvault.llm.quality_rules import ratios
 from sparkvault.llm.tables import read_corpus, stored
 from sparkvault.llm.text_statistics import text_statistics
 
-FEATURES = ["word_length", "symbols", "duplicate_lines", "repeated_words", "capitals", "points"]
+FEATURES = ["word_length", "symbols", "capitals", "points"]
 TREES = 200
 TREE_ROWS = 256
 LEAST_WORDS = 50
@@ -87,7 +87,8 @@ def grow_forest(x: np.ndarray, trees: int = TREES, rows: int = TREE_ROWS, seed:
 
 def score_anomalies(statistics: DataFrame) -> DataFrame:
     """``statistics`` with an ``anomaly`` column, from a forest over a random sample of all rows."""
-    columns = {n: c for n, c in ratios().items() if n in FEATURES}
+    # On a log scale, random splits tell none from few as readily as few from many.
+    columns = {n: F.log1p(1000 * c) for n, c in ratios().items() if n in FEATURES}
     wanted = TREES * TREE_ROWS // 4
     share = min(1.0, wanted / max(statistics.count(), 1))
     sample = (statistics.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))
