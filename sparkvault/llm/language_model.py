@@ -22,7 +22,7 @@ from sparkvault.llm.recurrent import GatedNetwork
 from sparkvault.llm.tables import read_corpus, stored
 from sparkvault.llm.words import WordRuns, find_words, slices
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 9 << 20
 SAMPLE_DOCUMENTS = 1_500      # training texts that the network is fitted to, about
 SAMPLE_CHARACTERS = 20_000    # longer ones are left out of that sample
 OWN_CLASSES = 40              # the commonest words are a class each
@@ -114,16 +114,21 @@ def score_documents(docs: DataFrame, trains: str) -> DataFrame:
                     out.write_batch(part)
                 yield pa.record_batch([
                     pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                    pa.array([distinct.view(np.int64)], pa.list_(pa.int64())),
-                    pa.array([counts.astype(np.int32)], pa.list_(pa.int32())),
-                    pa.array([np.concatenate(kinds)[at].astype(np.int16)], pa.list_(pa.int16()))],
+                    *[pa.array([c.tobytes()], pa.binary()) for c in (
+                        distinct, counts.astype(np.int64), np.concatenate(kinds)[at].astype(np.int64))]],
                     names=["docs", "words", "counts", "classes"])
 
-    chunks = stored(docs.mapInArrow(
-        gather, "docs binary, words array<long>, counts array<int>, classes array<short>")
-        .withColumn("chunk", F.monotonically_increasing_id()), "model-chunks")
-    held = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts", "classes")).alias("at", "w")).select(
-        "chunk", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"), F.col("w.classes").alias("class"))
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, *columns in zip(*batch.columns, strict=True):
+                word, n, kind = (np.frombuffer(c.as_buffer(), np.int64) for c in columns)
+                yield pa.record_batch([np.full(len(word), chunk.as_py()), np.arange(len(word)), word, n, kind],
+                                      names=["chunk", "at", "word", "n", "class"])
+
+    chunks = stored(docs.mapInArrow(gather, "docs binary, words binary, counts binary, classes binary")
+                    .withColumn("chunk", F.monotonically_increasing_id()), "model-chunks")
+    held = chunks.select("chunk", "words", "counts", "classes").mapInArrow(
+        spread, "chunk long, at long, word long, n long, class long")
     totals = stored(held.groupBy("word").agg(F.sum("n").alias("total"), F.any_value("class").alias("class"))
                     .where("total > 0"), "word-counts")
     tokens, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -138,7 +143,7 @@ def score_documents(docs: DataFrame, trains: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 part = pa.ipc.open_stream(batch.column("docs")[row].as_buffer()).read_all().combine_chunks().to_batches()
-                distinct = batch.column("words")[row].values.to_numpy().view(np.uint64)
+                distinct = np.frombuffer(batch.column("words")[row].as_buffer(), np.uint64)
                 count = np.zeros(len(distinct), np.int64)
                 if batch.column("at")[row].is_valid:
                     count[batch.column("at")[row].values.to_numpy()] = batch.column("total")[row].values.to_numpy()

@@ -45,6 +45,15 @@ class GatedNetwork:
         out -= out.max(axis=1, keepdims=True)
         return out - np.log(np.exp(out).sum(axis=1, keepdims=True))
 
+    def _of_targets(self, h: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """log_shares of one class per row."""
+        w = self.weights
+        out = h @ w["out"] + w["bias"]
+        if np.abs(w["out"]).sum(axis=0).max() + np.abs(w["bias"]).max() > 80:  # exp() could overflow
+            out -= out.max(axis=1, keepdims=True)
+        own = out[np.arange(len(targets)), targets]
+        return own - np.log(np.exp(out, out=out) @ np.ones(self.classes, np.float32))
+
     def _gradients(self, h: np.ndarray, span: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradients of the mean code length of span[1:] (steps x streams), and the last state."""
         w, n = self.weights, self.hidden
@@ -126,8 +135,7 @@ class GatedNetwork:
             target, row = np.concatenate(targets), np.concatenate(rows)
             for k in range(0, len(target), 65_536):
                 some = slice(k, k + 65_536)
-                shares = self.log_shares(np.concatenate(states)[some] if len(target) <= 65_536 else _rows(states, some))
-                total += np.bincount(row[some], shares[np.arange(len(shares)), target[some]], minlength=len(total))
+                total += np.bincount(row[some], self._of_targets(_rows(states, some), target[some]), minlength=len(total))
         out = np.zeros(len(order))
         out[order] = total
         return out
