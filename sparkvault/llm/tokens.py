@@ -14,7 +14,7 @@ from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
-CACHED_PARTS = 800_000  # about 200 bytes each
+CACHED_PARTS = 250_000  # in use, and as many older ones; about 200 bytes each
 ENDINGS = frozenset(".,;:!?")
 # Byte-level tokenizers write printable Latin-1 bytes as themselves and number the others from 256.
 _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
@@ -38,17 +38,20 @@ class PartEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._model = self._tokenizer.model
+        self._older: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         if len(self) > CACHED_PARTS:
+            self._older = dict(self)
             self.clear()
-            self[""] = b""
         # bytes.lower() changes A-Z only; the tokenizer lower-cases the rest itself.
         parts = (text or "").encode().lower().decode().replace("\n", " ").split(" ")
         return b"".join([self[p] for p in parts])
 
     def __missing__(self, part: str) -> bytes:
-        if part.isalpha() and (part.isascii() or part == part.lower() and is_normalized("NFC", part)):
+        if part in self._older:
+            ids = self._older[part]
+        elif part.isalpha() and (part.isascii() or part == part.lower() and is_normalized("NFC", part)):
             # One piece that the tokenizer's own normalisation leaves as it is.
             letters = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_LETTERS)
             ids = packed([token.id for token in self._model.tokenize(letters)])
