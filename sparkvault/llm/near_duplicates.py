@@ -122,8 +122,8 @@ def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
     return rows.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _bucket_neighbours(vertices: DataFrame) -> DataFrame:
-    """Vertices that share a table key: vertex, its bucket's centre and a few neighbours.
+def _shared_buckets(vertices: DataFrame) -> DataFrame:
+    """Vertices that share a table key: vertex, n_shingles, key, part of the bucket, centre.
 
     The centre is the member that comes first in one fixed order of all vertices, so
     that overlapping buckets mostly agree on it and few distinct pairs arise.
@@ -134,14 +134,23 @@ def _bucket_neighbours(vertices: DataFrame) -> DataFrame:
     rows = vertices.select(F.col("set_hash").alias("vertex"), "n_shingles", F.explode(keys).alias("key"))
     buckets = (rows.groupBy("key").agg(F.min("vertex").alias("centre"), F.count(F.lit(1)).alias("members"))
                .where(F.col("members") > 1))
-    shared = rows.join(buckets, "key").withColumn(
-        "part", F.pmod(F.xxhash64("vertex"), F.ceil(F.col("members") / BUCKET_GROUP)))
+    return rows.join(buckets, "key").select(
+        "vertex", "n_shingles", "key", "centre",
+        F.pmod(F.xxhash64("vertex"), F.ceil(F.col("members") / BUCKET_GROUP)).alias("part"))
+
+
+def _neighbours_apart(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Neighbours within buckets that are in different classes: a, a_class, b, b_class."""
     order = Window.partitionBy("key", "part").orderBy(F.xxhash64("vertex"))
+    own = F.struct("vertex", "n_shingles", "component")
+    near = F.array(*[F.lag(own, k).over(order) for k in range(1, NEIGHBOURS + 1)])
     # Sets whose sizes differ by more than the threshold can't be linked.
-    near = F.array(*[F.lag(F.struct("vertex", "n_shingles"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
-    near = F.filter(near, lambda x: 100 * F.least(x["n_shingles"], "n_shingles")
-                    >= MIN_PERCENT * F.greatest(x["n_shingles"], "n_shingles"))
-    return shared.select("vertex", "centre", F.transform(near, lambda x: x["vertex"]).alias("near"))
+    near = F.filter(near, lambda x: (x["component"] != F.col("component")) & (
+        100 * F.least(x["n_shingles"], "n_shingles") >= MIN_PERCENT * F.greatest(x["n_shingles"], "n_shingles")))
+    return (shared.join(classes, "vertex").select("vertex", "component", near.alias("near"))
+            .select(F.col("vertex").alias("a"), F.col("component").alias("a_class"), F.explode("near").alias("near"))
+            .select("a", "a_class", F.col("near.vertex").alias("b"), F.col("near.component").alias("b_class"))
+            .distinct())
 
 
 def _hubs(classes: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -167,8 +176,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     vertices = (sketches.where(F.col("set_hash").isNotNull()).groupBy("set_hash")
                 .agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
                      F.any_value("half_keys").alias("half_keys")))
-    near = stored(_bucket_neighbours(vertices), "neighbours")
-    members = (near.select("vertex").distinct()
+    shared = stored(_shared_buckets(vertices), "shared-buckets")
+    members = (shared.select("vertex").distinct()
                .join(vertices, F.col("vertex") == F.col("set_hash")).drop("vertex"))
     members = stored(members, "members")
     sets = stored(
@@ -177,7 +186,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         .select("set_hash", "text").mapInArrow(_sets, "set_hash long, shingles binary")
         .dropDuplicates(["set_hash"]), "shingle-sets")
 
-    to_centre = _pairs(near, "vertex", "centre")
+    to_centre = _pairs(shared, "vertex", "centre")
     links = stored(_confirmed(to_centre, sets), "links")
     alone = members.select(F.col("set_hash").alias("a"), F.col("set_hash").alias("b"))
     classes = stored(connected_components(links.union(alone), "a", "b"), "classes")
@@ -185,15 +194,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     def class_of(side: str) -> DataFrame:
         return classes.select(F.col("vertex").alias(side), F.col("component").alias(f"{side}_class"))
 
-    neighbours = _pairs(near.select("vertex", F.explode("near").alias("other")), "vertex", "other")
-    apart = (neighbours.union(to_centre).distinct().join(class_of("a"), "a").join(class_of("b"), "b")
-             .where(F.col("a_class") != F.col("b_class")))
-    apart = stored(apart, "apart")
+    apart = stored(_neighbours_apart(shared, classes), "apart")
     hubs = _hubs(classes, members)
     to_hub = (apart.select("a", F.col("b_class").alias("component"))
               .union(apart.select("b", F.col("a_class").alias("component"))).distinct()
               .join(hubs, "component"))
-    more = _pairs(to_hub, "a", "hub").union(apart.select("a", "b")).distinct().join(to_centre, ["a", "b"], "left_anti")
+    more = _pairs(to_hub, "a", "hub").union(_pairs(apart, "a", "b")).distinct().join(to_centre, ["a", "b"], "left_anti")
     between = (_confirmed(more, sets).join(class_of("a"), "a").join(class_of("b"), "b")
                .select("a_class", "b_class"))
     merged = connected_components(between, "a_class", "b_class")

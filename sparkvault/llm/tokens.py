@@ -44,6 +44,7 @@ class PartEncoder(dict):
         if len(self) > CACHED_PARTS:
             self._older = dict(self)
             self.clear()
+            self[""] = b""
         # bytes.lower() changes A-Z only; the tokenizer lower-cases the rest itself.
         parts = (text or "").encode().lower().decode().replace("\n", " ").split(" ")
         return b"".join([self[p] for p in parts])
