@@ -113,6 +113,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         ranks = new.select("vertex", "deg", "rank")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} iterations")
     return ranks.select("vertex", "rank")
 
 
@@ -145,6 +147,8 @@ def chain_roots(parents: DataFrame, group: str = "group_id", node: str = "user_i
         cur = nxt
         if moving == 0:
             break
+    else:
+        raise RuntimeError(f"chains are unfinished after {max_rounds} rounds")
     resolved = cur.where("done").select("g", "u", F.col("a").alias("root_user_id"), F.col("d").alias("depth"))
     return (p.select("g", "u").join(resolved, ["g", "u"], "left")
             .select(F.col("g").alias(group), F.col("u").alias(node), "root_user_id", "depth"))

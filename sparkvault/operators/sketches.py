@@ -5,9 +5,7 @@ sketches and only those are shuffled (a group holding a third of all rows costs
 one sketch per task), exact while a group has fewer distinct values than the
 sketch's nominal entries, and within about 1/sqrt(k) relative error beyond.
 
-Heavy groups are found from a row sample sized for the error wanted, then
-counted exactly: the candidates are bounded by the share threshold (at most
-1/threshold groups), so broadcasting them is safe.
+Heavy groups are counted exactly: partial counts make that cheaper than sampling first.
 """
 
 from __future__ import annotations
@@ -26,22 +24,12 @@ def approx_distinct(col: str | Column, lg_entries: int = THETA_LG_ENTRIES) -> Co
     return F.round(F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_entries))).cast("long")
 
 
-def heavy_groups(df: DataFrame, key: str, min_share: float, sample_rows: int = 10_000_000,
-                 seed: int = 7) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows, with exact row counts.
+def heavy_groups(df: DataFrame, key: str, min_share: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows: key, rows, share.
 
-    A Bernoulli sample of about ``sample_rows`` rows nominates keys whose sampled
-    share reaches three quarters of ``min_share``; only those are then counted in
-    a full pass. Returns key, rows, share for keys at or above ``min_share``.
+    Every task counts its own rows per key first, so a hot key costs one row per task.
     """
-    total = df.count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], f"{key} bigint, rows bigint, share double")
-    fraction = min(1.0, sample_rows / total)
-    sample = df.sample(fraction=fraction, seed=seed) if fraction < 1.0 else df
-    nominated = (sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-                 .where(F.col("n") >= 0.75 * min_share * total * fraction)
-                 .select(key))
-    counts = (df.join(F.broadcast(nominated), key, "left_semi")
-              .groupBy(key).agg(F.count(F.lit(1)).alias("rows")))
-    return counts.withColumn("share", F.col("rows") / F.lit(float(total)))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows").alias("total"))
+    return (counts.join(total, F.col("rows") >= min_share * F.col("total"))
+            .select(key, "rows", (F.col("rows") / F.col("total")).alias("share")))

@@ -96,10 +96,22 @@ def load_link(spec: LinkSpec, staged: DataFrame, hubs: Mapping[str, DataFrame],
     """
     new = resolve_refs(spec, link_pairs(spec, staged), hubs)
     if existing is not None:
-        new = new.join(existing.select(spec.key), spec.key, "left_anti")
+        new = new.join(existing.select(F.col(spec.key).alias("_key"), *[F.col(r.key).alias(f"_{r.key}") for r in spec.refs]),
+                       _same_link(spec), "left_anti")
     return _finish(new, spec.table, load_dt, load_src)
 
 
+def _same_link(spec: LinkSpec) -> Column:
+    """Equal link keys over equal hub keys: two links may share a 64-bit key.
+
+    Only the link key is a plain equality, so that a table bucketed by it isn't moved.
+    """
+    same = F.col(spec.key) == F.col("_key")
+    for ref in spec.refs:
+        same = same & (F.col(ref.key).bitwiseXOR(F.col(f"_{ref.key}")) == 0)
+    return same
+
+
 def link_orphans(spec: LinkSpec, staged: DataFrame, hubs: Mapping[str, DataFrame]) -> DataFrame:
     """Staged references a link load cannot resolve to a hub.
 

@@ -142,9 +142,8 @@ def _dates(store: TableStore, feed: str) -> list[dt.date]:
 
 def _log(store: TableStore, spec: TableSpec, load_dt: dt.datetime) -> None:
     spark = store.spark
-    store.append(spec, spark.createDataFrame([(load_dt,)], "load_dt timestamp")
-                 .select(F.col("load_dt").cast("timestamp_ntz").alias("load_dt"),
-                         F.localtimestamp().alias("finished_at")))
+    store.append(spec, spark.createDataFrame([(load_dt,)], "load_dt timestamp_ntz")
+                 .withColumn("finished_at", F.localtimestamp()))
 
 
 def drops_incremental_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def load_vault(store: TableStore, staged: Mapping[str, DataFrame], load_dt: dt.d
         return append_counted(store, link.table, rows, load_dt, link.table.name in created)
 
     _run_phase(result, [(lk.table.name, lambda lk=lk: link_task(lk)) for lk in links], parallel)
-    if record_orphans and links:
+    if record_orphans and links and not store.holds_load(LINK_ORPHANS, load_dt):
         orphans = reduce(DataFrame.unionByName,
                          [link_orphans(lk, staged[lk.source], hubs) for lk in links])
         store.append(LINK_ORPHANS, with_audit(orphans, load_dt, load_src))

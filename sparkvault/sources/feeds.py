@@ -38,9 +38,10 @@ FEEDS: dict[str, TableSpec] = {"users": USERS, "groups": GROUPS, "dialogs": DIAL
 FEED_ORDER = ("users", "groups", "dialogs", "group_log")
 REASONS = ("field_count", "bad_type", "null_value", "too_long")
 
-_FIELD = r',("[^"]*(?:""[^"]*)*"|[^",]*)'
-_INTEGER = r"^-?[0-9]+$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Possessive quantifiers never back up, so a long quoted field can't exhaust the stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_INTEGER = r"\A-?[0-9]+\z"
+_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _BOOLEANS = ["true", "false", "t", "f", "1", "0"]
 _TRUE = ["true", "t", "1"]
 
@@ -106,7 +107,7 @@ def header_line(spec: TableSpec) -> str:
 def parse_feed(lines: DataFrame, feed: str, spec: TableSpec | None = None) -> ParsedFeed:
     """Parse the lines of one feed (file_path, line_no, line) against its spec."""
     spec = spec or FEEDS[feed]
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     kept = (lines.select(*LINE_COLUMNS)
             .withColumn("__text__", text)
             .where(~F.col("__text__").rlike(r"^\s*$") & (F.col("__text__") != F.lit(header_line(spec)))))
