@@ -103,6 +103,9 @@ def satellite_two_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return present(vault, sat.table.name)
 
 
+LOADED_FILES = TableSpec(name="vault_loaded_files", columns=(("file_path", "string"),))
+
+
 def load_drops(store: TableStore, staging: dict[str, DataFrame], lines: DataFrame,
                stop_after: int | None = None) -> list[dt.date]:
     """Load staging, then every drop date in ascending order; return dates loaded.
@@ -110,7 +113,8 @@ def load_drops(store: TableStore, staging: dict[str, DataFrame], lines: DataFram
     Each drop is ingested (with rejects) and loaded with its own load time. A
     load is safe to repeat, so a stopped run resumes by running again: dates
     whose load finished are skipped by the load log, a half-loaded date is
-    completed.
+    completed. A file that arrives after its date was loaded gets a load of its own,
+    timed one second after the date's last one.
     """
     log_spec = TableSpec(name="vault_load_log",
                          columns=(("load_dt", "timestamp_ntz"), ("finished_at", "timestamp_ntz")))
@@ -120,17 +124,25 @@ def load_drops(store: TableStore, staging: dict[str, DataFrame], lines: DataFram
         load_vault(store, staging, STAGING_LOAD_DT)
         _log(store, log_spec, STAGING_LOAD_DT)
     ingest.ingest_feeds(store, lines, per_drop=True)
-    dates = sorted({d for feed in FEED_ORDER for d in _dates(store, feed)})
+    store.create(LOADED_FILES)
+    waiting = store.read(ingest.MANIFEST).select("file_path", "drop_date").join(
+        store.read(LOADED_FILES), "file_path", "left_anti")
+    dates = sorted(r["drop_date"] for r in waiting.select("drop_date").distinct().collect())
     loaded = []
     for day in dates:
-        if drop_load_dt(day) in done_loads:
-            continue
+        load_dt = drop_load_dt(day)
+        while load_dt in done_loads:
+            load_dt += dt.timedelta(seconds=1)
         if stop_after is not None and len(loaded) >= stop_after:
             break
+        files = waiting.where(F.col("drop_date") == day).select("file_path")
+        names = [r["file_path"] for r in files.collect()]  # the files of one date
         staged = {feed: store.read(ingest.staged_spec(feed)).where(F.col("drop_date") == day)
+                  .where(F.col("file_path").isin(names))
                   .select(*ingest.FEEDS[feed].column_names) for feed in FEED_ORDER}
-        load_vault(store, staged, drop_load_dt(day))
-        _log(store, log_spec, drop_load_dt(day))
+        load_vault(store, staged, load_dt)
+        store.append(LOADED_FILES, store.spark.createDataFrame([(n,) for n in names], "file_path string"))
+        _log(store, log_spec, load_dt)
         loaded.append(day)
     return loaded
 

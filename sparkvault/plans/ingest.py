@@ -97,15 +97,22 @@ def pending_batches(store: TableStore, lines: DataFrame, feed: str) -> list[dt.d
 
 def ingest_batch(store: TableStore, lines: DataFrame, feed: str, dates: list[dt.date],
                  commit: bool = True) -> None:
-    """Load every file of a feed for the given drop dates, then record the files."""
+    """Load a feed's unrecorded files of the given drop dates, then record them.
+
+    A date's partition is replaced by the new files' rows and those of the files recorded
+    before, whether or not these are still in the landing folder. Rows that a stopped run
+    left belong to no recorded file, and so go.
+    """
+    recorded = store.read(MANIFEST).select("file_path")
     batch = lines_of_feed(lines, feed).withColumn("drop_date", drop_date("file_path"))
-    batch = batch.where(F.col("drop_date").isin(dates))
+    batch = batch.where(F.col("drop_date").isin(dates)).join(recorded, "file_path", "left_anti")
     parsed = parse_feed(batch, feed)
     def with_date(df: DataFrame) -> DataFrame:
         return df.withColumn("drop_date", drop_date("file_path"))
 
-    store.replace_partitions(staged_spec(feed), with_date(parsed.accepted()))
-    store.replace_partitions(reject_spec(feed), with_date(parsed.rejected()))
+    for spec, new in ((staged_spec(feed), parsed.accepted()), (reject_spec(feed), parsed.rejected())):
+        kept = store.read(spec).where(F.col("drop_date").isin(dates)).join(recorded, "file_path", "left_semi")
+        store.replace_partitions(spec, with_date(new).unionByName(kept))
     if commit:
         files = (batch.select("file_path", F.lit(feed).alias("feed"), "drop_date").distinct()
                  .withColumn("loaded_at", F.localtimestamp()))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sparkvault.operators.graph import chain_roots, connected_components, pagerank
 from sparkvault.operators.sketches import heavy_groups
 from sparkvault.operators.vault import load_hub, load_link
+from sparkvault.plans import ingest
+from sparkvault.plans.drops import load_drops
 from sparkvault.plans.model import H_GROUPS, H_USERS, L_ADMINS
 from sparkvault.plans.vault_jobs import LINK_ORPHANS, load_vault
 from sparkvault.session import new_run_dir
@@ -64,3 +66,21 @@ def test_components_ranks_and_roots(spark):
         pagerank(edges, max_iter=2)
     parents = spark.createDataFrame([(1, i, i - 1) for i in range(1, 20)], "group_id long, user_id long, parent_id long")
     assert {(r.user_id, r.root_user_id, r.depth) for r in chain_roots(parents).collect()} == {(i, 0, i) for i in range(1, 20)}
+
+
+def _user_lines(spark, shard: int, *ids: int):
+    path = f"landing/users/dt=2023-10-01/users-{shard}.csv"
+    return spark.createDataFrame([(path, k, f"{i},made up,2023-09-30 00:00:00,Peru,30") for k, i in enumerate(ids, 1)],
+                                 "file_path string, line_no long, line string")
+
+
+def test_late_file_reaches_the_vault_and_earlier_rows_survive(spark):
+    store = TableStore(spark, new_run_dir(spark, "test-late-file"), buckets=2)
+    tables = staged(spark)
+    load_drops(store, tables, _user_lines(spark, 1, 70))
+    # The first file has left the landing folder when the second one arrives.
+    load_drops(store, tables, _user_lines(spark, 2, 71))
+    assert load_drops(store, tables, _user_lines(spark, 2, 71)) == []
+    assert {r.id for r in store.read(ingest.staged_spec("users")).collect()} == {70, 71}
+    assert {70, 71} <= {r.user_id for r in store.read(H_USERS.table).collect()}
+    assert store.read(ingest.MANIFEST).count() == 2
