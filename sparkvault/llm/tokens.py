@@ -9,6 +9,7 @@ tokenizer sees each new part once.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable
 from unicodedata import is_normalized
 
@@ -23,7 +24,7 @@ _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 def packed(ids: Iterable[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+    return array("I", ids).tobytes()  # as on every platform that Spark's workers run on
 
 
 class PartEncoder(dict):
@@ -47,7 +48,7 @@ class PartEncoder(dict):
             self[""] = b""
         # bytes.lower() changes A-Z only; the tokenizer lower-cases the rest itself.
         parts = (text or "").encode().lower().decode().replace("\n", " ").split(" ")
-        return b"".join([self[p] for p in parts])
+        return b"".join(map(self.__getitem__, parts))
 
     def __missing__(self, part: str) -> bytes:
         if part in self._older:
