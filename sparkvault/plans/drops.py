@@ -10,17 +10,18 @@ attributes for keys a drop does not carry.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.functions.audit import load_dt_literal
-from sparkvault.operators.vault import load_hub, load_link, load_snapshot_satellite
+from sparkvault.operators.vault import link_pairs, load_hub, load_link, load_snapshot_satellite
 from sparkvault.plans import ingest
 from sparkvault.plans.model import (DEFAULT_LOAD_DT, H_GROUPS, H_USERS, L_USER_GROUP_ACTIVITY,
                                     S_USER_SOCDEM, SOCIAL_VAULT)
 from sparkvault.plans.report import group_conversion
-from sparkvault.plans.vault_jobs import load_vault, read_vault
+from sparkvault.plans.vault_jobs import LINK_ORPHANS, load_vault, read_vault, waiting_spec
 from sparkvault.plans.vault_queries import present
 from sparkvault.session import new_run_dir
 from sparkvault.sources.feeds import FEED_ORDER
@@ -107,21 +108,21 @@ LOADED_FILES = TableSpec(name="vault_loaded_files", columns=(("file_path", "stri
 
 
 def load_drops(store: TableStore, staging: dict[str, DataFrame], lines: DataFrame,
-               stop_after: int | None = None) -> list[dt.date]:
+               stop_after: int | None = None, only: list[str] | None = None) -> list[dt.date]:
     """Load staging, then every drop date in ascending order; return dates loaded.
 
     Each drop is ingested (with rejects) and loaded with its own load time. A
     load is safe to repeat, so a stopped run resumes by running again: dates
     whose load finished are skipped by the load log, a half-loaded date is
     completed. A file that arrives after its date was loaded gets a load of its own,
-    timed one second after the date's last one.
+    timed one second after the date's last one. ``only`` restricts the loads to some tables.
     """
     log_spec = TableSpec(name="vault_load_log",
                          columns=(("load_dt", "timestamp_ntz"), ("finished_at", "timestamp_ntz")))
     store.create(log_spec)
     done_loads = {r["load_dt"] for r in store.read(log_spec).select("load_dt").collect()}
     if STAGING_LOAD_DT not in done_loads:
-        load_vault(store, staging, STAGING_LOAD_DT)
+        load_vault(store, staging, STAGING_LOAD_DT, only=only)
         _log(store, log_spec, STAGING_LOAD_DT)
     ingest.ingest_feeds(store, lines, per_drop=True)
     store.create(LOADED_FILES)
@@ -140,7 +141,7 @@ def load_drops(store: TableStore, staging: dict[str, DataFrame], lines: DataFram
         staged = {feed: store.read(ingest.staged_spec(feed)).where(F.col("drop_date") == day)
                   .where(F.col("file_path").isin(names))
                   .select(*ingest.FEEDS[feed].column_names) for feed in FEED_ORDER}
-        load_vault(store, staged, load_dt)
+        load_vault(store, staged, load_dt, only=only)
         store.append(LOADED_FILES, store.spark.createDataFrame([(n,) for n in names], "file_path string"))
         _log(store, log_spec, load_dt)
         loaded.append(day)
@@ -199,6 +200,46 @@ def group_conversion_after_drops_job(spark: SparkSession, tables_dir: str) -> Da
     return group_conversion(read_vault(store))
 
 
+def vault_orphans_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unknown references that each load recorded: the staging load (null date), then each drop."""
+    store = TableStore(spark, new_run_dir(spark, "vault-orphans"))
+    tables = [t.table.name for t in (*SOCIAL_VAULT.hubs, *SOCIAL_VAULT.links)]
+    load_drops(store, read_staging(spark, tables_dir), ingest.read_feed_lines(spark, tables_dir), only=tables)
+    day = F.when(F.col("load_dt") != load_dt_literal(STAGING_LOAD_DT), F.to_date("load_dt"))
+    return (store.read(LINK_ORPHANS).groupBy(day.alias("drop_date"), "link_name", "column_name", "missing_id")
+            .agg(F.sum("rows").alias("rows")))
+
+
+def late_links(store: TableStore, first: dt.datetime, later: dt.datetime) -> DataFrame:
+    """Pairs that the load ``first`` set aside and the load ``later`` linked.
+
+    link_name, user_id, group_id, message_id; the id that a link lacks is null.
+    """
+    parts = []
+    ids = {hub.table.name: hub.business_key for hub in SOCIAL_VAULT.hubs}
+    for link in SOCIAL_VAULT.links:
+        spec = waiting_spec(SOCIAL_VAULT, link.source)
+        if not store.exists(spec):
+            continue
+        pairs = link_pairs(link, store.read(spec).where(F.col("load_dt") == load_dt_literal(first)))
+        linked = loaded_rows(store, link.table, later).select(link.key, *[r.key for r in link.refs])
+        named = {ids[r.hub]: F.col(r.column) for r in link.refs}
+        parts.append(pairs.join(linked, linked.columns, "left_semi").select(
+            F.lit(link.table.name).alias("link_name"),
+            *[named.get(i, F.lit(None)).cast("long").alias(i) for i in ("user_id", "group_id", "message_id")]))
+    if not parts:
+        return store.spark.createDataFrame([], "link_name string, user_id long, group_id long, message_id long")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def vault_backfill_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of a vault started on the drops that only the later load of the history could make."""
+    store, drops = _stores(spark, tables_dir, "vault-backfill")
+    load_vault(store, drops, STAGING_LOAD_DT)
+    load_vault(store, read_staging(spark, tables_dir), DROPS_LOAD_DT)
+    return late_links(store, STAGING_LOAD_DT, DROPS_LOAD_DT)
+
+
 # ------------------------------------------------ reference SQL (DuckDB, for tests)
 # Over the staging tables plus the accepted drop rows as views acc_users,
 # acc_groups, acc_dialogs and acc_group_log, each with a drop_date column; hash

@@ -15,7 +15,7 @@ immune to repeated link and satellite rows. The ratio is a plain fraction and ca
 exceed 1, since writers need not have been added.
 
 Plan shape: the top-n groups (at most n rows, so a bounded broadcast) filter
-both link tables before any aggregation. Each distinct count runs as two
+the link tables and the messages before any shuffle. Each distinct count runs as two
 aggregations, first by (group, user) and then by group, so a group holding a
 third of all rows is still spread over many tasks.
 """
@@ -104,7 +104,9 @@ def group_conversion(vault: dict[str, DataFrame], n: int = 10, event: str = "add
     top_keys = oldest.select("hk_group_id")
     messages = vault["l_groups_dialogs"].join(top_keys, "hk_group_id", "left_semi")
     activity = vault["l_user_group_activity"].join(top_keys, "hk_group_id", "left_semi")
-    writers = group_writers(vault["s_dialog_info"], messages)
+    infos = vault["s_dialog_info"].join(
+        top_keys, hash_key("message_group") == F.col("hk_group_id"), "left_semi")
+    writers = group_writers(infos, messages)
     added = group_added_users(activity, vault["s_auth_history"], None, event)
     return (_conversion(writers, added, oldest)
             .orderBy(F.desc("group_conversion"), F.asc("group_id")))

@@ -5,16 +5,16 @@ links before the satellites that hang off them. Every loader reads the stored
 tables it depends on, so a run is correct on top of any earlier load:
 
 - hubs and links append only keys they lack, so rerunning appends nothing;
-- a satellite that already holds this ``load_dt`` is skipped, so a stopped run
-  can simply be started again with the same load time;
+- a finished load records its tables in ``vault_loaded_tables``. Satellites
+  recorded there are skipped; rows that a stopped run left behind are replaced,
+  so it can simply be started again with the same load time;
+- rows with a reference that no hub knows yet are set aside (``waiting_<source>``)
+  and linked, with their events, by the first later load that knows it;
 - a new ``load_dt`` appends a full satellite snapshot (no change detection).
 
 Appended row counts are read from the stored load partition before and after the
 write, because a loader evaluated again after its write would see its own rows
 and return nothing.
-
-Known limit: appends are not transactional. A crash during a satellite's file
-commit can leave a partial batch that the ``load_dt`` guard then takes for whole.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkvault.functions.audit import DEFAULT_LOAD_SRC, with_audit
 from sparkvault.operators.vault import (link_orphans, load_event_satellite, load_hub, load_link,
                                         load_link_satellite, load_snapshot_satellite)
-from sparkvault.plans.model import SOCIAL_VAULT
-from sparkvault.sources.store import TableStore
+from sparkvault.plans.model import SOCIAL_VAULT, STAGING_BY_NAME
+from sparkvault.sources.store import TableStore, load_dt_literal
 from sparkvault.spec import Layout, TableSpec, VaultModel
 
 # Where a load records the staged references it dropped because no hub knows them.
@@ -41,6 +42,19 @@ LINK_ORPHANS = TableSpec(
              ("rows", "bigint"), ("load_dt", "timestamp_ntz"), ("load_src", "string")),
     layout=Layout(partition_by="load_dt"),
 )
+LOADED_TABLES = TableSpec(name="vault_loaded_tables",
+                          columns=(("table_name", "string"), ("load_dt", "timestamp_ntz")))
+
+
+def waiting_spec(model: VaultModel, source: str) -> TableSpec:
+    """Rows of a staging table set aside: what its links and their events need of them."""
+    names = [r.column for lk in model.links if lk.source == source for r in lk.refs]
+    names += [column for sat in model.satellites if sat.kind == "event" and sat.source == source
+              for _, column in sat.attributes]
+    return TableSpec(name=f"waiting_{source}",
+                     columns=(*[(n, STAGING_BY_NAME[source].type_of(n)) for n in dict.fromkeys(names)],
+                              ("load_dt", "timestamp_ntz")),
+                     layout=Layout(partition_by="load_dt"))
 
 
 @dataclass
@@ -80,9 +94,44 @@ def create_vault(store: TableStore, model: VaultModel = SOCIAL_VAULT, reset: boo
                 created.add(spec.name)
             store.create(spec, reset=reset)
     store.create(LINK_ORPHANS)
+    store.create(LOADED_TABLES)
     return created
 
 
+def write_load(store: TableStore, spec: TableSpec, rows: DataFrame, load_dt: dt.datetime,
+               empty: bool = False) -> int:
+    """Write all rows of one load, replacing what a stopped run left of it; return the growth."""
+    before = 0 if empty else store.count_load(spec, load_dt)
+    if before:
+        store.replace_load(spec, rows, load_dt)
+    else:
+        store.append(spec, rows)
+    return store.count_load(spec, load_dt) - before
+
+
+def _set_aside(store: TableStore, staged: Mapping[str, DataFrame], sources: Iterable[str],
+               model: VaultModel, load_dt: dt.datetime) -> None:
+    """Keep the staged rows whose references this load recorded as unknown."""
+    missing = store.read(LINK_ORPHANS).where(F.col("load_dt") == load_dt_literal(load_dt))
+    refs = {(r["link_name"], r["column_name"])
+            for r in missing.select("link_name", "column_name").distinct().collect()}  # a few per model
+    for source in sources:
+        names = [lk.table.name for lk in model.links if lk.source == source]
+        columns = {column for name, column in refs if name in names}
+        if not columns:
+            continue
+        spec = waiting_spec(model, source)
+        rows = staged[source].select(*[c for c in spec.column_names if c != "load_dt"])
+        unknown = F.lit(False)
+        for column in sorted(columns):
+            ids = (missing.where(F.col("link_name").isin(names) & (F.col("column_name") == column))
+                   .select(F.col("missing_id").alias(f"_{column}")).distinct())
+            rows = rows.join(ids, F.col(column) == F.col(f"_{column}"), "left")
+            unknown = unknown | F.col(f"_{column}").isNotNull()
+        store.create(spec)
+        write_load(store, spec, rows.where(unknown).withColumn("load_dt", load_dt_literal(load_dt)), load_dt)
+
+
 def load_vault(store: TableStore, staged: Mapping[str, DataFrame], load_dt: dt.datetime,
                load_src: str = DEFAULT_LOAD_SRC, model: VaultModel = SOCIAL_VAULT,
                reset: bool = False, only: Iterable[str] | None = None,
@@ -95,6 +144,10 @@ def load_vault(store: TableStore, staged: Mapping[str, DataFrame], load_dt: dt.d
     """
     wanted = set(only) if only is not None else {t.name for t in model.tables}
     created = create_vault(store, model, reset=reset, only=wanted)
+    this_load = F.col("load_dt") == load_dt_literal(load_dt)
+    finished = set() if reset else {r["table_name"] for r in store.read(LOADED_TABLES).where(this_load).collect()}
+    waiting = {lk.source: store.read(spec).where(~this_load) for lk in model.links
+               if store.exists(spec := waiting_spec(model, lk.source))}
     result = VaultLoad()
 
     def hub_task(hub):
@@ -104,21 +157,31 @@ def load_vault(store: TableStore, staged: Mapping[str, DataFrame], load_dt: dt.d
     _run_phase(result, [(h.table.name, lambda h=h: hub_task(h)) for h in model.hubs
                         if h.table.name in wanted], parallel)
 
-    hubs = {h.table.name: store.read(h.table) for h in model.hubs if store.exists(h.table)}
+    # Staged references are skewed (one group may hold a third of them): see read_unbucketed.
+    hubs = {h.table.name: store.read_unbucketed(h.table) for h in model.hubs if store.exists(h.table)}
     links = [lk for lk in model.links if lk.table.name in wanted]
 
     def link_task(link):
-        rows = load_link(link, staged[link.source], hubs, store.read(link.table), load_dt, load_src)
+        refs = [r.column for r in link.refs]
+        pairs = staged[link.source].select(*refs)
+        if link.source in waiting:
+            pairs = pairs.unionByName(waiting[link.source].select(*refs))
+        rows = load_link(link, pairs, hubs, store.read(link.table), load_dt, load_src)
         return append_counted(store, link.table, rows, load_dt, link.table.name in created)
 
     _run_phase(result, [(lk.table.name, lambda lk=lk: link_task(lk)) for lk in links], parallel)
-    if record_orphans and links and not store.holds_load(LINK_ORPHANS, load_dt):
-        orphans = reduce(DataFrame.unionByName,
-                         [link_orphans(lk, staged[lk.source], hubs) for lk in links])
-        store.append(LINK_ORPHANS, with_audit(orphans, load_dt, load_src))
+    unrecorded = [lk for lk in links if f"{LINK_ORPHANS.name}:{lk.table.name}" not in finished]
+    if record_orphans and unrecorded:
+        orphans = with_audit(reduce(DataFrame.unionByName,
+                                    [link_orphans(lk, staged[lk.source], hubs) for lk in unrecorded]),
+                             load_dt, load_src)
+        recorded = store.read(LINK_ORPHANS).where(
+            this_load & ~F.col("link_name").isin([lk.table.name for lk in unrecorded]))
+        write_load(store, LINK_ORPHANS, orphans.unionByName(recorded), load_dt)
+        _set_aside(store, staged, dict.fromkeys(lk.source for lk in unrecorded), model, load_dt)
 
     def sat_task(sat):
-        if sat.table.name not in created and store.holds_load(sat.table, load_dt):
+        if sat.table.name not in created and sat.table.name in finished:
             return 0
         if sat.kind == "snapshot":
             rows = load_snapshot_satellite(sat, store.read(model.hub(sat.parent).table),
@@ -131,12 +194,21 @@ def load_vault(store: TableStore, staged: Mapping[str, DataFrame], load_dt: dt.d
             link = model.link(sat.parent)
             rows = load_event_satellite(sat, staged[sat.source], link, store.read(link.table),
                                         load_dt, load_src)
+            if link.source in waiting:  # the events of pairs that only this load could link
+                rows = rows.unionByName(load_event_satellite(
+                    sat, waiting[link.source], link, store.read(link.table).where(this_load), load_dt, load_src))
         else:
             raise ValueError(f"unknown satellite kind {sat.kind!r}")
-        return append_counted(store, sat.table, rows, load_dt, sat.table.name in created)
+        return write_load(store, sat.table, rows, load_dt, sat.table.name in created)
 
     _run_phase(result, [(s.table.name, lambda s=s: sat_task(s)) for s in model.satellites
                         if s.table.name in wanted], parallel)
+    done = {s.table.name for s in model.satellites if s.table.name in wanted}
+    if record_orphans:
+        done |= {f"{LINK_ORPHANS.name}:{lk.table.name}" for lk in links}
+    if done - finished:
+        store.append(LOADED_TABLES, store.spark.createDataFrame(
+            [(name, load_dt) for name in sorted(done - finished)], "table_name string, load_dt timestamp_ntz"))
     return result
 
 

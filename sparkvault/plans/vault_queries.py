@@ -85,8 +85,10 @@ def load_and_present(spark: SparkSession, tables_dir: str, name: str,
 
 
 def read_vault_subset(store: TableStore, names: list[str]) -> dict[str, DataFrame]:
+    """Stored tables by name; hubs without bucketing, so lookups of a hot key are split."""
+    hubs = {h.table.name for h in SOCIAL_VAULT.hubs}
     by_name = {t.name: t for t in SOCIAL_VAULT.tables}
-    return {n: store.read(by_name[n]) for n in names}
+    return {n: (store.read_unbucketed if n in hubs else store.read)(by_name[n]) for n in names}
 
 
 def h_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,14 @@ and bucket; equally bucketed tables then join without a shuffle.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.functions.audit import load_dt_literal
+from sparkvault.session import new_run_dir
 from sparkvault.spec import TableSpec
 
 
@@ -30,6 +32,10 @@ def partition_column(spec: TableSpec) -> str | None:
     return col if spec.type_of(col) == "date" else f"{col}_date"
 
 
+# Partition overwrite is switched by a session setting, so one replacement runs at a time.
+_REPLACING = threading.Lock()
+
+
 class TableStore:
     """Tables of one database whose files live under ``root``."""
 
@@ -96,17 +102,39 @@ class TableStore:
         replaces whatever the stopped run left in those partitions.
         """
         key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            self._prepare(spec, df).write.insertInto(self.qualified(spec.name), overwrite=True)
-        finally:
-            self.spark.conf.set(key, previous)
+        with _REPLACING:
+            previous = self.spark.conf.get(key)
+            self.spark.conf.set(key, "dynamic")
+            try:
+                self._prepare(spec, df).write.insertInto(self.qualified(spec.name), overwrite=True)
+            finally:
+                self.spark.conf.set(key, previous)
+
+    def replace_load(self, spec: TableSpec, df: DataFrame, load_dt_value) -> None:
+        """Replace the rows of one load; other loads of the same day stay.
+
+        The day's new content is written aside first, as a partition can't be
+        read while it is replaced.
+        """
+        others = (self.read(spec).where(F.to_date("load_dt") == F.lit(load_dt_value.date()))
+                  .where(F.col("load_dt") != load_dt_literal(load_dt_value)))
+        aside = new_run_dir(self.spark, f"replace-{spec.name}")
+        others.unionByName(df.select(*spec.column_names)).write.parquet(aside)
+        self.replace_partitions(spec, self.spark.read.schema(others.schema).parquet(aside))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's declared columns (the stored partition column is left out)."""
         return self.spark.table(self.qualified(spec.name)).select(*spec.column_names)
 
+    def read_unbucketed(self, spec: TableSpec) -> DataFrame:
+        """The declared columns, read from the table's files without their bucketing.
+
+        A join that may meet a hot key needs this: adaptive execution splits a
+        skewed partition only when both sides of the join are shuffled.
+        """
+        stored = self.spark.table(self.qualified(spec.name)).schema
+        return self.spark.read.schema(stored).parquet(f"{self.root}/{spec.name}").select(*spec.column_names)
+
     def read_stored(self, spec: TableSpec) -> DataFrame:
         """All stored columns, including the partition column."""
         return self.spark.table(self.qualified(spec.name))
@@ -118,10 +146,6 @@ class TableStore:
             cond = cond & (F.col("load_dt_date") == F.lit(load_dt_value.date()))
         return t.where(cond).select("load_dt")
 
-    def holds_load(self, spec: TableSpec, load_dt_value) -> bool:
-        """Whether any row carries this ``load_dt`` (reads one date partition)."""
-        return len(self._load_rows(spec, load_dt_value).limit(1).collect()) > 0
-
     def count_load(self, spec: TableSpec, load_dt_value) -> int:
         """Rows carrying this ``load_dt`` (reads one date partition)."""
         return self._load_rows(spec, load_dt_value).count()

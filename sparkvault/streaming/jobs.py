@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,10 +28,29 @@ from sparkvault.sources.feeds import FEED_ORDER, lines_of_feed, parse_feed
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_landing(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files landing in ``path``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def read_landing(spark: SparkSession, path: str, schema: StructType,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files landing in ``path``, oldest first.
+
+    A micro-batch takes all waiting files, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written to ``path``; no rows if it has not written yet.
+
+    Any other failure to read is raised, never taken for an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
@@ -81,41 +101,35 @@ def daily_events_stream(group_log: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ hub upsert
-HUB_BUCKETS = 16
+HUB_SCHEMA = "message_id bigint, hk_message_id bigint, datetime_ts timestamp_ntz"
 
 
 def dialogs_hub_stream(dialogs: DataFrame) -> DataFrame:
-    """Earliest send time per message id, as updates for the stored hub."""
-    return dialogs.groupBy("message_id").agg(F.min("message_ts").alias("datetime_ts"))
+    """Message ids and send times for the stored hub; it needs no state."""
+    return dialogs.select("message_id", F.col("message_ts").alias("datetime_ts"))
 
 
-def hub_upsert_sink(spark: SparkSession, path: str, buckets: int = HUB_BUCKETS) -> Callable[[DataFrame, int], None]:
-    """Merge changed hub rows into a table partitioned by key bucket.
+def hub_insert_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """Add each micro-batch to the hub as a partition of its own.
 
-    Only the buckets a micro-batch touches are read and rewritten (dynamic
-    partition overwrite), so a batch costs its own size, not the hub's. A key
-    keeps one row; its time is the earliest ever seen.
+    Nothing stored is read or rewritten, so a batch costs its own size and a stop
+    can only leave an unfinished partition, which the retried batch replaces.
+    ``read_dialogs_hub`` gives one row per id.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.withColumn("hk_message_id", hash_key("message_id"))
-                .withColumn("bucket", F.pmod("hk_message_id", F.lit(buckets)).cast("int")))
-        try:
-            stored = spark.read.parquet(path)
-        except Exception:  # the first batch finds no table yet
-            stored = None
-        if stored is not None:
-            touched = rows.select("bucket").distinct()
-            old = stored.join(F.broadcast(touched), "bucket", "left_semi")
-            rows = (old.unionByName(rows.select(*old.columns))
-                    .groupBy("bucket", "hk_message_id", "message_id")
-                    .agg(F.min("datetime_ts").alias("datetime_ts")))
-        # The rewrite reads the partitions it replaces, so cut the lineage first.
-        merged = rows.select("message_id", "hk_message_id", "datetime_ts", "bucket").checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path))
+        (batch.groupBy("message_id").agg(F.min("datetime_ts").alias("datetime_ts"))
+         .select("message_id", hash_key("message_id").alias("hk_message_id"), "datetime_ts",
+                 F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
     return write
 
 
+def read_dialogs_hub(spark: SparkSession, path: str) -> DataFrame:
+    """The streamed messages hub: one row per id with the earliest time of any batch."""
+    return (read_written(spark, path, HUB_SCHEMA).groupBy("message_id", "hk_message_id")
+            .agg(F.min("datetime_ts").alias("datetime_ts")))
+
+
 # ---------------------------------------------------------------- feed ingest
 def feed_ingest_sink(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
     """Parse each micro-batch of landed feed lines into staging and reject tables.
@@ -136,18 +150,12 @@ def feed_ingest_sink(spark: SparkSession, root: str) -> Callable[[DataFrame, int
 
 def feed_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Accepted and refused lines per feed in the streamed staging and reject tables."""
-    out = None
+    rows = spark.createDataFrame([(feed, 0, 0) for feed in FEED_ORDER], "feed string, accepted bigint, rejected bigint")
     for feed in FEED_ORDER:
-        def count(kind: str) -> DataFrame:
-            try:
-                return spark.read.parquet(f"{root}/{kind}_{feed}").agg(F.count(F.lit(1)).alias("n"))
-            except Exception:  # nothing of this feed has landed yet
-                return spark.createDataFrame([(0,)], "n bigint")
-        row = (count("stg").withColumnRenamed("n", "accepted")
-               .crossJoin(count("rej").withColumnRenamed("n", "rejected"))
-               .select(F.lit(feed).alias("feed"), "accepted", "rejected"))
-        out = row if out is None else out.unionByName(row)
-    return out
+        for kind, counts in (("stg", (1, 0)), ("rej", (0, 1))):
+            rows = rows.union(read_written(spark, f"{root}/{kind}_{feed}", "batch_id bigint")
+                              .select(F.lit(feed), *[F.lit(n).cast("long") for n in counts]))
+    return rows.groupBy("feed").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
 
 
 # ------------------------------------------------------------ live report

@@ -1,14 +1,13 @@
-"""Streaming queries over the given tables.
+"""Replay stored tables through the streaming jobs.
 
-The tables are landed as a sequence of Parquet files (by a stable hash of each
-row, or by drop date for feed lines) into a fresh folder; half of them land
-before the first run and the rest before a restart on the same checkpoint.
-The library's streaming jobs do all the work on those files.
+A table's rows land as Parquet files in a fresh folder, half before a first run and
+half before a restart on the same checkpoint. Use it to backfill a stream's result
+from history, or to see that a restarted stream gives what a batch job gives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.plans.model import DEFAULT_LOAD_DT
@@ -19,73 +18,65 @@ from sparkvault.sources.feeds import drop_date
 from sparkvault.sources.tables import read_staging, read_table
 from sparkvault.streaming import jobs
 
-N_BATCHES = 6
 
-
-def _land(df: DataFrame, folder: str, batches: list[int], key: F.Column) -> None:
-    for b in batches:
-        df.where(key == b).coalesce(1).write.mode("append").parquet(folder)
-
-
-def _two_runs(spark: SparkSession, df: DataFrame, label: str, build, sink_factory, mode="complete",
-              key: F.Column | None = None, batches: list | None = None) -> str:
-    """Land half the batches, run, land the rest, run again on the same checkpoint."""
+def _two_runs(spark: SparkSession, df: DataFrame, label: str, build, sink_factory, mode: str = "complete",
+              first: Column | None = None) -> str:
+    """Land the rows that ``first`` marks, run, land the others, run again; returns the output folder."""
     root = new_run_dir(spark, label)
     landing, checkpoint, out = f"{root}/landing", f"{root}/checkpoint", f"{root}/out"
-    key = key if key is not None else F.pmod(F.xxhash64(*df.columns), F.lit(N_BATCHES))
-    batches = batches or list(range(N_BATCHES))
-    half = len(batches) // 2
-    for part in (batches[:half], batches[half:]):
-        _land(df, landing, part, key)
-        stream = jobs.read_landing(spark, landing, df.schema)
-        jobs.run(build(stream), checkpoint, sink_factory(spark, out), mode)
+    first = F.pmod(F.xxhash64(*df.columns), F.lit(2)) == 0 if first is None else first
+    for part in (first, ~first):
+        df.where(part).write.mode("append").parquet(landing)
+        jobs.run(build(jobs.read_landing(spark, landing, df.schema)), checkpoint, sink_factory(out), mode)
     return out
 
 
 def stream_group_writers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct senders per message group, kept by a stream."""
     out = _two_runs(spark, read_table(spark, sf_dir, "dialogs"), "stream-writers",
-                    jobs.group_writers_stream, lambda s, p: jobs.overwrite_sink(p))
+                    jobs.group_writers_stream, jobs.overwrite_sink)
     return spark.read.parquet(out)
 
 
 def stream_group_adds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct users ever added per group, kept by a stream."""
     out = _two_runs(spark, read_table(spark, sf_dir, "group_log"), "stream-adds",
-                    jobs.group_adds_stream, lambda s, p: jobs.overwrite_sink(p))
+                    jobs.group_adds_stream, jobs.overwrite_sink)
     return spark.read.parquet(out)
 
 
 def stream_daily_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Membership events per group, day and type, kept by a stream."""
     out = _two_runs(spark, read_table(spark, sf_dir, "group_log"), "stream-daily",
-                    jobs.daily_events_stream, lambda s, p: jobs.overwrite_sink(p))
+                    jobs.daily_events_stream, jobs.overwrite_sink)
     return spark.read.parquet(out)
 
 
 def stream_hub_dialogs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The messages hub, kept by a stream."""
     out = _two_runs(spark, read_table(spark, sf_dir, "dialogs"), "stream-hub",
-                    jobs.dialogs_hub_stream, jobs.hub_upsert_sink, mode="update")
-    return spark.read.parquet(out).select("message_id", "hk_message_id", "datetime_ts")
+                    jobs.dialogs_hub_stream, jobs.hub_insert_sink, mode="append")
+    return jobs.read_dialogs_hub(spark, out)
 
 
 def stream_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accepted and refused lines per feed, ingested by a stream."""
     lines = read_table(spark, sf_dir, "feed_lines").select("file_path", "line_no", "line")
-    dates = sorted(r[0] for r in lines.select(drop_date("file_path")).distinct().collect())
-    root = new_run_dir(spark, "stream-feeds")
-    landing, checkpoint, out = f"{root}/landing", f"{root}/checkpoint", f"{root}/out"
-    half = len(dates) // 2
-    for part in (dates[:half], dates[half:]):
-        for d in part:
-            lines.where(drop_date("file_path") == F.lit(d)).coalesce(1).write.mode("append").parquet(landing)
-        stream = jobs.read_landing(spark, landing, lines.schema)
-        jobs.run(stream, checkpoint, jobs.feed_ingest_sink(spark, out), "append")
+    ends = lines.agg(F.min(drop_date("file_path")).alias("low"), F.max(drop_date("file_path")).alias("high")).first()
+    middle = ends.low + (ends.high - ends.low) / 2 if ends.low else None
+    # Files of the earlier drop dates, and those without a date, land first.
+    first = F.coalesce(drop_date("file_path") <= F.lit(middle), F.lit(True))
+    out = _two_runs(spark, lines, "stream-feeds", lambda stream: stream,
+                    lambda path: jobs.feed_ingest_sink(spark, path), "append", first)
     return jobs.feed_ingest_counts(spark, out)
 
 
 def stream_group_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The conversion report of the oldest groups from two streamed counts."""
     staged = read_staging(spark, sf_dir)
     oldest = oldest_groups(lazy_vault(staged, DEFAULT_LOAD_DT)["h_groups"], 10)
     oldest = oldest.select("group_id", "hk_group_id").checkpoint(eager=True)
     users = staged["users"]
-    root = new_run_dir(spark, "stream-conversion")
     outs = {}
     for name, table in (("writers", "dialogs"), ("added", "group_log")):
         df = read_table(spark, sf_dir, table)
@@ -95,7 +86,7 @@ def stream_group_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
                 return jobs.conversion_streams(stream, _empty_log(spark), users, oldest)[0]
             return jobs.conversion_streams(_empty_dialogs(spark), stream, users, oldest)[1]
         outs[name] = _two_runs(spark, df, f"stream-conv-{name}", build,
-                               lambda s, p: jobs.overwrite_sink(p))
+                               jobs.overwrite_sink)
     return jobs.conversion_report(spark.read.parquet(outs["writers"]), spark.read.parquet(outs["added"]),
                                   oldest)
 

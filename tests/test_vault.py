@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from sparkvault.functions.keys import hash_key
+from sparkvault.operators.vault import resolve_refs
+from sparkvault.plans.drops import late_links
 from sparkvault.plans.model import SOCIAL_VAULT
 from sparkvault.plans.report import group_conversion, oldest_groups
 from sparkvault.plans.vault_jobs import lazy_vault, load_vault, read_vault
@@ -95,3 +100,50 @@ def test_report_plan_has_no_python_or_cartesian(spark):
     vault = lazy_vault(fixtures.staged(spark), T1)
     plan = group_conversion(vault)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_half_written_satellite_is_repaired(spark, store):
+    staged = fixtures.staged(spark)
+    sat = SOCIAL_VAULT.satellite("s_auth_history").table
+    load_vault(store, staged, T1, only=[t.name for t in SOCIAL_VAULT.tables if t.name != sat.name])
+    store.create(sat)
+    whole = lazy_vault(staged, T1)[sat.name]
+    store.append(sat, whole.limit(3))  # what a load stopped in the middle leaves
+    load_vault(store, staged, T1)
+    assert store.read(sat).exceptAll(whole).count() == 0 and store.read(sat).count() == 10
+
+
+def test_references_known_later_are_linked_with_their_events(spark, store):
+    late = (7, "yew", fixtures.ts("2020-01-07 00:00:00"), "Peru", 40)
+    log = fixtures.GROUP_LOG + [(10, 7, None, "add", fixtures.ts("2020-03-11 00:00:00"))]
+    load_vault(store, fixtures.staged(spark, group_log=log), T1)
+    only_user = {"users": [late], "groups": [], "dialogs": [], "group_log": []}
+    for _ in range(2):
+        load_vault(store, fixtures.staged(spark, **only_user), T2)
+    vault = read_vault(store)
+    assert vault["l_user_group_activity"].count() == 9
+    assert vault["s_auth_history"].where(f"load_dt = '{T2}'").count() == 1
+    assert ("l_user_group_activity", 7, 10, None) in {tuple(r) for r in late_links(store, T1, T2).collect()}
+    assert (10, 4, 2, 0.5) in _report(vault)
+
+
+def test_hot_group_lookup_is_split(spark, store):
+    keys = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    load_vault(store, fixtures.staged(spark), T1, only=["h_groups"])
+    log = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 10 < 9, 10).otherwise(F.col("id")).alias("group_id"),
+                                              F.col("id").alias("user_id"))
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        link = SOCIAL_VAULT.link("l_user_group_activity")
+        hub = next(r for r in link.refs if r.hub == "h_groups")
+        found = resolve_refs(replace(link, refs=(hub,)), log.withColumn(hub.key, hash_key("group_id")),
+                             {"h_groups": store.read_unbucketed(SOCIAL_VAULT.hub("h_groups").table)})
+        assert len(found.collect()) == 54_000 + 0
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
