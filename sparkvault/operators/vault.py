@@ -8,7 +8,8 @@ are bucketed by, so a lookup only moves the staged side.
 Joins against hubs are left to adaptive execution: a hub below the broadcast
 threshold (checked at run time from its real size) is broadcast, a large one is
 sort-merge joined, and a hot key (the public lobby group) is split by skew-join
-handling rather than landing in one task.
+handling rather than landing in one task. Splitting needs both sides shuffled, so
+pass stored hubs as ``TableStore.read_unbucketed`` gives them.
 """
 
 from __future__ import annotations
