@@ -115,11 +115,12 @@ def _set_aside(store: TableStore, staged: Mapping[str, DataFrame], sources: Iter
     missing = store.read(LINK_ORPHANS).where(F.col("load_dt") == load_dt_literal(load_dt))
     refs = {(r["link_name"], r["column_name"])
             for r in missing.select("link_name", "column_name").distinct().collect()}  # a few per model
-    for source in sources:
+
+    def keep(source: str) -> int:
         names = [lk.table.name for lk in model.links if lk.source == source]
         columns = {column for name, column in refs if name in names}
         if not columns:
-            continue
+            return 0
         spec = waiting_spec(model, source)
         rows = staged[source].select(*[c for c in spec.column_names if c != "load_dt"])
         unknown = F.lit(False)
@@ -129,7 +130,9 @@ def _set_aside(store: TableStore, staged: Mapping[str, DataFrame], sources: Iter
             rows = rows.join(ids, F.col(column) == F.col(f"_{column}"), "left")
             unknown = unknown | F.col(f"_{column}").isNotNull()
         store.create(spec)
-        write_load(store, spec, rows.where(unknown).withColumn("load_dt", load_dt_literal(load_dt)), load_dt)
+        return write_load(store, spec, rows.where(unknown).withColumn("load_dt", load_dt_literal(load_dt)), load_dt)
+
+    _run_phase(VaultLoad(), [(source, lambda source=source: keep(source)) for source in sources], parallel=4)
 
 
 def load_vault(store: TableStore, staged: Mapping[str, DataFrame], load_dt: dt.datetime,
