@@ -9,16 +9,15 @@ a table key, so t * t tables cost 2 * t half keys: about the square root of the
 hashing. With t = 9 half keys of two minhashes a pair at similarity 0.75 shares a
 table with probability 0.999, one at 0.8 with 0.9998.
 
-Candidates never include all pairs of a table's bucket:
+Every pair that shares a table key is settled, though few pairs are ever written out:
 
 1. documents with equal sets are one vertex from the start;
-2. each vertex is compared with its bucket's centre;
-3. vertices that stay apart from others of their bucket are compared with their
-   neighbours in the bucket, which covers every pair of a small bucket, and with the
-   hubs of each other class there: the members closest to what most members hash to.
+2. each vertex is compared with its bucket's centre, which joins most of a bucket;
+3. members of a bucket that are still in different classes are all compared with each
+   other, a block of sets against another at a time.
 
-Every candidate pair is confirmed on the full sets. Large buckets are cut into
-groups of bounded size before any ordering, so no task holds a whole hot bucket.
+Every link is confirmed on the full sets. Blocks are of bounded size, so no task holds
+a whole hot bucket.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.llm.tables import read_corpus, stored
@@ -38,9 +37,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 HALF_KEYS = 9         # per collection; the number of tables is its square
 HALF_KEY_HASHES = 2
-BUCKET_GROUP = 256    # members of a bucket that are put in order together
-NEIGHBOURS = 2
-HUBS = 16
+BLOCK_SHINGLES = 1 << 19  # of the sets in a block, about
+SET_WEIGHT = 1 << 11      # shingles that a set counts for besides its own
+COLUMNS = 1 << 12         # distinct shingles that a block is compared on at once
 
 _rng = np.random.default_rng(75)
 _N_HASHES = 2 * HALF_KEYS * HALF_KEY_HASHES
@@ -123,46 +122,86 @@ def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _shared_buckets(vertices: DataFrame) -> DataFrame:
-    """Vertices that share a table key: vertex, n_shingles, key, part of the bucket, centre.
+    """Vertices that share a table key: vertex, n_shingles, first half of the key, key, centre.
 
     The centre is the member that comes first in one fixed order of all vertices, so
     that overlapping buckets mostly agree on it and few distinct pairs arise.
     """
     left = F.slice("half_keys", 1, HALF_KEYS)
     right = F.slice("half_keys", HALF_KEYS + 1, HALF_KEYS)
-    keys = F.flatten(F.transform(left, lambda x: F.transform(right, lambda y: F.xxhash64(x, y))))
-    rows = vertices.select(F.col("set_hash").alias("vertex"), "n_shingles", F.explode(keys).alias("key"))
+    keys = F.flatten(F.transform(left, lambda x: F.transform(
+        right, lambda y: F.struct(x.alias("half"), F.xxhash64(x, y).alias("key")))))
+    rows = (vertices.select(F.col("set_hash").alias("vertex"), "n_shingles", F.explode(keys).alias("at"))
+            .select("vertex", "n_shingles", "at.half", "at.key"))
     buckets = (rows.groupBy("key").agg(F.min("vertex").alias("centre"), F.count(F.lit(1)).alias("members"))
-               .where(F.col("members") > 1))
-    return rows.join(buckets, "key").select(
-        "vertex", "n_shingles", "key", "centre",
-        F.pmod(F.xxhash64("vertex"), F.ceil(F.col("members") / BUCKET_GROUP)).alias("part"))
-
-
-def _neighbours_apart(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Neighbours within buckets that are in different classes: a, a_class, b, b_class."""
-    order = Window.partitionBy("key", "part").orderBy(F.xxhash64("vertex"))
-    own = F.struct("vertex", "n_shingles", "component")
-    near = F.array(*[F.lag(own, k).over(order) for k in range(1, NEIGHBOURS + 1)])
-    # Sets whose sizes differ by more than the threshold can't be linked.
-    near = F.filter(near, lambda x: (x["component"] != F.col("component")) & (
-        100 * F.least(x["n_shingles"], "n_shingles") >= MIN_PERCENT * F.greatest(x["n_shingles"], "n_shingles")))
-    return (shared.join(classes, "vertex").select("vertex", "component", near.alias("near"))
-            .select(F.col("vertex").alias("a"), F.col("component").alias("a_class"), F.explode("near").alias("near"))
-            .select("a", "a_class", F.col("near.vertex").alias("b"), F.col("near.component").alias("b_class"))
-            .distinct())
-
-
-def _hubs(classes: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The few members of each class that agree most with the class's commonest half keys."""
-    rows = (classes.join(vertices.select(F.col("set_hash").alias("vertex"), "half_keys"), "vertex")
-            .select("component", "vertex", F.posexplode("half_keys").alias("slot", "value")))
-    commonest = (rows.groupBy("component", "slot", "value").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy("component", "slot").agg(F.max_by("value", F.struct("n", "value")).alias("value")))
-    return (rows.join(commonest, ["component", "slot", "value"]).groupBy("component", "vertex")
-            .agg(F.count(F.lit(1)).alias("agreeing"))
-            .groupBy("component", F.pmod(F.xxhash64("vertex"), F.lit(HUBS)))
-            .agg(F.max_by("vertex", F.struct("agreeing", "vertex")).alias("hub")).select("component", "hub"))
+               .where(F.col("members") > 1).drop("members"))
+    return rows.join(buckets, "key").select("vertex", "n_shingles", "half", "key", "centre")
+
+
+def _apart(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Vertices that share a bucket with another class: half, vertex, n_shingles, component.
+
+    Centres are left out of their own buckets, as all have been compared with them.
+    They are gathered by the first half of the key: a pair that shares several keys then
+    meets at most HALF_KEYS times.
+    """
+    rows = shared.where(F.col("vertex") != F.col("centre")).join(classes, "vertex")
+    mixed = (rows.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where(F.col("least") != F.col("most")).select("key"))
+    return rows.join(mixed, "key").select("half", "vertex", "n_shingles", "component").distinct()
+
+
+def _meetings(apart: DataFrame) -> DataFrame:
+    """Deal vertices to blocks and blocks to meetings: half, vertex, component, meetings.
+
+    Any two vertices of a half key meet, unless both are in its largest class: that one
+    has blocks of its own, which only meet the others.
+    """
+    weight = F.sum(F.col("n_shingles") + SET_WEIGHT)
+    sizes = (apart.groupBy("half", "component").agg(weight.alias("weight")).groupBy("half")
+             .agg(F.max_by("component", F.struct("weight", "component")).alias("largest"),
+                  F.max("weight").alias("within"), F.sum("weight").alias("all")))
+    fits = F.col("all") <= BLOCK_SHINGLES
+    sizes = sizes.select("half", "largest", fits.alias("fits"),
+                         F.ceil((F.col("all") - F.col("within")) / BLOCK_SHINGLES).alias("others"),
+                         F.ceil(F.col("within") / BLOCK_SHINGLES).alias("own"))
+    place, in_largest = F.xxhash64("vertex"), F.col("component") == F.col("largest")
+    block = F.when(in_largest, F.col("others") + F.pmod(place, "own")).otherwise(F.pmod(place, "others"))
+    last = F.when(in_largest, F.col("others")).otherwise(F.col("others") + F.col("own")) - 1
+    met = F.transform(F.filter(F.sequence(F.lit(0).cast("long"), last), lambda x: x != F.col("block")),
+                      lambda x: F.struct(F.least(x, "block").alias("a"), F.greatest(x, "block").alias("b")))
+    alone = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")))
+    return (apart.join(sizes, "half").withColumn("block", block)
+            .select("half", "vertex", "component", F.when(F.col("fits"), alone).otherwise(met).alias("meetings")))
+
+
+def _linked_classes(met: pa.Table) -> pa.Table:
+    """The pairs of classes that a link joins, among all pairs of the sets that meet."""
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in met.column("shingles")]
+    component = met.column("component").to_numpy()
+    n, size = len(sets), np.array([len(x) for x in sets])
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, often = np.repeat(np.arange(n), size), times[place] > 1
+    row, place = row[often], (np.cumsum(times > 1) - 1)[place[often]]
+    order = np.argsort(place, kind="stable")
+    row, place = row[order], place[order]
+    shared = np.zeros((n, n), np.int64)
+    for start in range(0, int(np.count_nonzero(times > 1)), COLUMNS):
+        first, end = np.searchsorted(place, [start, start + COLUMNS])
+        has = np.zeros((n, int(place[end - 1]) - start + 1), np.float32)
+        has[row[first:end], place[first:end] - start] = 1
+        shared += (has @ has.T).astype(np.int64)
+    linked = 100 * shared >= MIN_PERCENT * (size[:, None] + size - shared)
+    a, b = np.nonzero(linked & (component[:, None] < component))
+    pairs = np.unique(np.stack([component[a], component[b]], axis=1), axis=0)
+    return pa.table({"a_class": pairs[:, 0], "b_class": pairs[:, 1]})
+
+
+def _links_between(shared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of classes (a_class, b_class) with a link between members that share a bucket."""
+    return (_meetings(_apart(shared, classes)).join(sets.withColumnRenamed("set_hash", "vertex"), "vertex")
+            .select("half", "component", "shingles", F.explode("meetings").alias("meeting"))
+            .groupBy("half", "meeting").applyInArrow(_linked_classes, "a_class long, b_class long"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -191,17 +230,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     alone = members.select(F.col("set_hash").alias("a"), F.col("set_hash").alias("b"))
     classes = stored(connected_components(links.union(alone), "a", "b"), "classes")
 
-    def class_of(side: str) -> DataFrame:
-        return classes.select(F.col("vertex").alias(side), F.col("component").alias(f"{side}_class"))
-
-    apart = stored(_neighbours_apart(shared, classes), "apart")
-    hubs = _hubs(classes, members)
-    to_hub = (apart.select("a", F.col("b_class").alias("component"))
-              .union(apart.select("b", F.col("a_class").alias("component"))).distinct()
-              .join(hubs, "component"))
-    more = _pairs(to_hub, "a", "hub").union(_pairs(apart, "a", "b")).distinct().join(to_centre, ["a", "b"], "left_anti")
-    between = (_confirmed(more, sets).join(class_of("a"), "a").join(class_of("b"), "b")
-               .select("a_class", "b_class"))
+    between = _links_between(shared, classes, sets)
     merged = connected_components(between, "a_class", "b_class")
     linked = (classes.join(merged.select(F.col("vertex").alias("component"), F.col("component").alias("merged")),
                            "component", "left")

@@ -97,6 +97,28 @@ def test_near_duplicate_classes_match_brute_force(spark):
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i in range(len(texts))}
 
 
+def test_every_link_of_a_large_family_at_the_threshold_is_found(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    base = rng.choice(list("abcdefghijklmnop"), 150)
+    texts = []
+    for i in range(400):
+        words = base.tolist()
+        for at in rng.choice(150, rng.integers(3, 6), replace=False):
+            words[at] = f"new{i % 80}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert 20 < len(set(label)) < 380
+    monkeypatch.setattr("sparkvault.llm.near_duplicates.BLOCK_SHINGLES", 1 << 17)  # several blocks
+    got = {r.doc_id: r.component_id for r in near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert got == dict(enumerate(label))
+
+
 def test_schedule_stays_within_one_block_of_the_weights():
     weights = {"a": 50, "b": 7, "c": 30, "d": 1}
     served, total = Counter(), sum(weights.values())
