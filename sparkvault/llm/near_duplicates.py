@@ -73,16 +73,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digest[i] = mix(np.array([np.sum(mix(own), dtype=np.uint64) + np.uint64(len(own))]))[0]
             at = np.arange(0, (n + 1) * 2 * HALF_KEYS, 2 * HALF_KEYS, dtype=np.int32)
             yield pa.record_batch([
-                part.column("doc_id"), pa.array(size),
+                part.column("doc_id"), part.column("text_hash"), pa.array(size),
                 pa.array(digest.view(np.int64), mask=size == 0),
                 pa.ListArray.from_arrays(pa.array(at), pa.array(keys.view(np.int64).ravel()))],
-                names=["doc_id", "n_shingles", "set_hash", "half_keys"])
+                names=["doc_id", "text_hash", "n_shingles", "set_hash", "half_keys"])
+
+
+def _with_text_hash(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_hash (null without words) and half keys of each document."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_hash long, half_keys array<long>")
+    """doc_id, text_hash, n_shingles, set_hash (null without words) and half keys of each document."""
+    return _with_text_hash(docs).mapInArrow(
+        _sketch, "doc_id long, text_hash long, n_shingles long, set_hash long, half_keys array<long>")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,15 +217,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     sketches = stored(sketch_documents(docs), "sketches")
     vertices = (sketches.where(F.col("set_hash").isNotNull()).groupBy("set_hash")
-                .agg(F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
+                .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("row"),
+                     F.any_value("n_shingles").alias("n_shingles"),
                      F.any_value("half_keys").alias("half_keys")))
     shared = stored(_shared_buckets(vertices), "shared-buckets")
     members = (shared.select("vertex").distinct()
                .join(vertices, F.col("vertex") == F.col("set_hash")).drop("vertex"))
     members = stored(members, "members")
+    # A doc_id can be null or stand for several texts, so the text's hash tells rows apart.
+    wanted = members.select("set_hash", F.col("row.doc_id").alias("row_id"), F.col("row.text_hash").alias("row_hash"))
+    texts = _with_text_hash(docs)
     sets = stored(
-        docs.select(F.col("doc_id").cast("long").alias("first_id"), "text")
-        .join(members.select("first_id", "set_hash"), "first_id")
+        texts.join(wanted, (F.col("text_hash") == F.col("row_hash")) & F.col("doc_id").eqNullSafe(F.col("row_id")))
         .select("set_hash", "text").mapInArrow(_sets, "set_hash long, shingles binary")
         .dropDuplicates(["set_hash"]), "shingle-sets")
 

@@ -119,6 +119,15 @@ def test_every_link_of_a_large_family_at_the_threshold_is_found(spark, monkeypat
     assert got == dict(enumerate(label))
 
 
+def test_near_duplicates_with_shared_and_null_ids(spark):
+    rng = np.random.default_rng(8)
+    one, two, three = (rng.choice(list("abcdefghijklmnop"), 100).tolist() for _ in range(3))
+    rows = [(7, one), (7, two), (8, [*one, "more"]), (9, [*two, "more"]), (None, three), (10, [*three, "more"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], DOCS)
+    got = sorted((r.doc_id or 0, r.component_id) for r in near_duplicate_classes(docs).collect())
+    assert got == [(0, 10), (7, 7), (7, 7), (8, 7), (9, 7), (10, 10)]
+
+
 def test_schedule_stays_within_one_block_of_the_weights():
     weights = {"a": 50, "b": 7, "c": 30, "d": 1}
     served, total = Counter(), sum(weights.values())
