@@ -18,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkvault.llm.tables import read_corpus
+from sparkvault.llm.tables import read_corpus, stored
 from sparkvault.llm.words import slices, text_bytes
 
 UNDETERMINED = "und"
-SAMPLE_DOCUMENTS = 400      # labelled texts per language that the trees are grown from, about
-SAMPLE_CHARACTERS = 20_000  # longer texts are left out of that sample
-MAX_LANGUAGES = 500
+SAMPLE_DOCUMENTS = 400      # distinct labelled texts per language that the trees are grown from, about
+SAMPLE_CHARACTERS = 8_000_000  # of those texts together
 LEAST_VISITS = 40           # a three-byte context with fewer visits is not kept
 BETWEEN = 10                # the byte assumed before a text begins
 
@@ -108,23 +107,38 @@ def code_lengths(trees: ContextTrees, raw: np.ndarray, at: np.ndarray) -> np.nda
     return out
 
 
+def _within_budget(texts: list[tuple[int, int]]) -> list[int]:
+    """Hashes of the texts (hash, length) that fit the budget together, or of the shortest one."""
+    taken, left = [], SAMPLE_CHARACTERS
+    for text_hash, length in sorted(texts):
+        if length <= left:
+            taken.append(text_hash)
+            left -= length
+    return taken or [min(texts, key=lambda x: x[::-1])[0]]
+
+
 def train_languages(labelled: DataFrame) -> ContextTrees | None:
-    """Grow trees from a bounded sample of rows with ``text`` and ``lang``; None without any."""
-    usable = labelled.where(F.col("lang").isNotNull() & (F.col("lang") != UNDETERMINED)
-                            & (F.length("text") <= SAMPLE_CHARACTERS))
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not sizes:
+    """Grow trees from rows with ``text`` and ``lang``; None without any.
+
+    Every language is learned, from a bounded sample of its distinct texts: from all of
+    them if they are few. Memory grows with the number of languages.
+    """
+    usable = (labelled.where(F.col("lang").isNotNull() & (F.col("lang") != UNDETERMINED) & (F.length("text") > 0))
+              .select("lang", "text", F.xxhash64("text").alias("text_hash")))
+    distinct = stored(usable.groupBy("lang", "text_hash").agg(F.max(F.length("text")).alias("length")), "labelled-texts")
+    sizes = distinct.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    place = F.pmod("text_hash", F.lit(1 << 30)) / (1 << 30)
+    found: dict[str, list[tuple[int, int]]] = {}
+    for row in distinct.join(F.broadcast(sizes), "lang").where(place < SAMPLE_DOCUMENTS / F.col("n")).collect():
+        found.setdefault(row["lang"], []).append((row["text_hash"], row["length"]))
+    if not found:
         return None
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    share: Column = F.lit(0.0)
-    for row in sizes:
-        share = F.when(F.col("lang") == row["lang"], F.lit(SAMPLE_DOCUMENTS / row["count"])).otherwise(share)
-    texts: dict[str, list[str]] = {row["lang"]: [] for row in sizes}
-    # Equal texts fall together under the hash, so each counts once.
-    for row in usable.where(place < share).select("lang", "text").distinct().toLocalIterator():
+    chosen = [(lang, text_hash) for lang, some in found.items() for text_hash in _within_budget(some)]
+    chosen = labelled.sparkSession.createDataFrame(chosen, "lang string, text_hash long")
+    texts: dict[str, list[str]] = {lang: [] for lang in found}
+    for row in usable.join(F.broadcast(chosen), ["lang", "text_hash"]).select("lang", "text").distinct().toLocalIterator():
         texts[row["lang"]].append(row["text"])
-    texts = {lang: sorted(some) for lang, some in texts.items() if some}
-    return grow_trees(texts) if texts else None
+    return grow_trees({lang: sorted(some) for lang, some in texts.items()})
 
 
 def predict_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
