@@ -3,6 +3,9 @@
 P(text) is the product over its tokens of P(class | the text so far), from a gated
 recurrent network, and P(word | class), from the word's count in all training texts.
 
+The network learns from every training text: in each round, tasks read a share of their
+own texts, and the mean of their weights is where the next round begins.
+
 Word counts are exact and can't be broadcast, so documents are gathered in chunks of
 bounded size. Each chunk sends the distinct words it holds to be counted and gets back
 the counts of just those; only then is it scored.
@@ -23,8 +26,10 @@ from sparkvault.llm.tables import read_corpus, stored
 from sparkvault.llm.words import WordRuns, find_words, slices
 
 CHUNK_BYTES = 9 << 20
-SAMPLE_DOCUMENTS = 1_500      # training texts that the network is fitted to, about
-SAMPLE_CHARACTERS = 20_000    # longer ones are left out of that sample
+SAMPLE_DOCUMENTS = 1_500      # training texts that the network starts from, about, before it reads all
+SAMPLE_CHARACTERS = 20_000    # longer ones are left out of that start
+ROUNDS = 4                    # shares of the training texts after which the tasks' weights are averaged
+ROUND_RATE = 0.01
 OWN_CLASSES = 40              # the commonest words are a class each
 ENDING_CLASSES = 56           # other words share classes by their last two bytes
 END = np.uint64(0)            # stands for the token that ends a text
@@ -41,17 +46,20 @@ class WordClasses:
         self.by_ending = by_ending
 
     @classmethod
-    def learn(cls, words: WordRuns) -> WordClasses:
-        hashes, counts = np.unique(words.hashes, return_counts=True)
-        common = hashes[np.argsort(-counts, kind="stable")[:OWN_CLASSES]]
+    def learn(cls, texts: DataFrame) -> WordClasses:
+        """From the counts of all words of the column ``text``."""
+        counts = stored(texts.select("text").mapInArrow(_count_words, "word long, ending long, n long")
+                        .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "class-words")
+        common = [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(OWN_CLASSES).collect()]
         # Endings by how often they occur, each to the class with the least tokens so far.
-        found, counts = np.unique(endings(words)[~np.isin(words.hashes, common)], return_counts=True)
+        found = (counts.where(~F.col("word").isin(common)).groupBy("ending").agg(F.sum("n").alias("n"))
+                 .orderBy(F.desc("n"), "ending").collect())
         by_ending = np.arange(65_536) % ENDING_CLASSES
         filled = np.zeros(ENDING_CLASSES)
-        for k in np.argsort(-counts, kind="stable").tolist():
-            by_ending[found[k]] = filled.argmin()
-            filled[by_ending[found[k]]] += counts[k]
-        return cls(common, by_ending)
+        for row in found:
+            by_ending[row["ending"]] = filled.argmin()
+            filled[by_ending[row["ending"]]] += row["n"]
+        return cls(np.array(common, np.int64).view(np.uint64), by_ending)
 
     def of(self, words: WordRuns) -> np.ndarray:
         out = _RARE + self.by_ending[endings(words)]
@@ -73,11 +81,52 @@ def with_ends(words: WordRuns, values: np.ndarray, end: int | np.uint64) -> tupl
     return np.insert(values, words.first[1:], end), words.first + np.arange(len(words.first))
 
 
-def _fit(texts: list[str]) -> tuple[WordClasses, GatedNetwork]:
-    words = find_words(pa.array(texts, pa.string()))
-    classes = WordClasses.learn(words)
-    tokens, _ = with_ends(words, classes.of(words), 0)
-    return classes, GatedNetwork(CLASSES).fit(tokens, 0)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text", CHUNK_BYTES):
+            read = [(w.hashes, endings(w)) for w in (find_words(x.column("text")) for x in slices(part, "text")) if len(w.hashes)]
+            if read:
+                words, at, n = np.unique(np.concatenate([h for h, _ in read]), return_index=True, return_counts=True)
+                yield pa.record_batch([words.view(np.int64), np.concatenate([e for _, e in read])[at], n],
+                                      names=["word", "ending", "n"])
+
+
+def _class_tokens(texts: pa.RecordBatch, classes: WordClasses) -> np.ndarray:
+    runs = (find_words(piece.column("text")) for piece in slices(texts, "text"))
+    return np.concatenate([with_ends(words, classes.of(words) if len(words.hashes) else np.zeros(0, np.int64), 0)[0]
+                           for words in runs])
+
+
+def _fit(texts: DataFrame) -> tuple[WordClasses, GatedNetwork]:
+    """Word classes and a network that have seen all of the column ``text``."""
+    classes, network = WordClasses.learn(texts), GatedNetwork(CLASSES)
+    usable = texts.where(F.length("text").between(1, SAMPLE_CHARACTERS))
+    share = min(1.0, SAMPLE_DOCUMENTS / max(usable.count(), 1))
+    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text").distinct()
+    if some := sorted(r["text"] for r in sample.toLocalIterator()):
+        network.fit(_class_tokens(pa.record_batch([pa.array(some, pa.string())], names=["text"]), classes), 0)
+    for k in range(ROUNDS):
+        start = texts.sparkSession.sparkContext.broadcast((classes, network.packed()))
+
+        def learn(batches: Iterator[pa.RecordBatch], start=start, rate: float = ROUND_RATE / (k + 1)) -> Iterator[pa.RecordBatch]:
+            (classes, packed), own, n = start.value, GatedNetwork(CLASSES), 0
+            own.unpack(packed)
+            for batch in batches:
+                for part in slices(batch, "text", CHUNK_BYTES):
+                    tokens = _class_tokens(part, classes)
+                    own.read_through(tokens, 0, rate)
+                    n += len(tokens)
+            if n:
+                yield pa.record_batch([pa.array([n]), pa.array([own.packed().tobytes()], pa.binary())], names=["n", "weights"])
+
+        turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == k
+        total, seen = np.zeros(len(network.packed())), 0
+        for row in stored(texts.where(turn).select("text").mapInArrow(learn, "n long, weights binary"), "weights").toLocalIterator():
+            total += row["n"] * np.frombuffer(row["weights"], np.float32).astype(float)
+            seen += row["n"]
+        if seen:
+            network.unpack(total / seen)
+    return classes, network
 
 
 def score_documents(docs: DataFrame, trains: str) -> DataFrame:
@@ -90,10 +139,7 @@ def score_documents(docs: DataFrame, trains: str) -> DataFrame:
     each on their own.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col(trains).alias("trains"))
-    usable = docs.where("trains").where(F.length("text").between(1, SAMPLE_CHARACTERS))
-    share = min(1.0, SAMPLE_DOCUMENTS / max(usable.count(), 1))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text").distinct()
-    classes, network = _fit(sorted(r["text"] for r in sample.toLocalIterator()))
+    classes, network = _fit(docs.where("trains").where(F.col("text").isNotNull()))
     model = docs.sparkSession.sparkContext.broadcast((classes, network))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

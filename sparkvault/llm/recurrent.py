@@ -13,6 +13,8 @@ HIDDEN = 24
 SPAN = 24        # steps that gradients flow back through
 STREAMS = 96
 UPDATES = 700
+MOST_STREAMS = 256   # when all tokens are read once
+LEAST_UPDATES = 64
 RATE = 0.01
 
 
@@ -81,12 +83,13 @@ class GatedNetwork:
             back = back * (1 - z) + through * r + gates @ w["gates"].T
         return grad, h
 
-    def fit(self, tokens: np.ndarray, first: int, updates: int = UPDATES) -> GatedNetwork:
+    def fit(self, tokens: np.ndarray, first: int, updates: int = UPDATES, streams: int = STREAMS,
+            rate: float = RATE) -> GatedNetwork:
         """Truncated backpropagation over one long row of classes, read as parallel streams.
 
         ``first`` is the class that ends a text; the state is cleared after it.
         """
-        streams = max(1, min(STREAMS, len(tokens) // (SPAN + 1)))
+        streams = max(1, min(streams, len(tokens) // (SPAN + 1)))
         length = len(tokens) // streams
         rows = tokens[: streams * length].reshape(streams, length).T
         if length < 2:
@@ -101,14 +104,29 @@ class GatedNetwork:
             grad, h = self._gradients(h, span)
             h[span[-1] == first] = 0
             at += SPAN
-            rate = RATE * min(1, 2 * (1 - t / (updates + 1)))
+            now = rate * min(1, 2 * (1 - t / (updates + 1)))
             for k, g in grad.items():
                 g = np.clip(g, -0.1, 0.1)
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
-                self.weights[k] -= (rate * mean[k] / (1 - 0.9**t) / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8)).astype(np.float32)
+                self.weights[k] -= (now * mean[k] / (1 - 0.9**t) / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8)).astype(np.float32)
         return self
 
+    def read_through(self, tokens: np.ndarray, first: int, rate: float) -> GatedNetwork:
+        """Learn from every token once; few tokens are read as fewer streams, for enough updates."""
+        streams = min(MOST_STREAMS, max(1, len(tokens) // (SPAN * LEAST_UPDATES)))
+        return self.fit(tokens, first, -(-len(tokens) // (streams * SPAN)), streams, rate)
+
+    def packed(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def unpack(self, packed: np.ndarray) -> None:
+        """Take over the weights that ``packed`` gave."""
+        at = 0
+        for k, w in self.weights.items():
+            self.weights[k] = packed[at: at + w.size].reshape(w.shape).astype(np.float32)
+            at += w.size
+
     def score(self, tokens: np.ndarray, first_token: np.ndarray, start: int, window: int = 32) -> np.ndarray:
         """Log-probability of each text's classes; texts are slices of ``tokens``.
 

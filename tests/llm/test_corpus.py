@@ -185,3 +185,11 @@ def test_likelihood_counts_match_and_the_model_beats_unigrams(spark):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(w in counts for w in words), n)
         assert got[i].base_score == pytest.approx(base)
     assert all(got[i].score > got[i].base_score for i in range(0, 120, 5))
+
+
+def test_likelihood_learns_context_from_long_texts_too(spark):
+    rows = [(i, "the cat sat on the mat and ran") for i in range(60)]
+    rows += [(100 + i, "za yb xc wd ve uf " * 6000) for i in range(8)] + [(200, "za yb xc wd ve uf " * 20)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("learn", F.col("doc_id") < 200)
+    got = {r.doc_id: r for r in score_documents(docs, "learn").collect()}
+    assert got[200].score > 0.5 * got[200].base_score, (got[200].score, got[200].base_score)
