@@ -21,7 +21,9 @@ from sparkvault.llm.quality_rules import ratios
 from sparkvault.llm.tables import read_corpus, stored
 from sparkvault.llm.text_statistics import text_statistics
 
-FEATURES = ["word_length", "symbols", "capitals", "points"]
+# A forest for each: in one forest, splits on repetition would hide unusual characters.
+FEATURES = {"anomaly": ["word_length", "symbols", "capitals", "points"],
+            "repetition": ["duplicate_lines", "repeated_words"]}
 TREES = 200
 TREE_ROWS = 256
 LEAST_WORDS = 50
@@ -86,33 +88,35 @@ def grow_forest(x: np.ndarray, trees: int = TREES, rows: int = TREE_ROWS, seed:
 
 
 def score_anomalies(statistics: DataFrame) -> DataFrame:
-    """``statistics`` with an ``anomaly`` column, from a forest over a random sample of all rows."""
+    """``statistics`` with ``anomaly`` and ``repetition``, from forests over a random sample of all rows."""
     # On a log scale, random splits tell none from few as readily as few from many.
-    columns = {n: F.log1p(1000 * c) for n, c in ratios().items() if n in FEATURES}
+    columns = {n: F.log1p(1000 * c) for n, c in ratios().items() if n in sum(FEATURES.values(), [])}
     wanted = TREES * TREE_ROWS // 4
     share = min(1.0, wanted / max(statistics.count(), 1))
     sample = (statistics.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))
               .select(*[c.alias(n) for n, c in columns.items()]).orderBy(*columns).toPandas().to_numpy(float))
     if not len(sample):
-        return statistics.withColumn("anomaly", F.lit(0.0))
+        return statistics.withColumns({n: F.lit(0.0) for n in FEATURES})
     names = list(columns)
-    forest = statistics.sparkSession.sparkContext.broadcast(grow_forest(sample))
+    own = [[names.index(n) for n in some] for some in FEATURES.values()]
+    forests = statistics.sparkSession.sparkContext.broadcast([grow_forest(sample[:, some]) for some in own])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.stack([batch.column(n).to_numpy() for n in names], axis=1)
             kept = batch.select([n for n in batch.schema.names if n not in names])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(forest.value.scores(x))],
-                                             names=[*kept.schema.names, "anomaly"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, *[
+                pa.array(forest.scores(x[:, some])) for forest, some in zip(forests.value, own, strict=True)]],
+                                             names=[*kept.schema.names, *FEATURES])
 
     return statistics.withColumns(columns).mapInArrow(
-        score, statistics.withColumn("anomaly", F.lit(0.0)).schema)
+        score, statistics.withColumns({n: F.lit(0.0) for n in FEATURES}).schema)
 
 
-def calibrate_threshold(scored: DataFrame, labels: DataFrame, label: str = "quality") -> float:
+def calibrate_threshold(scored: DataFrame, labels: DataFrame, label: str = "quality", anomaly: str = "anomaly") -> float:
     """The anomaly from which documents are refused, from all labelled rows; above 1 if there are none."""
     bins = (scored.join(labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("_good")), "doc_id")
-            .groupBy(F.floor(F.col("anomaly") * BINS).alias("bin")).agg(
+            .groupBy(F.floor(F.col(anomaly) * BINS).alias("bin")).agg(
                 F.sum((F.col("_good") == 1).cast("long")).alias("good"), F.sum((F.col("_good") == 0).cast("long")).alias("bad"))
             .orderBy(F.desc("bin")).collect())
     good, bad = (np.cumsum([r[name] for r in bins]) for name in ("good", "bad"))
@@ -128,11 +132,11 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A null text has no words and so fails. Labels of unknown documents are ignored.
     """
     scored = stored(score_anomalies(stored(text_statistics(docs), "text-statistics")), "anomalies")
-    threshold = calibrate_threshold(scored, labels)
+    usual = [F.col(n) < calibrate_threshold(scored, labels, anomaly=n) for n in FEATURES]
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     return scored.withColumn("base_failed", failed).withColumn(
-        "kept", ~failed & (F.col("anomaly") < threshold))
+        "kept", ~failed & usual[0] & usual[1])
 
 
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
