@@ -94,15 +94,18 @@ def slices(batch: pa.RecordBatch, text: str, max_bytes: int = SLICE_BYTES) -> It
         row = end
 
 
-def find_words(column: pa.Array, lower: bool = True) -> WordRuns:
-    """Locate and hash every word of every text of the column."""
+def find_words(column: pa.Array, lower: bool = True, breaks: np.ndarray = _IS_SPACE) -> WordRuns:
+    """Locate and hash every word of every text of the column.
+
+    ``breaks`` marks the bytes (256 booleans) that separate words.
+    """
     raw, at = text_bytes(column)
     n = len(raw)
     if not n:
         none = np.zeros(0, np.int64)
         return WordRuns(raw, at, np.zeros(0, np.uint64), none, none, np.zeros(len(at), np.int64))
     data = _LOWER[raw] if lower else raw
-    inside = ~_IS_SPACE[data]
+    inside = ~breaks[data]
     joined = np.empty(n + 1, dtype=bool)  # whether a byte and the one before it can share a word
     joined[1:n] = inside[:-1]
     joined[n] = False
