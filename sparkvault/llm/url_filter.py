@@ -26,9 +26,9 @@ from sparkvault.llm.tables import read_corpus, stored
 
 LONGEST_WORD = 24   # letters; a longer name can still be one word as a whole
 
-# What example URLs are labelled by: words for adult, betting and pharmacy spam sites.
-UNWANTED_WORDS = ("adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "pills", "poker",
-                  "porn", "sex", "slots", "viagra", "xxx")
+# What example URLs are labelled by: words for advertising, adult, betting, pharmacy, malware and spam sites.
+UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "malware", "phishing",
+                  "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx")
 
 # Verdict and the host and start of path that it holds for.
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
