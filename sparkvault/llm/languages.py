@@ -26,9 +26,11 @@ SAMPLE_DOCUMENTS = 400      # distinct labelled texts per language that the tree
 SAMPLE_CHARACTERS = 8_000_000  # of those texts together
 LEAST_VISITS = 40           # a three-byte context with fewer visits is not kept
 BETWEEN = 10                # the byte assumed before a text begins
+PIECE_BYTES = 1 << 18       # scored at once, so that a very long text takes no more memory than others
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_IS_LETTER = (_LOWER >= 97) & (_LOWER <= 122)  # of A-Z, in either case
 
 
 @dataclass
@@ -98,12 +100,14 @@ def grow_trees(texts: dict[str, list[str]]) -> ContextTrees:
 def code_lengths(trees: ContextTrees, raw: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Bits that each text takes in each language (texts x languages)."""
     out = np.zeros((len(at) - 1, len(trees.languages)))
-    if len(raw):
-        data, pair, third = _contexts(raw, at)
+    for low in range(0, len(raw), PIECE_BYTES):
+        high, begin = min(low + PIECE_BYTES, len(raw)), max(low - 3, 0)  # three bytes before are context
+        data, pair, third = _contexts(raw[begin:high], np.clip(at, begin, high) - begin)
         node = trees.child[trees.pair_node[pair].astype(np.int64) << 8 | third]
-        bits = trees.bits.take(node.astype(np.int64) << 8 | data, axis=0)
-        full = np.flatnonzero(np.diff(at))
-        out[full] = np.add.reduceat(bits, at[full], axis=0, dtype=np.float64)
+        bits = trees.bits.take((node.astype(np.int64) << 8 | data)[low - begin:], axis=0)
+        own = np.clip(at, low, high) - low
+        some = np.flatnonzero(np.diff(own))
+        out[some] += np.add.reduceat(bits, own[some], axis=0, dtype=np.float64)
     return out
 
 
@@ -162,9 +166,11 @@ def predict_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
                     best = bits.argmin(axis=1)
                     gain = np.minimum(bits - bits.min(axis=1, keepdims=True), 1000)
                     share = 1 / np.exp2(-gain).sum(axis=1)
-                    ascii_letters = np.append(0, np.cumsum((_LOWER[raw] >= 97) & (_LOWER[raw] <= 122)))[at]
-                    for i, letters in enumerate(np.diff(ascii_letters).tolist()):
-                        if letters or any(map(str.isalpha, column[i].as_py() or "")):
+                    has_letter, full = np.zeros(part.num_rows, bool), np.flatnonzero(np.diff(at))
+                    if len(full):
+                        has_letter[full] = np.logical_or.reduceat(_IS_LETTER[raw], at[full])
+                    for i, found in enumerate(has_letter.tolist()):
+                        if found or any(map(str.isalpha, column[i].as_py() or "")):
                             names[i], scores[i] = trees.languages[best[i]], share[i]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(scores)],
                                                  names=[*part.schema.names, "lang_pred", "score"])

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
+PIECE_BYTES = 1 << 16  # hashed at once, so that a very long text takes no more memory than others
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 _rng = np.random.default_rng(20231001)
@@ -43,16 +44,25 @@ def _powers(base: int, n: int) -> np.ndarray:
     return out[:n]
 
 
-_powers_up: np.ndarray = np.ones(1, dtype=np.uint64)
-_powers_down: np.ndarray = np.ones(1, dtype=np.uint64)
+_POWERS_UP = _powers(_BASE, PIECE_BYTES)
+_POWERS_DOWN = _powers(pow(_BASE, -1, 2**64), PIECE_BYTES)
 
 
-def _position_factors(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers_up, _powers_down
-    if len(_powers_up) < n:
-        _powers_up = _powers(_BASE, n)
-        _powers_down = _powers(pow(_BASE, -1, 2**64), n)
-    return _powers_up, _powers_down
+def _run_hashes(data: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash the bytes of ``data`` from each start to the next; only those where ``counts`` holds count."""
+    out = np.zeros(len(starts), np.uint64)
+    for low in range(int(starts[0]) if len(starts) else 0, len(data) if len(starts) else 0, PIECE_BYTES):
+        high = min(low + PIECE_BYTES, len(data))
+        values = _BYTE_VALUE[data[low:high]]
+        values *= _POWERS_UP[: high - low]
+        values *= counts[low:high]
+        first, end = np.searchsorted(starts, low, side="right") - 1, np.searchsorted(starts, high)
+        at = np.maximum(starts[first:end] - low, 0)
+        scale = _POWERS_DOWN[at]
+        if starts[first] < low:  # goes on from the piece before
+            scale[0] = pow(_BASE, low - int(starts[first]), 2**64)
+        out[first:end] += np.add.reduceat(values, at) * scale
+    return mix(out)
 
 
 @dataclass
@@ -114,15 +124,7 @@ def find_words(column: pa.Array, lower: bool = True, breaks: np.ndarray = _IS_SP
     follows = np.zeros(n, dtype=bool)
     follows[:-1] = inside[1:] & joined[1:n]
     ends = np.flatnonzero(inside & ~follows) + 1
-    if len(starts):
-        up, down = _position_factors(n)
-        values = _BYTE_VALUE[data]
-        values *= up[:n]
-        values[~inside] = 0
-        hashes = mix(np.add.reduceat(values, starts) * down[starts])
-    else:
-        hashes = np.zeros(0, np.uint64)
-    return WordRuns(data, at, hashes, starts, ends, np.searchsorted(starts, at))
+    return WordRuns(data, at, _run_hashes(data, inside, starts), starts, ends, np.searchsorted(starts, at))
 
 
 def windows(words: WordRuns, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,10 +155,6 @@ def line_hashes(words: WordRuns) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
     begins = np.union1d(np.flatnonzero(data == 10) + 1, at[:-1])
     begins = begins[begins < len(data)]
-    up, down = _position_factors(len(data))
-    values = _BYTE_VALUE[data]
-    values *= up[: len(data)]
-    values[data == 10] = 0  # the line's end is no part of it
-    hashes = mix(np.add.reduceat(values, begins) * down[begins])
+    hashes = _run_hashes(data, data != 10, begins)  # the line's end is no part of it
     filled = np.unique(np.searchsorted(begins, words.starts, side="right") - 1)
     return hashes[filled], np.searchsorted(begins[filled], at)

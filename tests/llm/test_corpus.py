@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkvault.llm.hilbert import hilbert_keys
 from sparkvault.llm.language_model import score_documents
+from sparkvault.llm.languages import code_lengths, grow_trees
 from sparkvault.llm.mixing import mix_sources, pfair_period, plan_phases
-from sparkvault.llm.near_duplicates import near_duplicate_classes
+from sparkvault.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from sparkvault.llm.neighbours import nearest_neighbours
 from sparkvault.llm.packing import best_fit_decreasing, document_pieces, least_sequences, pack_sequences
 from sparkvault.llm.token_files import decode_blocks, encode_blocks, read_token_files, write_token_files
 from sparkvault.llm.tokens import PartEncoder, tokenizer_text
+from sparkvault.llm.words import find_words, line_hashes, text_bytes, windows
 from sparkvault.session import new_run_dir
 
 DOCS = "doc_id long, text string"
@@ -193,3 +197,38 @@ def test_likelihood_learns_context_from_long_texts_too(spark):
     docs = spark.createDataFrame(rows, DOCS).withColumn("learn", F.col("doc_id") < 200)
     got = {r.doc_id: r for r in score_documents(docs, "learn").collect()}
     assert got[200].score > 0.5 * got[200].base_score, (got[200].score, got[200].base_score)
+
+
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    copied = "a text of more than five words that another row repeats"
+    rows = [(1, copied), (2, copied + "  "), (2, "this row shares an id with a copy and must stay in"), (3, "twice the very same row of some words"),
+            (3, "twice the very same row of some words"), (4, None), (4, None), (None, "a text without an id but with enough words")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, text_hash int")
+    got = sorted(((r.doc_id or 0), r.text or "") for r in without_near_duplicates(docs).collect())
+    assert got == sorted(((i or 0), t or "") for i, t in [rows[0], rows[2], rows[3], *rows[5:]])
+
+
+def test_very_long_texts_take_bounded_memory():
+    text = " ".join(f"word{i % 999}" for i in range(2_500_000))  # 18 MB
+    column = pa.array([text, "short text"])
+    trees = grow_trees({"en": ["the cat sat on the mat"] * 40, "de": ["die katze sitzt auf der matte"] * 40})
+    raw, at = text_bytes(column)
+    tracemalloc.start()
+    bits = code_lengths(trees, raw, at)
+    hashes, first = windows(find_words(column), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500 << 20 and len(hashes) == first[-1] == 2_499_996 + 1
+    assert np.isfinite(bits).all() and len(bits) == 2
+
+
+def test_texts_read_in_pieces_give_the_same(monkeypatch):
+    column = pa.array(["the cat sat on the mat", "", "a", None, "x\ny  the dog", "ab" * 40])
+    trees = grow_trees({"en": ["the cat sat on the mat"] * 40, "de": ["die katze sitzt auf der matte"] * 40})
+    words = find_words(column)
+    whole = code_lengths(trees, *text_bytes(column)), words.hashes, line_hashes(words)[0]
+    monkeypatch.setattr("sparkvault.llm.languages.PIECE_BYTES", 5)
+    monkeypatch.setattr("sparkvault.llm.words.PIECE_BYTES", 5)
+    words = find_words(column)
+    assert np.allclose(whole[0], code_lengths(trees, *text_bytes(column)))
+    assert (whole[1] == words.hashes).all() and (whole[2] == line_hashes(words)[0]).all()
