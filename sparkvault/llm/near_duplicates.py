@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.llm.tables import read_corpus, stored
@@ -208,12 +208,10 @@ def _links_between(shared: DataFrame, classes: DataFrame, sets: DataFrame) -> Da
             .groupBy("half", "meeting").applyInArrow(_linked_classes, "a_class long, b_class long"))
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """Class of each document: doc_id, n_shingles, component_id, kept.
+def _classes(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, n_shingles, component_id and keeper of each row.
 
-    ``component_id`` is the smallest doc_id of the class and ``kept`` marks its row.
-    A null text, or one without words, has no shingles and is a class of its own.
-    Rows that share a doc_id give one result row each. Other columns are ignored.
+    ``keeper`` is the row (doc_id, text_hash) that stays of a class; null without words.
     """
     sketches = stored(sketch_documents(docs), "sketches")
     vertices = (sketches.where(F.col("set_hash").isNotNull()).groupBy("set_hash")
@@ -243,25 +241,48 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                            "component", "left")
               .select("vertex", F.coalesce("merged", "component").alias("component")))
 
-    firsts = vertices.select(F.col("set_hash").alias("vertex"), "first_id")
+    firsts = vertices.select(F.col("set_hash").alias("vertex"), "first_id", "row")
     named = linked.join(firsts, "vertex")
-    lowest = named.groupBy("component").agg(F.min("first_id").alias("lowest"))
-    named = named.join(lowest, "component").select("vertex", "lowest")
+    lowest = named.groupBy("component").agg(F.min("first_id").alias("lowest"), F.min("row").alias("keeper"))
+    named = named.join(lowest, "component").select("vertex", "lowest", "keeper")
     of_set = (firsts.join(named, "vertex", "left")
-              .select(F.col("vertex").alias("set_hash"), F.coalesce("lowest", "first_id").alias("of_set")))
-    component = F.coalesce("of_set", "doc_id")
+              .select(F.col("vertex").alias("set_hash"), F.coalesce("lowest", "first_id").alias("of_set"),
+                      F.coalesce("keeper", "row").alias("keeper")))
     return (sketches.join(of_set, "set_hash", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept")))
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("of_set", "doc_id").alias("component_id"), "keeper"))
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """Class of each document: doc_id, n_shingles, component_id, kept.
+
+    ``component_id`` is the smallest doc_id of the class and ``kept`` marks its row.
+    A null text, or one without words, has no shingles and is a class of its own.
+    Rows that share a doc_id give one result row each. Other columns are ignored.
+    """
+    return _classes(docs).select("doc_id", "n_shingles", "component_id",
+                                 F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate class: the one with the smallest doc_id.
 
-    Rows without words all stay. Rows that share a doc_id stay or go together.
+    Rows without words all stay. Rows that share a doc_id but not their text are told
+    apart; of rows that share both, one stays.
     """
-    dropped = near_duplicate_classes(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    classes = stored(_classes(docs).where(F.col("keeper").isNotNull()).select(
+        "doc_id", "text_hash", F.struct("doc_id", "text_hash").eqNullSafe(F.col("keeper")).alias("stays")), "duplicate-rows")
+    repeated = classes.where("stays").groupBy("doc_id", "text_hash").count().where("count > 1")
+
+    def rows_of(found: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+
+    gone = classes.where(~F.col("stays")).select("doc_id", "text_hash").union(repeated.select("doc_id", "text_hash"))
+    kept = docs.join(gone, rows_of(gone), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    again = docs.join(repeated, rows_of(repeated), "left_semi")
+    one = again.groupBy(again["doc_id"], F.xxhash64(again["text"])).agg(F.any_value(F.struct("*")).alias("row"))
+    return kept.unionByName(one.select("row.*"))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
