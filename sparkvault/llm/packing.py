@@ -49,6 +49,7 @@ def document_pieces(docs: DataFrame, tokenizer_json: str, end_id: int | None = 0
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
                     pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
                     names=["doc_id", "piece", "start", "length", "ids"])
+        encoder.forget()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -150,6 +150,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                     before, doc_ids, lengths, held, size = before + size // 4, [], [], [], 0
         if doc_ids:
             yield chunk()
+        encoder.forget()
 
     (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document has no doc_id")).cast("long"))
                  .alias("doc_id"), "text")

@@ -50,6 +50,12 @@ class PartEncoder(dict):
         parts = (text or "").encode().lower().decode().replace("\n", " ").split(" ")
         return b"".join(map(self.__getitem__, parts))
 
+    def forget(self) -> None:
+        """Free the parts met so far, when a task ends: its process lives on beside other work."""
+        self._older = {}
+        self.clear()
+        self[""] = b""
+
     def __missing__(self, part: str) -> bytes:
         if part in self._older:
             ids = self._older[part]
@@ -69,7 +75,7 @@ _encoders: dict[int, PartEncoder] = {}
 
 
 def encoder_for(tokenizer_json: str) -> PartEncoder:
-    """This process's encoder for a tokenizer, kept between tasks."""
+    """This process's encoder for a tokenizer, kept between tasks. Each task ends with ``forget()``."""
     key = hash(tokenizer_json)
     if key not in _encoders:
         _encoders.clear()
