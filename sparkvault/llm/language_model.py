@@ -135,29 +135,32 @@ def score_documents(docs: DataFrame, trains: str) -> DataFrame:
     Gives doc_id, trains, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (a unigram model with one added to each count) and score, both as log10 of
     the text's probability. Words are lower-cased (A-Z), and each text ends with one end
-    token. A null text is an empty one. Rows that repeat are scored, and learned from,
+    token. A null text is an empty one; a null in ``trains`` counts as false. Rows that repeat are scored, and learned from,
     each on their own.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col(trains).alias("trains"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                       F.coalesce(F.col(trains), F.lit(False)).alias("trains"))
     classes, network = _fit(docs.where("trains").where(F.col("text").isNotNull()))
     model = docs.sparkSession.sparkContext.broadcast((classes, network))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", CHUNK_BYTES):
-                words, learned = [], []
-                kinds = []
+                words, learned, kinds, firsts = [], [], [], [0]
                 for piece in slices(part, "text"):
                     runs = find_words(piece.column("text"))
                     hashes, first = with_ends(runs, runs.hashes, END)
                     words.append(hashes)
+                    firsts += (first[1:] + firsts[-1]).tolist()
                     kinds.append(with_ends(runs, model.value[0].of(runs), 0)[0])
                     learned.append(np.repeat(piece.column("trains").to_numpy(zero_copy_only=False), np.diff(first)))
                 distinct, at, inverse = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
                 counts = np.bincount(inverse[np.concatenate(learned)], minlength=len(distinct))
+                tokens = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(inverse.astype(np.int32)))
+                read = pa.record_batch([part.column("doc_id"), part.column("trains"), tokens], names=["doc_id", "trains", "tokens"])
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_batch(part)
+                with pa.ipc.new_stream(sink, read.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(read)
                 yield pa.record_batch([
                     pa.array([sink.getvalue().to_pybytes()], pa.binary()),
                     *[pa.array([c.tobytes()], pa.binary()) for c in (
@@ -185,42 +188,33 @@ def score_documents(docs: DataFrame, trains: str) -> DataFrame:
                .groupBy("chunk").agg(F.collect_list("at").alias("at"), F.collect_list("total").alias("total")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, network = model.value
+        network = model.value[1]
         for batch in batches:
             for row in range(batch.num_rows):
                 part = pa.ipc.open_stream(batch.column("docs")[row].as_buffer()).read_all().combine_chunks().to_batches()
-                distinct = np.frombuffer(batch.column("words")[row].as_buffer(), np.uint64)
-                count = np.zeros(len(distinct), np.int64)
+                own = np.frombuffer(batch.column("classes")[row].as_buffer(), np.int64)
+                count = np.zeros(len(own), np.int64)
                 if batch.column("at")[row].is_valid:
                     count[batch.column("at")[row].values.to_numpy()] = batch.column("total")[row].values.to_numpy()
                 for docs in part:
-                    yield _scores(docs, classes, network, distinct, count, tokens, kinds, n, v)
+                    yield _scores(docs, network, own, count, tokens, kinds, n, v)
 
-    return (chunks.select("chunk", "docs", "words").join(counted, "chunk", "left").drop("chunk")
+    return (chunks.select("chunk", "docs", "classes").join(counted, "chunk", "left").drop("chunk")
             .mapInArrow(score, "doc_id long, trains boolean, n_tokens long, n_known long, train_tokens long, "
                                "base_score double, score double"))
 
 
-def _scores(docs: pa.RecordBatch, classes: WordClasses, network: GatedNetwork, distinct: np.ndarray, count: np.ndarray,
+def _scores(docs: pa.RecordBatch, network: GatedNetwork, own: np.ndarray, count: np.ndarray,
             tokens: np.ndarray, kinds: np.ndarray, n: int, v: int) -> pa.RecordBatch:
-    read, firsts, known, base, within = [], [0], [], [], []
-    unigram = np.log10((count + 1) / (n + 1 * (v + 1)))
-    spread = tokens + kinds + 1
-    for piece in slices(docs, "text"):
-        runs = find_words(piece.column("text"))
-        hashes, first = with_ends(runs, runs.hashes, END)
-        own, _ = with_ends(runs, classes.of(runs), 0)
-        at = np.searchsorted(distinct, hashes)
-        known.append(np.add.reduceat((count[at] > 0).astype(np.int64), first[:-1]))
-        base.append(np.add.reduceat(unigram[at], first[:-1]))
-        within.append(np.add.reduceat(np.log((count[at] + 1) / spread[own]), first[:-1]))
-        firsts += (first[1:] + firsts[-1]).tolist()
-        read.append(own)
-    first = np.array(firsts)
-    score = (network.score(np.concatenate(read), first, 0) + np.concatenate(within)) / np.log(10)
-    return pa.record_batch([docs.column("doc_id"), docs.column("trains"), pa.array(np.diff(first)),
-                            pa.array(np.concatenate(known)), pa.array(np.full(len(score), n)),
-                            pa.array(np.concatenate(base)), pa.array(score)],
+    """Scores of documents whose tokens are places among distinct words, each with its class and count."""
+    read = docs.column("tokens")
+    at, first = read.flatten().to_numpy(), read.offsets.to_numpy().astype(np.int64)
+    known = np.add.reduceat((count > 0)[at], first[:-1], dtype=np.int64)
+    base = np.add.reduceat(np.log10((count + 1) / (n + 1 * (v + 1)))[at], first[:-1])
+    within = np.add.reduceat(np.log((count + 1) / (tokens + kinds + 1)[own])[at], first[:-1])
+    score = (network.score(own[at], first, 0) + within) / np.log(10)
+    return pa.record_batch([docs.column("doc_id"), docs.column("trains"), pa.array(np.diff(first)), pa.array(known),
+                            pa.array(np.full(len(score), n)), pa.array(base), pa.array(score)],
                            names=["doc_id", "trains", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 

@@ -115,9 +115,11 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The linked ones among candidate pairs (a, b) of set hashes."""
+    """The linked ones among candidate pairs (a, b) of set hashes. Sets too unequal in size can't be linked."""
+    sizes = F.octet_length("set_a"), F.octet_length("set_b")
     return (pairs.join(sets.select(F.col("set_hash").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("set_hash").alias("b"), F.col("shingles").alias("set_b")), "b")
+            .where(F.least(*sizes) * F.lit(100).cast("long") >= F.greatest(*sizes) * F.lit(MIN_PERCENT).cast("long"))
             .select("a", "b", "set_a", "set_b").mapInArrow(_confirm, "a long, b long"))
 
 
