@@ -1,10 +1,9 @@
 """Incremental vault loads from the daily feed drops.
 
 The vault is first loaded from the staging tables; the accepted lines of the
-drops are then loaded on top, either all at once or one drop date at a time in
-date order, each stamped with its own load time. Hubs and links gain only keys
-they lack; snapshot satellites append a row for every hub key, with NULL
-attributes for keys a drop does not carry.
+drops are then loaded on top, each drop with its own load time, however many arrive at
+once. Hubs and links gain only keys they lack; snapshot satellites append a row for
+every hub key, with NULL attributes for keys a drop does not carry.
 """
 
 from __future__ import annotations
@@ -16,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.functions.audit import load_dt_literal
-from sparkvault.operators.vault import link_pairs, load_hub, load_link, load_snapshot_satellite
+from sparkvault.operators.vault import known_rows, load_link
 from sparkvault.plans import ingest
-from sparkvault.plans.model import (DEFAULT_LOAD_DT, H_GROUPS, H_USERS, L_USER_GROUP_ACTIVITY,
-                                    S_USER_SOCDEM, SOCIAL_VAULT)
+from sparkvault.plans.model import (DEFAULT_LOAD_DT, H_USERS, L_USER_GROUP_ACTIVITY, S_USER_SOCDEM, SOCIAL_VAULT)
 from sparkvault.plans.report import group_conversion
-from sparkvault.plans.vault_jobs import LINK_ORPHANS, load_vault, read_vault, waiting_spec
-from sparkvault.plans.vault_queries import present
+from sparkvault.plans.vault_jobs import LINK_ORPHANS, LOADED_TABLES, load_vault, read_vault, waiting_spec
+from sparkvault.plans.vault_queries import dependencies, present
 from sparkvault.session import new_run_dir
 from sparkvault.sources.feeds import FEED_ORDER
 from sparkvault.sources.store import TableStore
@@ -38,19 +36,6 @@ DROPS_LOAD_DT = dt.datetime(2023, 10, 8)
 VAULT_HUBS = ("h_users", "h_groups", "h_dialogs")
 
 
-def drop_load_dt(day: dt.date) -> dt.datetime:
-    """Load time of one drop: its date at midnight."""
-    return dt.datetime(day.year, day.month, day.day)
-
-
-def loaded_rows(store: TableStore, spec: TableSpec, load_dt: dt.datetime) -> DataFrame:
-    """The rows one load wrote to a table (reads one date partition)."""
-    return (store.read_stored(spec)
-            .where((F.col("load_dt_date") == F.lit(load_dt.date()))
-                   & (F.col("load_dt") == load_dt_literal(load_dt)))
-            .select(*spec.column_names))
-
-
 def _stores(spark: SparkSession, tables_dir: str, label: str):
     store = TableStore(spark, new_run_dir(spark, label))
     lines = ingest.read_feed_lines(spark, tables_dir)
@@ -58,32 +43,28 @@ def _stores(spark: SparkSession, tables_dir: str, label: str):
     return store, ingest.staged_frames(store)
 
 
+def _second_load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """What a load of all drops appends to one table, on top of the load from staging."""
+    store, drops = _stores(spark, tables_dir, name.replace("_", "-"))
+    only = dependencies(SOCIAL_VAULT, name)
+    load_vault(store, read_staging(spark, tables_dir), STAGING_LOAD_DT, only=only)
+    load_vault(store, drops, DROPS_LOAD_DT, only=only)
+    specs = {t.name: t for t in SOCIAL_VAULT.tables}
+    return present({n: store.read(specs[n]) for n in only} | {name: store.read_loads(specs[name], [DROPS_LOAD_DT])}, name)
+
+
 def hub_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users first seen in the drops, appended to a users hub built from staging."""
-    store, drops = _stores(spark, tables_dir, "hub-incremental")
-    load_vault(store, read_staging(spark, tables_dir), STAGING_LOAD_DT, only=["h_users"])
-    rows = load_hub(H_USERS, drops["users"], store.read(H_USERS.table), DROPS_LOAD_DT)
-    store.append(H_USERS.table, rows)
-    return loaded_rows(store, H_USERS.table, DROPS_LOAD_DT)
+    return _second_load(spark, tables_dir, H_USERS.table.name)
 
 
 def link_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User-group pairs first seen in the drops, appended to the activity link.
+    """User-group pairs that only the drops' load can link, appended to the activity link.
 
     The hubs take the drops' accepted users and groups first, so pairs of users
     or groups that only the drops know are linked too.
     """
-    store, drops = _stores(spark, tables_dir, "link-incremental")
-    load_vault(store, read_staging(spark, tables_dir), STAGING_LOAD_DT,
-               only=["h_users", "h_groups", "l_user_group_activity"])
-    for hub, feed in ((H_USERS, "users"), (H_GROUPS, "groups")):
-        store.append(hub.table, load_hub(hub, drops[feed], store.read(hub.table), DROPS_LOAD_DT))
-    hubs = {h.table.name: store.read(h.table) for h in (H_USERS, H_GROUPS)}
-    link = L_USER_GROUP_ACTIVITY
-    store.append(link.table, load_link(link, drops["group_log"], hubs, store.read(link.table),
-                                       DROPS_LOAD_DT))
-    vault = {**hubs, link.table.name: loaded_rows(store, link.table, DROPS_LOAD_DT)}
-    return present(vault, link.table.name)
+    return _second_load(spark, tables_dir, L_USER_GROUP_ACTIVITY.table.name)
 
 
 def satellite_two_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,98 +72,58 @@ def satellite_two_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every hub key gets the extract's rows for it, or one row of NULLs.
     """
-    store, drops = _stores(spark, tables_dir, "satellite-two-loads")
-    load_vault(store, read_staging(spark, tables_dir), STAGING_LOAD_DT,
-               only=["h_users", "s_user_socdem"])
-    store.append(H_USERS.table, load_hub(H_USERS, drops["users"], store.read(H_USERS.table),
-                                         DROPS_LOAD_DT))
-    sat = S_USER_SOCDEM
-    store.append(sat.table, load_snapshot_satellite(sat, store.read(H_USERS.table), drops["users"],
-                                                    DROPS_LOAD_DT))
-    vault = {"h_users": store.read(H_USERS.table),
-             sat.table.name: loaded_rows(store, sat.table, DROPS_LOAD_DT)}
-    return present(vault, sat.table.name)
+    return _second_load(spark, tables_dir, S_USER_SOCDEM.table.name)
 
 
-LOADED_FILES = TableSpec(name="vault_loaded_files", columns=(("file_path", "string"),))
+LOADED_FILES = TableSpec(name="vault_loaded_files", columns=(("file_path", "string"), ("load_dt", "timestamp_ntz")))
 
 
 def load_drops(store: TableStore, staging: dict[str, DataFrame], lines: DataFrame,
                stop_after: int | None = None, only: list[str] | None = None) -> list[dt.date]:
-    """Load staging, then every drop date in ascending order; return dates loaded.
+    """Load staging, then all drops that wait, in one pass; return the drop dates loaded.
 
-    Each drop is ingested (with rejects) and loaded with its own load time. A
-    load is safe to repeat, so a stopped run resumes by running again: dates
-    whose load finished are skipped by the load log, a half-loaded date is
-    completed. A file that arrives after its date was loaded gets a load of its own,
-    timed one second after the date's last one. ``only`` restricts the loads to some tables.
+    Each drop is ingested (with rejects) and its rows get its date as load time. Files that
+    arrive after their date was loaded are loaded one second after the latest load. A load
+    is safe to repeat, so a stopped run resumes by running again. ``only`` restricts the
+    loads to some tables, ``stop_after`` the run to so many drops.
     """
-    log_spec = TableSpec(name="vault_load_log",
-                         columns=(("load_dt", "timestamp_ntz"), ("finished_at", "timestamp_ntz")))
-    store.create(log_spec)
-    done_loads = {r["load_dt"] for r in store.read(log_spec).select("load_dt").collect()}
-    if STAGING_LOAD_DT not in done_loads:
-        load_vault(store, staging, STAGING_LOAD_DT, only=only)
-        _log(store, log_spec, STAGING_LOAD_DT)
-    ingest.ingest_feeds(store, lines, per_drop=True)
     store.create(LOADED_FILES)
-    waiting = store.read(ingest.MANIFEST).select("file_path", "drop_date").join(
-        store.read(LOADED_FILES), "file_path", "left_anti")
-    dates = sorted(r["drop_date"] for r in waiting.select("drop_date").distinct().collect())
-    loaded = []
-    for day in dates:
-        load_dt = drop_load_dt(day)
-        while load_dt in done_loads:
-            load_dt += dt.timedelta(seconds=1)
-        if stop_after is not None and len(loaded) >= stop_after:
-            break
-        files = waiting.where(F.col("drop_date") == day).select("file_path")
-        names = [r["file_path"] for r in files.collect()]  # the files of one date
-        staged = {feed: store.read(ingest.staged_spec(feed)).where(F.col("drop_date") == day)
-                  .where(F.col("file_path").isin(names))
-                  .select(*ingest.FEEDS[feed].column_names) for feed in FEED_ORDER}
-        load_vault(store, staged, load_dt, only=only)
-        store.append(LOADED_FILES, store.spark.createDataFrame([(n,) for n in names], "file_path string"))
-        _log(store, log_spec, load_dt)
-        loaded.append(day)
-    return loaded
-
-
-def _dates(store: TableStore, feed: str) -> list[dt.date]:
-    manifest = store.read(ingest.MANIFEST).where(F.col("feed") == feed)
-    return [r["drop_date"] for r in manifest.select("drop_date").distinct().collect()]
-
-
-def _log(store: TableStore, spec: TableSpec, load_dt: dt.datetime) -> None:
-    spark = store.spark
-    store.append(spec, spark.createDataFrame([(load_dt,)], "load_dt timestamp_ntz")
-                 .withColumn("finished_at", F.localtimestamp()))
+    if not store.exists(LOADED_TABLES) or store.read(LOADED_TABLES).isEmpty():
+        load_vault(store, staging, STAGING_LOAD_DT, only=only)
+    ingest.ingest_feeds(store, lines)
+    pending = (store.read(ingest.MANIFEST).select("file_path", "drop_date")
+               .join(store.read(LOADED_FILES), "file_path", "left_anti"))
+    dates = sorted(r["drop_date"] for r in pending.select("drop_date").distinct().collect())[:stop_after]
+    if not dates:
+        return []
+    # A stopped run has logged loads, but not their files: they keep their load times.
+    latest = store.read(LOADED_FILES).agg(F.max("load_dt")).first()[0] or STAGING_LOAD_DT
+    times = {d: max(dt.datetime(d.year, d.month, d.day), latest + dt.timedelta(seconds=1)) for d in dates}
+    of_date = F.element_at(F.create_map(*[x for d, t in times.items() for x in (F.lit(d), load_dt_literal(t))]), F.col("drop_date"))
+    files = pending.where(F.col("drop_date").isin(dates)).select("file_path", of_date.alias("load_dt"))
+    staged = {feed: store.read(ingest.staged_spec(feed)).where(F.col("drop_date").isin(dates)).join(files, "file_path")
+              .select(*ingest.FEEDS[feed].column_names, "load_dt") for feed in FEED_ORDER}
+    load_vault(store, staged, sorted(set(times.values())), only=only)
+    store.append(LOADED_FILES, files)
+    return dates
 
 
 def drops_incremental_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New hub keys per drop date, loading the drops one by one after staging.
+    """New hub keys per drop date, loading the drops after staging.
 
     The run is stopped after three drops and resumed, as after a failure.
     """
     store = TableStore(spark, new_run_dir(spark, "drops-incremental"))
     staging = read_staging(spark, tables_dir)
     lines = ingest.read_feed_lines(spark, tables_dir)
-    load_drops(store, staging, lines, stop_after=3)
-    load_drops(store, staging, lines)
-    dates = sorted({d for feed in FEED_ORDER for d in _dates(store, feed)})
+    dates = load_drops(store, staging, lines, stop_after=3) + load_drops(store, staging, lines)
     days = spark.createDataFrame([(d,) for d in dates], "drop_date date")
     parts = []
-    for name in VAULT_HUBS:
-        spec = SOCIAL_VAULT.hub(name).table
-        per_load = (store.read_stored(spec).groupBy(F.to_date("load_dt").alias("drop_date"))
-                    .agg(F.count(F.lit(1)).alias("new_keys")))
-        parts.append(days.join(per_load, "drop_date", "left")
-                     .select("drop_date", F.lit(name).alias("hub"),
-                             F.coalesce("new_keys", F.lit(0)).cast("long").alias("new_keys")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for hub in SOCIAL_VAULT.hubs:
+        per_load = store.read(hub.table).groupBy(F.to_date("load_dt").alias("drop_date")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(days.join(per_load, "drop_date", "left").select(
+            "drop_date", F.lit(hub.table.name).alias("hub"), F.coalesce("n", F.lit(0)).cast("long").alias("new_keys")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def feeds_to_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,10 +162,15 @@ def late_links(store: TableStore, first: dt.datetime, later: dt.datetime) -> Dat
         spec = waiting_spec(SOCIAL_VAULT, link.source)
         if not store.exists(spec):
             continue
-        pairs = link_pairs(link, store.read(spec).where(F.col("load_dt") == load_dt_literal(first)))
-        linked = loaded_rows(store, link.table, later).select(link.key, *[r.key for r in link.refs])
-        named = {ids[r.hub]: F.col(r.column) for r in link.refs}
-        parts.append(pairs.join(linked, linked.columns, "left_semi").select(
+        hubs = {r.hub: store.read(SOCIAL_VAULT.hub(r.hub).table) for r in link.refs}
+        waited = known_rows(link, store.read_loads(spec, [first]), hubs)
+        keys = load_link(link, waited).select(link.key, *[r.key for r in link.refs])
+        linked = store.read_loads(link.table, [later]).join(keys, keys.columns, "left_semi")
+        for ref in link.refs:
+            hub = SOCIAL_VAULT.hub(ref.hub)
+            linked = linked.join(hubs[ref.hub].select(hub.key, hub.business_key), hub.key)
+        named = {ids[r.hub]: F.col(ids[r.hub]) for r in link.refs}
+        parts.append(linked.select(
             F.lit(link.table.name).alias("link_name"),
             *[named.get(i, F.lit(None)).cast("long").alias(i) for i in ("user_id", "group_id", "message_id")]))
     if not parts:

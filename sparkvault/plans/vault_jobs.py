@@ -1,8 +1,9 @@
 """Vault load jobs: create the tables, then load hubs, links and satellites.
 
 Each table is written once per run, hubs before the links that look them up and
-links before the satellites that hang off them. Every loader reads the stored
-tables it depends on, so a run is correct on top of any earlier load:
+links before the satellites that hang off them. A run takes one load or several in
+ascending order, with the same result as loading them one by one. It is correct on top
+of any earlier load:
 
 - hubs and links append only keys they lack, so rerunning appends nothing;
 - a finished load records its tables in ``vault_loaded_tables``. Satellites
@@ -11,16 +12,12 @@ tables it depends on, so a run is correct on top of any earlier load:
 - rows with a reference that no hub knows yet are set aside (``waiting_<source>``)
   and linked, with their events, by the first later load that knows it;
 - a new ``load_dt`` appends a full satellite snapshot (no change detection).
-
-Appended row counts are read from the stored load partition before and after the
-write, because a loader evaluated again after its write would see its own rows
-and return nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -28,12 +25,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkvault.functions.audit import DEFAULT_LOAD_SRC, with_audit
-from sparkvault.operators.vault import (link_orphans, load_event_satellite, load_hub, load_link,
-                                        load_link_satellite, load_snapshot_satellite)
+from sparkvault.functions.audit import DEFAULT_LOAD_SRC, load_dt_literal
+from sparkvault.operators.vault import (known_rows, load_event_satellite, load_hub, load_link, load_link_satellite,
+                                        load_snapshot_satellite, stamped, timely_rows, unknown_references)
 from sparkvault.plans.model import SOCIAL_VAULT, STAGING_BY_NAME
-from sparkvault.sources.store import TableStore, load_dt_literal
-from sparkvault.spec import Layout, TableSpec, VaultModel
+from sparkvault.sources.store import TableStore, in_loads
+from sparkvault.spec import Layout, LinkSpec, SatelliteSpec, TableSpec, VaultModel
 
 # Where a load records the staged references it dropped because no hub knows them.
 LINK_ORPHANS = TableSpec(
@@ -67,24 +64,12 @@ class VaultLoad:
         return list(self.appended.items())
 
 
-def append_counted(store: TableStore, spec: TableSpec, rows: DataFrame,
-                   load_dt: dt.datetime, empty: bool = False) -> int:
-    """Append ``rows`` (all stamped ``load_dt``) and return how many were written.
-
-    The count is the growth of this load's rows, read from the one date
-    partition that holds them, so the loader is never evaluated twice.
-    ``empty`` says the table was just created, so there is nothing before.
-    """
-    before = 0 if empty else store.count_load(spec, load_dt)
-    store.append(spec, rows)
-    return store.count_load(spec, load_dt) - before
-
-
 def create_vault(store: TableStore, model: VaultModel = SOCIAL_VAULT, reset: bool = False,
                  only: Iterable[str] | None = None) -> set[str]:
     """Create the model's tables if absent; with ``reset`` drop and recreate them.
 
-    Returns the names of the tables this call created, which start empty.
+    A reset also clears what earlier loads recorded and set aside; those tables stay.
+    Returns the names of the tables that start empty.
     """
     wanted = set(only) if only is not None else None
     created = set()
@@ -93,125 +78,145 @@ def create_vault(store: TableStore, model: VaultModel = SOCIAL_VAULT, reset: boo
             if reset or not store.exists(spec):
                 created.add(spec.name)
             store.create(spec, reset=reset)
-    store.create(LINK_ORPHANS)
-    store.create(LOADED_TABLES)
+    if reset:
+        for spec in (LINK_ORPHANS, LOADED_TABLES, *[waiting_spec(model, lk.source) for lk in model.links]):
+            store.clear(spec)
+    for spec in (LINK_ORPHANS, LOADED_TABLES):
+        if reset or not store.exists(spec):
+            created.add(spec.name)
+        store.create(spec)
     return created
 
 
-def write_load(store: TableStore, spec: TableSpec, rows: DataFrame, load_dt: dt.datetime,
-               empty: bool = False) -> int:
-    """Write all rows of one load, replacing what a stopped run left of it; return the growth."""
-    before = 0 if empty else store.count_load(spec, load_dt)
-    if before:
-        store.replace_load(spec, rows, load_dt)
-    else:
-        store.append(spec, rows)
-    return store.count_load(spec, load_dt) - before
+def write_loads(store: TableStore, spec: TableSpec, rows: DataFrame, loads: Sequence[dt.datetime],
+                empty: bool = False) -> int:
+    """Write all rows of some loads, replacing what a stopped run left of them; return the growth."""
+    before = 0 if empty else store.read_loads(spec, loads).count()
+    if not before:
+        return store.append(spec, rows)
+    store.replace_loads(spec, rows, loads)
+    return store.read_loads(spec, loads).count() - before
 
 
-def _set_aside(store: TableStore, staged: Mapping[str, DataFrame], sources: Iterable[str],
-               model: VaultModel, load_dt: dt.datetime) -> None:
-    """Keep the staged rows whose references this load recorded as unknown."""
-    missing = store.read(LINK_ORPHANS).where(F.col("load_dt") == load_dt_literal(load_dt))
-    refs = {(r["link_name"], r["column_name"])
-            for r in missing.select("link_name", "column_name").distinct().collect()}  # a few per model
+def _finished(store: TableStore, loads: Sequence[dt.datetime]) -> dict[str, set[dt.datetime]]:
+    """The loads that each table has finished, of those given. They must come in order."""
+    log = store.read(LOADED_TABLES).where(F.col("load_dt") >= load_dt_literal(min(loads))).collect()  # a row per table and load
+    done: dict[str, set[dt.datetime]] = {}
+    for row in log:
+        done.setdefault(row["table_name"], set()).add(row["load_dt"])
+    known = {row["load_dt"] for row in log}
+    if late := [t for t in loads if t not in known and known and t < max(known)]:
+        raise ValueError(f"load {late[0]} comes before one that is already stored")
+    return done
+
+
+def _set_aside(store: TableStore, staged: Mapping[str, DataFrame], unknown: DataFrame, links: Sequence[LinkSpec],
+               model: VaultModel, loads: Sequence[dt.datetime]) -> None:
+    """Keep the staged rows whose references were unknown to their load."""
+    refs = unknown.select("link_name", "column_name").distinct().collect()  # a few per model
+    columns = {lk.source: sorted({r["column_name"] for r in refs for other in links
+                                  if other.source == lk.source and r["link_name"] == other.table.name}) for lk in links}
 
     def keep(source: str) -> int:
-        names = [lk.table.name for lk in model.links if lk.source == source]
-        columns = {column for name, column in refs if name in names}
-        if not columns:
-            return 0
         spec = waiting_spec(model, source)
-        rows = staged[source].select(*[c for c in spec.column_names if c != "load_dt"])
-        unknown = F.lit(False)
-        for column in sorted(columns):
-            ids = (missing.where(F.col("link_name").isin(names) & (F.col("column_name") == column))
-                   .select(F.col("missing_id").alias(f"_{column}")).distinct())
-            rows = rows.join(ids, F.col(column) == F.col(f"_{column}"), "left")
-            unknown = unknown | F.col(f"_{column}").isNotNull()
+        rows, missing = staged[source].select(*spec.column_names), F.lit(False)
+        names = [lk.table.name for lk in links if lk.source == source]
+        for column in columns[source]:
+            ids = (unknown.where(F.col("link_name").isin(names) & (F.col("column_name") == column))
+                   .select(F.col("missing_id").alias(f"_{column}"), F.col("load_dt").alias("_load_dt")).distinct())
+            rows = rows.join(ids, (F.col(column) == F.col(f"_{column}")) & (F.col("load_dt") == F.col("_load_dt")), "left").drop("_load_dt")
+            missing = missing | F.col(f"_{column}").isNotNull()
+        new = not store.exists(spec)
         store.create(spec)
-        return write_load(store, spec, rows.where(unknown).withColumn("load_dt", load_dt_literal(load_dt)), load_dt)
+        return write_loads(store, spec, rows.where(missing), loads, new)
 
-    _run_phase(VaultLoad(), [(source, lambda source=source: keep(source)) for source in sources], parallel=4)
+    _run_phase(VaultLoad(), [(source, lambda source=source: keep(source)) for source in columns if columns[source]], parallel=4)
 
 
-def load_vault(store: TableStore, staged: Mapping[str, DataFrame], load_dt: dt.datetime,
+def load_vault(store: TableStore, staged: Mapping[str, DataFrame], load_dt: dt.datetime | Sequence[dt.datetime],
                load_src: str = DEFAULT_LOAD_SRC, model: VaultModel = SOCIAL_VAULT,
-               reset: bool = False, only: Iterable[str] | None = None,
-               record_orphans: bool = True, parallel: int = 4) -> VaultLoad:
+               reset: bool = False, only: Iterable[str] | None = None, parallel: int = 4) -> VaultLoad:
     """Load the vault from staged DataFrames keyed by staging name.
 
+    With a list of load times, the column ``load_dt`` of the staged rows says which load
+    each belongs to. Loads come in order: a new one is later than all that are stored.
     ``only`` restricts the run to some tables (their dependencies must already be
-    stored or be listed too); ``reset`` drops and recreates the listed tables;
-    ``parallel`` is how many tables of one phase are written at the same time.
+    stored or be listed too); ``reset`` drops and recreates the whole vault, and forgets
+    the rows set aside before; ``parallel`` is how many tables of one phase are written
+    at the same time.
     """
+    if reset and only is not None:
+        raise ValueError("a reset is of the whole vault")
     wanted = set(only) if only is not None else {t.name for t in model.tables}
+    if isinstance(load_dt, dt.datetime):
+        loads, staged = [load_dt], {name: stamped(rows, load_dt) for name, rows in staged.items()}
+    else:
+        loads = sorted(load_dt)
     created = create_vault(store, model, reset=reset, only=wanted)
-    this_load = F.col("load_dt") == load_dt_literal(load_dt)
-    finished = set() if reset else {r["table_name"] for r in store.read(LOADED_TABLES).where(this_load).collect()}
-    waiting = {lk.source: store.read(spec).where(~this_load) for lk in model.links
-               if store.exists(spec := waiting_spec(model, lk.source))}
+    finished = {} if LOADED_TABLES.name in created else _finished(store, loads)
     result = VaultLoad()
 
-    def hub_task(hub):
-        rows = load_hub(hub, staged[hub.source], store.read(hub.table), load_dt, load_src)
-        return append_counted(store, hub.table, rows, load_dt, hub.table.name in created)
+    def stored(spec: TableSpec) -> DataFrame | None:
+        return None if spec.name in created else store.read(spec)
 
-    _run_phase(result, [(h.table.name, lambda h=h: hub_task(h)) for h in model.hubs
-                        if h.table.name in wanted], parallel)
+    _run_phase(result, [(h.table.name, lambda h=h: store.append(h.table, load_hub(h, staged[h.source], stored(h.table), load_src)))
+                        for h in model.hubs if h.table.name in wanted], parallel)
 
     # Staged references are skewed (one group may hold a third of them): see read_unbucketed.
     hubs = {h.table.name: store.read_unbucketed(h.table) for h in model.hubs if store.exists(h.table)}
     links = [lk for lk in model.links if lk.table.name in wanted]
-
-    def link_task(link):
-        refs = [r.column for r in link.refs]
-        pairs = staged[link.source].select(*refs)
-        if link.source in waiting:
-            pairs = pairs.unionByName(waiting[link.source].select(*refs))
-        rows = load_link(link, pairs, hubs, store.read(link.table), load_dt, load_src)
-        return append_counted(store, link.table, rows, load_dt, link.table.name in created)
-
-    _run_phase(result, [(lk.table.name, lambda lk=lk: link_task(lk)) for lk in links], parallel)
-    unrecorded = [lk for lk in links if f"{LINK_ORPHANS.name}:{lk.table.name}" not in finished]
-    if record_orphans and unrecorded:
-        orphans = with_audit(reduce(DataFrame.unionByName,
-                                    [link_orphans(lk, staged[lk.source], hubs) for lk in unrecorded]),
-                             load_dt, load_src)
-        recorded = store.read(LINK_ORPHANS).where(
-            this_load & ~F.col("link_name").isin([lk.table.name for lk in unrecorded]))
-        write_load(store, LINK_ORPHANS, orphans.unionByName(recorded), load_dt)
-        _set_aside(store, staged, dict.fromkeys(lk.source for lk in unrecorded), model, load_dt)
-
-    def sat_task(sat):
-        if sat.table.name not in created and sat.table.name in finished:
+    sats = [s for s in model.satellites if s.table.name in wanted]
+    unknown = None
+    if new_links := [lk for lk in links if not set(loads) <= finished.get(f"{LINK_ORPHANS.name}:{lk.table.name}", set())]:
+        names = [lk.table.name for lk in new_links]
+        found = reduce(DataFrame.unionByName, [unknown_references(lk, staged[lk.source], hubs) for lk in new_links])
+        found = found.withColumn("load_src", F.lit(load_src))
+        if LINK_ORPHANS.name not in created:
+            found = found.unionByName(store.read_loads(LINK_ORPHANS, loads).where(~F.col("link_name").isin(names)))
+        write_loads(store, LINK_ORPHANS, found, loads, LINK_ORPHANS.name in created)
+    if links or any(s.kind == "event" for s in sats):
+        unknown = store.read_loads(LINK_ORPHANS, loads)
+        if unknown.isEmpty():
+            unknown = None
+        elif new_links:
+            _set_aside(store, staged, unknown, new_links, model, loads)
+
+    def linkable(link: LinkSpec) -> DataFrame:
+        """The link's rows of these loads, and those set aside that are known by now."""
+        rows = timely_rows(link, staged[link.source], unknown)
+        spec = waiting_spec(model, link.source)
+        if not store.exists(spec):
+            return rows
+        late = known_rows(link, store.read(spec), hubs)
+        # A row waits for all its source's links, so this one may have had it in time.
+        late = late.where((F.col("load_dt") > F.col("arrived")) & in_loads(loads))
+        return rows.select(*spec.column_names).unionByName(late.select(*spec.column_names))
+
+    _run_phase(result, [(lk.table.name, lambda lk=lk: store.append(lk.table, load_link(lk, linkable(lk), stored(lk.table), load_src)))
+                        for lk in links], parallel)
+
+    def sat_task(sat: SatelliteSpec) -> int:
+        todo = [t for t in loads if t not in finished.get(sat.table.name, set())]
+        if not todo:
             return 0
         if sat.kind == "snapshot":
-            rows = load_snapshot_satellite(sat, store.read(model.hub(sat.parent).table),
-                                           staged[sat.source], load_dt, load_src)
+            hub = model.hub(sat.parent).table
+            first = hub.name in created and len(loads) == 1  # then the hub has no earlier keys
+            rows = load_snapshot_satellite(sat, staged[sat.source], None if first else store.read(hub), todo, load_src)
         elif sat.kind == "link":
             link = model.link(sat.parent)
-            rows = load_link_satellite(sat, store.read(link.table), link,
-                                       store.read(model.hub(sat.lookup_hub).table), load_dt, load_src)
+            rows = load_link_satellite(sat, store.read(link.table), link, store.read(model.hub(sat.lookup_hub).table), todo, load_src)
         elif sat.kind == "event":
-            link = model.link(sat.parent)
-            rows = load_event_satellite(sat, staged[sat.source], link, store.read(link.table),
-                                        load_dt, load_src)
-            if link.source in waiting:  # the events of pairs that only this load could link
-                rows = rows.unionByName(load_event_satellite(
-                    sat, waiting[link.source], link, store.read(link.table).where(this_load), load_dt, load_src))
+            rows = load_event_satellite(sat, linkable(model.link(sat.parent)), model.link(sat.parent), load_src)
         else:
             raise ValueError(f"unknown satellite kind {sat.kind!r}")
-        return write_load(store, sat.table, rows, load_dt, sat.table.name in created)
-
-    _run_phase(result, [(s.table.name, lambda s=s: sat_task(s)) for s in model.satellites
-                        if s.table.name in wanted], parallel)
-    done = {s.table.name for s in model.satellites if s.table.name in wanted}
-    if record_orphans:
-        done |= {f"{LINK_ORPHANS.name}:{lk.table.name}" for lk in links}
-    if done - finished:
-        store.append(LOADED_TABLES, store.spark.createDataFrame(
-            [(name, load_dt) for name in sorted(done - finished)], "table_name string, load_dt timestamp_ntz"))
+        return write_loads(store, sat.table, rows.where(in_loads(todo)), todo, sat.table.name in created)
+
+    _run_phase(result, [(s.table.name, lambda s=s: sat_task(s)) for s in sats], parallel)
+    done = [s.table.name for s in sats] + [f"{LINK_ORPHANS.name}:{lk.table.name}" for lk in links]
+    log = [(name, t) for name in done for t in loads if t not in finished.get(name, set())]
+    if log:
+        store.append(LOADED_TABLES, store.spark.createDataFrame(log, "table_name string, load_dt timestamp_ntz").coalesce(1))
     return result
 
 
@@ -242,19 +247,17 @@ def lazy_vault(staged: Mapping[str, DataFrame], load_dt: dt.datetime,
 
     Useful for reports that need vault semantics but no stored tables.
     """
-    tables: dict[str, DataFrame] = {}
-    for hub in model.hubs:
-        tables[hub.table.name] = load_hub(hub, staged[hub.source], None, load_dt, load_src)
+    staged = {name: stamped(rows, load_dt) for name, rows in staged.items()}
+    tables = {hub.table.name: load_hub(hub, staged[hub.source], None, load_src) for hub in model.hubs}
+    known = {lk.table.name: known_rows(lk, staged[lk.source], tables) for lk in model.links}
     for link in model.links:
-        tables[link.table.name] = load_link(link, staged[link.source], tables, None, load_dt, load_src)
+        tables[link.table.name] = load_link(link, known[link.table.name], None, load_src)
     for sat in model.satellites:
         if sat.kind == "snapshot":
-            tables[sat.table.name] = load_snapshot_satellite(
-                sat, tables[sat.parent], staged[sat.source], load_dt, load_src)
+            tables[sat.table.name] = load_snapshot_satellite(sat, staged[sat.source], None, [load_dt], load_src)
         elif sat.kind == "link":
             tables[sat.table.name] = load_link_satellite(
-                sat, tables[sat.parent], model.link(sat.parent), tables[sat.lookup_hub], load_dt, load_src)
+                sat, tables[sat.parent], model.link(sat.parent), tables[sat.lookup_hub], [load_dt], load_src)
         else:
-            tables[sat.table.name] = load_event_satellite(
-                sat, staged[sat.source], model.link(sat.parent), tables[sat.parent], load_dt, load_src)
+            tables[sat.table.name] = load_event_satellite(sat, known[sat.parent], model.link(sat.parent), load_src)
     return tables

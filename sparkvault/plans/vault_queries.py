@@ -9,10 +9,12 @@ hubs. The whole-vault jobs return one (table_name, appended) row per table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkvault.operators.vault import load_hub, stamped, unknown_references
 from sparkvault.plans.model import DEFAULT_LOAD_DT, SOCIAL_VAULT
 from sparkvault.plans.vault_jobs import VaultLoad, load_vault
 from sparkvault.session import new_run_dir
@@ -311,13 +313,10 @@ VAULT_RESET_REBUILD_SQL = VAULT_BUILD_SQL
 
 def orphan_business_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged references a link load would drop because no hub knows them."""
-    from functools import reduce
-
-    from sparkvault.operators.vault import hub_candidates, link_orphans
-    staged = read_staging(spark, tables_dir)
-    hubs = {h.table.name: hub_candidates(h, staged[h.source]) for h in SOCIAL_VAULT.hubs}
-    return reduce(DataFrame.unionByName,
-                  [link_orphans(lk, staged[lk.source], hubs) for lk in SOCIAL_VAULT.links])
+    staged = {name: stamped(rows, DEFAULT_LOAD_DT) for name, rows in read_staging(spark, tables_dir).items()}
+    hubs = {h.table.name: load_hub(h, staged[h.source]) for h in SOCIAL_VAULT.hubs}
+    return reduce(DataFrame.unionByName, [unknown_references(lk, staged[lk.source], hubs).drop("load_dt")
+                                          for lk in SOCIAL_VAULT.links])
 
 
 ORPHAN_BUSINESS_KEYS_SQL = """

@@ -9,10 +9,13 @@ and bucket; equally bucketed tables then join without a shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.functions.audit import load_dt_literal
@@ -32,6 +35,11 @@ def partition_column(spec: TableSpec) -> str | None:
     return col if spec.type_of(col) == "date" else f"{col}_date"
 
 
+def in_loads(loads: Sequence[dt.datetime]) -> Column:
+    """Whether a row's ``load_dt`` is one of some load times."""
+    return reduce(Column.__or__, [F.col("load_dt") == load_dt_literal(t) for t in loads])
+
+
 # Partition overwrite is switched by a session setting, so one replacement runs at a time.
 _REPLACING = threading.Lock()
 
@@ -91,9 +99,20 @@ class TableStore:
         order = self.spark.table(self.qualified(spec.name)).columns
         return out.select(*order)
 
-    def append(self, spec: TableSpec, df: DataFrame) -> None:
-        """Append rows, binding columns by name (never by position)."""
-        self._prepare(spec, df).write.insertInto(self.qualified(spec.name))
+    def append(self, spec: TableSpec, df: DataFrame) -> int:
+        """Append rows, binding columns by name (never by position); return how many.
+
+        They are counted as they are written, so ``df`` is evaluated once.
+        """
+        written = Observation()
+        rows = self._prepare(spec, df).observe(written, F.count(F.lit(1)).alias("n"))
+        rows.write.insertInto(self.qualified(spec.name))
+        return written.get["n"]
+
+    def clear(self, spec: TableSpec) -> None:
+        """Forget a table's rows, if it exists."""
+        if self.exists(spec):
+            self.spark.sql(f"TRUNCATE TABLE {self.qualified(spec.name)}")
 
     def replace_partitions(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace exactly the partitions ``df`` has rows for; others stay.
@@ -110,14 +129,13 @@ class TableStore:
             finally:
                 self.spark.conf.set(key, previous)
 
-    def replace_load(self, spec: TableSpec, df: DataFrame, load_dt_value) -> None:
-        """Replace the rows of one load; other loads of the same day stay.
+    def replace_loads(self, spec: TableSpec, df: DataFrame, loads: Sequence[dt.datetime]) -> None:
+        """Replace the rows of some loads; other loads of the same days stay.
 
-        The day's new content is written aside first, as a partition can't be
-        read while it is replaced.
+        The days' new content is written aside first, as a partition can't be read
+        while it is replaced.
         """
-        others = (self.read(spec).where(F.to_date("load_dt") == F.lit(load_dt_value.date()))
-                  .where(F.col("load_dt") != load_dt_literal(load_dt_value)))
+        others = self.read(spec).where(F.to_date("load_dt").isin([t.date() for t in loads]) & ~in_loads(loads))
         aside = new_run_dir(self.spark, f"replace-{spec.name}")
         others.unionByName(df.select(*spec.column_names)).write.parquet(aside)
         self.replace_partitions(spec, self.spark.read.schema(others.schema).parquet(aside))
@@ -139,13 +157,9 @@ class TableStore:
         """All stored columns, including the partition column."""
         return self.spark.table(self.qualified(spec.name))
 
-    def _load_rows(self, spec: TableSpec, load_dt_value) -> DataFrame:
-        t = self.read_stored(spec)
-        cond = F.col("load_dt") == load_dt_literal(load_dt_value)
+    def read_loads(self, spec: TableSpec, loads: Sequence[dt.datetime]) -> DataFrame:
+        """The rows of some loads (reads their date partitions only)."""
+        rows = self.read_stored(spec).where(in_loads(loads))
         if partition_column(spec) == "load_dt_date":
-            cond = cond & (F.col("load_dt_date") == F.lit(load_dt_value.date()))
-        return t.where(cond).select("load_dt")
-
-    def count_load(self, spec: TableSpec, load_dt_value) -> int:
-        """Rows carrying this ``load_dt`` (reads one date partition)."""
-        return self._load_rows(spec, load_dt_value).count()
+            rows = rows.where(F.col("load_dt_date").isin([t.date() for t in loads]))
+        return rows.select(*spec.column_names)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkvault.operators.graph import chain_roots, connected_components, pagerank
 from sparkvault.operators.sketches import heavy_groups
-from sparkvault.operators.vault import load_hub, load_link
+from sparkvault.operators.vault import known_rows, load_hub, load_link, stamped
 from sparkvault.plans import ingest
 from sparkvault.plans.drops import load_drops
 from sparkvault.plans.model import H_GROUPS, H_USERS, L_ADMINS
@@ -43,12 +43,13 @@ def test_rerun_records_no_orphan_twice(spark):
 
 
 def test_links_that_share_a_key_are_both_loaded(spark):
-    tables = staged(spark)
-    hubs = {"h_users": load_hub(H_USERS, tables["users"], None, LOAD), "h_groups": load_hub(H_GROUPS, tables["groups"], None, LOAD)}
-    stored = load_link(L_ADMINS, tables["groups"], hubs, None, LOAD)
-    assert load_link(L_ADMINS, tables["groups"], hubs, stored, LOAD).count() == 0
+    tables = {name: stamped(rows, LOAD) for name, rows in staged(spark).items()}
+    hubs = {"h_users": load_hub(H_USERS, tables["users"]), "h_groups": load_hub(H_GROUPS, tables["groups"])}
+    rows = known_rows(L_ADMINS, tables["groups"], hubs)
+    stored = load_link(L_ADMINS, rows)
+    assert load_link(L_ADMINS, rows, stored).count() == 0 and stored.count() == 5
     other = stored.withColumn("hk_group_id", F.col("hk_group_id") + 1)  # the same link keys over other groups
-    assert load_link(L_ADMINS, tables["groups"], hubs, other, LOAD).count() == stored.count()
+    assert load_link(L_ADMINS, rows, other).count() == stored.count()
 
 
 def test_heavy_groups_are_exact(spark):

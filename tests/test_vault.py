@@ -8,8 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from sparkvault.functions.keys import hash_key
-from sparkvault.operators.vault import resolve_refs
+from sparkvault.operators.vault import known_rows, stamped
 from sparkvault.plans.drops import late_links
 from sparkvault.plans.model import SOCIAL_VAULT
 from sparkvault.plans.report import group_conversion, oldest_groups
@@ -140,8 +139,8 @@ def test_hot_group_lookup_is_split(spark, store):
             spark.conf.set(k, v)
         link = SOCIAL_VAULT.link("l_user_group_activity")
         hub = next(r for r in link.refs if r.hub == "h_groups")
-        found = resolve_refs(replace(link, refs=(hub,)), log.withColumn(hub.key, hash_key("group_id")),
-                             {"h_groups": store.read_unbucketed(SOCIAL_VAULT.hub("h_groups").table)})
+        found = known_rows(replace(link, refs=(hub,)), stamped(log, T1),
+                           {"h_groups": store.read_unbucketed(SOCIAL_VAULT.hub("h_groups").table)})
         assert len(found.collect()) == 54_000 + 0
         assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
     finally:
