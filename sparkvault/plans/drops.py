@@ -230,6 +230,29 @@ FROM days CROSS JOIN hubs LEFT JOIN firsts ON firsts.hub = hubs.hub AND firsts.d
 GROUP BY days.drop_date, hubs.hub
 """
 
+VAULT_ORPHANS_REPORT_SQL = """
+WITH known AS (
+  SELECT 'u' AS kind, id, min(d) AS d FROM (SELECT id, DATE '2023-09-30' AS d FROM chat_users
+                                            UNION ALL SELECT id, drop_date FROM acc_users) GROUP BY id
+  UNION ALL
+  SELECT 'g', id, min(d) FROM (SELECT id, DATE '2023-09-30' AS d FROM chat_groups
+                               UNION ALL SELECT id, drop_date FROM acc_groups) GROUP BY id),
+grp AS (SELECT admin_id, DATE '2023-09-30' AS d FROM chat_groups UNION ALL SELECT admin_id, drop_date FROM acc_groups),
+msg AS (SELECT message_from, message_group, DATE '2023-09-30' AS d FROM dialogs
+        UNION ALL SELECT message_from, message_group, drop_date FROM acc_dialogs),
+log AS (SELECT user_id, group_id, DATE '2023-09-30' AS d FROM group_log
+        UNION ALL SELECT user_id, group_id, drop_date FROM acc_group_log),
+refs AS (
+  SELECT 'l_admins' AS link_name, 'admin_id' AS column_name, admin_id AS v, 'u' AS kind, d FROM grp
+  UNION ALL SELECT 'l_user_message', 'message_from', message_from, 'u', d FROM msg
+  UNION ALL SELECT 'l_groups_dialogs', 'message_group', message_group, 'g', d FROM msg
+  UNION ALL SELECT 'l_user_group_activity', 'user_id', user_id, 'u', d FROM log
+  UNION ALL SELECT 'l_user_group_activity', 'group_id', group_id, 'g', d FROM log)
+SELECT nullif(r.d, DATE '2023-09-30') AS drop_date, link_name, column_name, v AS missing_id, count(*)::BIGINT AS rows
+FROM refs r LEFT JOIN known k ON k.kind = r.kind AND k.id = r.v
+WHERE v IS NOT NULL AND (k.d IS NULL OR k.d > r.d) GROUP BY ALL
+"""
+
 GROUP_CONVERSION_AFTER_DROPS_SQL = """
 WITH grp AS (
   SELECT id, min(registration_dt) AS registration_dt FROM chat_groups GROUP BY id
