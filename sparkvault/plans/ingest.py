@@ -5,32 +5,35 @@ keeps ``file_path`` and ``line_no`` on every row and is partitioned by drop
 date, and each feed has a reject table ``<feed>_rej`` with the reason and column
 of the first failed rule.
 
-Restarts: the unit of work is one feed's drop date. Its accepted and refused
-lines replace that date's partitions (dynamic partition overwrite), and only
-then are its files recorded in the ``ingest_manifest`` table. A run skips dates
-whose files are all recorded and redoes any other date whole, so a stop at any
-point leaves no partial or doubled file behind.
+Restarts: the unit of work is a file. The accepted and refused lines of new files
+go into their drop date's partitions (dynamic partition overwrite), and only then are
+the files recorded in the ``ingest_manifest`` table. A run loads the files that aren't
+recorded, so a stop at any point leaves no partial or doubled file behind.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.session import new_run_dir
-from sparkvault.sources.feeds import FEED_ORDER, FEEDS, drop_date, lines_of_feed, parse_feed
+from sparkvault.sources.feeds import (FEED_ORDER, FEEDS, ParsedFeed, drop_date, feed_name, lines_of_feed, parse_feed,
+                                      read_feed_files)
 from sparkvault.sources.store import TableStore
 from sparkvault.sources.tables import read_table
 from sparkvault.spec import Layout, TableSpec
 
 MANIFEST = TableSpec(
     name="ingest_manifest",
-    columns=(("file_path", "string"), ("feed", "string"), ("drop_date", "date"),
+    columns=(("file_path", "string"), ("feed", "string"), ("drop_date", "date"), ("n_lines", "bigint"),
              ("loaded_at", "timestamp_ntz")),
 )
+# Landed lines: one DataFrame of all feeds, or one for each feed.
+Lines = DataFrame | Mapping[str, DataFrame]
 
 
 def staged_spec(feed: str) -> TableSpec:
@@ -84,42 +87,48 @@ def create_ingest_tables(store: TableStore, feeds=FEED_ORDER) -> None:
         store.create(reject_spec(feed))
 
 
-def pending_batches(store: TableStore, lines: DataFrame, feed: str) -> list[dt.date]:
-    """Drop dates of a feed with at least one file not yet recorded as loaded.
+def _of_feed(lines: Lines, feed: str) -> DataFrame:
+    return lines_of_feed(lines, feed) if isinstance(lines, DataFrame) else lines[feed]
 
-    Only the list of dates comes back to the driver, never data.
-    """
-    files = lines_of_feed(lines, feed).select("file_path").distinct()
-    done = store.read(MANIFEST).select("file_path")
-    todo = files.join(done, "file_path", "left_anti").select(drop_date("file_path").alias("d"))
-    return sorted(r["d"] for r in todo.distinct().collect())
+
+def pending_files(store: TableStore, lines: Lines, feeds=FEED_ORDER) -> DataFrame:
+    """Files not yet recorded as loaded, with their number of lines: as in the manifest."""
+    every = [lines] if isinstance(lines, DataFrame) else [lines[f] for f in feeds]
+    files = reduce(DataFrame.unionByName, [x.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines")) for x in every])
+    files = files.select("file_path", feed_name("file_path").alias("feed"), drop_date("file_path").alias("drop_date"), "n_lines")
+    path = new_run_dir(store.spark, "pending-files")
+    (files.where(F.col("feed").isin(list(feeds))).join(store.read(MANIFEST).select("file_path"), "file_path", "left_anti")
+     .coalesce(1).write.parquet(path))  # a row per file
+    return store.spark.read.schema(files.schema).parquet(path)
 
 
-def ingest_batch(store: TableStore, lines: DataFrame, feed: str, dates: list[dt.date],
+def ingest_batch(store: TableStore, lines: Lines, feed: str, files: DataFrame, dates: list[dt.date],
                  commit: bool = True) -> None:
-    """Load a feed's unrecorded files of the given drop dates, then record them.
+    """Load a feed's unrecorded ``files``, which are of some drop dates, then record them.
 
-    A date's partition is replaced by the new files' rows and those of the files recorded
-    before, whether or not these are still in the landing folder. Rows that a stopped run
-    left belong to no recorded file, and so go.
+    Lines are parsed once; both tables are written from the stored outcome. A date's
+    partition is replaced by the new files' rows and those of the files recorded before,
+    whether or not these are still in the landing folder. Rows that a stopped run left
+    belong to no recorded file, and so go.
     """
-    recorded = store.read(MANIFEST).select("file_path")
-    batch = lines_of_feed(lines, feed).withColumn("drop_date", drop_date("file_path"))
-    batch = batch.where(F.col("drop_date").isin(dates)).join(recorded, "file_path", "left_anti")
-    parsed = parse_feed(batch, feed)
-    def with_date(df: DataFrame) -> DataFrame:
-        return df.withColumn("drop_date", drop_date("file_path"))
-
+    parsed = parse_feed(_of_feed(lines, feed).join(files.select("file_path"), "file_path", "left_semi"), feed)
+    path = new_run_dir(store.spark, f"parsed-{feed}")
+    refused = F.col("reason").isNotNull()
+    rows = parsed.rows.withColumns({"line": F.when(refused, F.col("line")), "drop_date": drop_date("file_path")})
+    rows.write.parquet(path)
+    parsed = ParsedFeed(feed, parsed.spec, store.spark.read.schema(rows.schema).parquet(path))
+    recorded = store.read(MANIFEST).where((F.col("feed") == feed) & F.col("drop_date").isin(dates)).select("file_path")
+    again = not recorded.isEmpty()
     for spec, new in ((staged_spec(feed), parsed.accepted()), (reject_spec(feed), parsed.rejected())):
-        kept = store.read(spec).where(F.col("drop_date").isin(dates)).join(recorded, "file_path", "left_semi")
-        store.replace_partitions(spec, with_date(new).unionByName(kept))
+        new = new.withColumn("drop_date", drop_date("file_path"))
+        if again:
+            new = new.unionByName(store.read(spec).where(F.col("drop_date").isin(dates)).join(recorded, "file_path", "left_semi"))
+        store.replace_partitions(spec, new)
     if commit:
-        files = (batch.select("file_path", F.lit(feed).alias("feed"), "drop_date").distinct()
-                 .withColumn("loaded_at", F.localtimestamp()))
-        store.append(MANIFEST, files)
+        store.append(MANIFEST, files.withColumn("loaded_at", F.localtimestamp()))
 
 
-def ingest_feeds(store: TableStore, lines: DataFrame, feeds=FEED_ORDER, per_drop: bool = False,
+def ingest_feeds(store: TableStore, lines: Lines, feeds=FEED_ORDER, per_drop: bool = False,
                  stop_after: int | None = None, stop_before_commit: bool = False) -> int:
     """Load all pending drops of the feeds, in feed order; return batches done.
 
@@ -128,20 +137,40 @@ def ingest_feeds(store: TableStore, lines: DataFrame, feeds=FEED_ORDER, per_drop
     ``stop_before_commit`` end the run early, as a failure would.
     """
     create_ingest_tables(store, feeds)
+    files = pending_files(store, lines, feeds)
+    waiting = files.select("feed", "drop_date").distinct().collect()  # a row per feed and date
     done = 0
     for feed in feeds:
-        dates = pending_batches(store, lines, feed)
+        dates = sorted(r["drop_date"] for r in waiting if r["feed"] == feed)
         batches = [[d] for d in dates] if per_drop else ([dates] if dates else [])
         for batch in batches:
+            own = files.where((F.col("feed") == feed) & F.col("drop_date").isin(batch))
             if stop_after is not None and done >= stop_after:
                 if stop_before_commit:
-                    ingest_batch(store, lines, feed, batch, commit=False)
+                    ingest_batch(store, lines, feed, own, batch, commit=False)
                 return done
-            ingest_batch(store, lines, feed, batch)
+            ingest_batch(store, lines, feed, own, batch)
             done += 1
     return done
 
 
+def ingest_files(store: TableStore, root: str, feeds=FEED_ORDER) -> int:
+    """Load the files that have landed under ``root`` and aren't loaded yet; return batches done."""
+    return ingest_feeds(store, {feed: read_feed_files(store.spark, root, feed) for feed in feeds}, feeds)
+
+
+def file_outcomes(store: TableStore, feeds=FEED_ORDER) -> DataFrame:
+    """Accepted, rejected and skipped (blank and header) lines of every loaded file."""
+    counts = reduce(DataFrame.unionByName, [
+        store.read(spec).groupBy("file_path").agg(F.count(F.lit(1)).alias("n")).withColumn("outcome", F.lit(outcome))
+        for feed in feeds for spec, outcome in ((staged_spec(feed), "accepted"), (reject_spec(feed), "rejected"))])
+    found = counts.groupBy("file_path").pivot("outcome", ["accepted", "rejected"]).agg(F.sum("n"))
+    accepted, rejected = (F.coalesce(c, F.lit(0).cast("long")) for c in ("accepted", "rejected"))
+    return store.read(MANIFEST).join(found, "file_path", "left").select(
+        "file_path", "feed", "drop_date", accepted.alias("accepted"), rejected.alias("rejected"),
+        (F.col("n_lines") - accepted - rejected).alias("skipped"))
+
+
 def ingest_counts(spark: SparkSession, store: TableStore, feeds=FEED_ORDER) -> DataFrame:
     """Accepted and rejected line counts per feed, read from the stored tables."""
     parts = []

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkvault.plans.model import DIALOGS, GROUP_LOG, GROUPS, USERS
@@ -60,20 +60,22 @@ def drop_date(path: Column | str) -> Column:
     return F.to_date(F.regexp_extract(p, r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
 
 
-def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of feed files on any Hadoop file system: file_path, line_no, line.
+def read_feed_files(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Lines of a feed's files under ``root`` on any Hadoop file system: file_path, line_no, line.
 
-    Each file is read whole by one task and split at ``\\n`` with its position,
-    which numbers lines exactly; feed producers keep shards to a bounded size.
+    ``file_path`` begins at ``landing/``. Only a line feed ends a line. A large file is read in
+    pieces by several tasks: the lines of each piece are counted, the counts are added up
+    along the file, and so every line gets its number whatever the pieces are.
     """
-    raw = (spark.read.option("wholetext", "true").text(paths)
-           .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.split("value", "\n", -1).alias("parts")))
-    lines = raw.select("file_path", F.size("parts").alias("n"),
-                       F.posexplode("parts").alias("pos", "line"))
-    # A file ending in a line break has no line after it.
-    lines = lines.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
-    return lines.select("file_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    path = F.regexp_extract("_metadata.file_path", r"(landing/[^/]+/dt=[^/]+/[^/]+)\z", 1)
+    raw = (spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/landing/{feed}/*/*.csv")
+           .select(path.alias("file_path"), F.col("_metadata.file_block_start").alias("piece"),
+                   F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")))
+    # A piece is read by one task in file order, so its lines have consecutive ids.
+    pieces = raw.groupBy("file_path", "piece").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_path").orderBy("piece")) - F.col("n")
+    pieces = pieces.select("file_path", "piece", (before - F.col("first") + 1).alias("shift"))
+    return raw.join(pieces, ["file_path", "piece"]).select("file_path", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 @dataclass(frozen=True)
