@@ -128,13 +128,11 @@ def ingest_batch(store: TableStore, lines: Lines, feed: str, files: DataFrame, d
         store.append(MANIFEST, files.withColumn("loaded_at", F.localtimestamp()))
 
 
-def ingest_feeds(store: TableStore, lines: Lines, feeds=FEED_ORDER, per_drop: bool = False,
-                 stop_after: int | None = None, stop_before_commit: bool = False) -> int:
-    """Load all pending drops of the feeds, in feed order; return batches done.
+def ingest_feeds(store: TableStore, lines: Lines, feeds=FEED_ORDER, stop_after: int | None = None,
+                 stop_before_commit: bool = False) -> int:
+    """Load all pending files of the feeds, in feed order; return the feeds that had any.
 
-    ``per_drop`` makes every drop date its own batch (finer restart points);
-    otherwise each feed's pending dates go in one batch. ``stop_after`` and
-    ``stop_before_commit`` end the run early, as a failure would.
+    ``stop_after`` (feeds) and ``stop_before_commit`` (of the next one) end the run early, as a failure would.
     """
     create_ingest_tables(store, feeds)
     files = pending_files(store, lines, feeds)
@@ -142,20 +140,20 @@ def ingest_feeds(store: TableStore, lines: Lines, feeds=FEED_ORDER, per_drop: bo
     done = 0
     for feed in feeds:
         dates = sorted(r["drop_date"] for r in waiting if r["feed"] == feed)
-        batches = [[d] for d in dates] if per_drop else ([dates] if dates else [])
-        for batch in batches:
-            own = files.where((F.col("feed") == feed) & F.col("drop_date").isin(batch))
-            if stop_after is not None and done >= stop_after:
-                if stop_before_commit:
-                    ingest_batch(store, lines, feed, own, batch, commit=False)
-                return done
-            ingest_batch(store, lines, feed, own, batch)
-            done += 1
+        if not dates:
+            continue
+        own = files.where(F.col("feed") == feed)
+        if stop_after is not None and done >= stop_after:
+            if stop_before_commit:
+                ingest_batch(store, lines, feed, own, dates, commit=False)
+            return done
+        ingest_batch(store, lines, feed, own, dates)
+        done += 1
     return done
 
 
 def ingest_files(store: TableStore, root: str, feeds=FEED_ORDER) -> int:
-    """Load the files that have landed under ``root`` and aren't loaded yet; return batches done."""
+    """Load the files that have landed under ``root`` and aren't loaded yet; return the number of feeds that had any."""
     return ingest_feeds(store, {feed: read_feed_files(store.spark, root, feed) for feed in feeds}, feeds)
 
 
@@ -274,8 +272,8 @@ def ingest_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store = _ingest_store(spark, "ingest-resume")
     lines = read_feed_lines(spark, tables_dir)
-    ingest_feeds(store, lines, per_drop=True, stop_after=5)
-    ingest_feeds(store, lines, per_drop=True, stop_after=3, stop_before_commit=True)
-    ingest_feeds(store, lines, per_drop=True)
-    ingest_feeds(store, lines, per_drop=True)
+    ingest_feeds(store, lines, stop_after=1)
+    ingest_feeds(store, lines, stop_after=1, stop_before_commit=True)
+    ingest_feeds(store, lines)
+    ingest_feeds(store, lines)
     return ingest_counts(spark, store)

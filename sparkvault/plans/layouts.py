@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkvault.functions.audit import load_dt_literal
 from sparkvault.functions.calendar import calendar_tier, calendar_tier_level
 from sparkvault.functions.keys import hash_key, link_key
 from sparkvault.plans.model import (DEFAULT_LOAD_DT, DIALOGS, H_GROUPS, H_USERS,
-                                    L_USER_GROUP_ACTIVITY, STAGING_TABLE_FILES)
+                                    L_USER_GROUP_ACTIVITY, SOCIAL_VAULT, STAGING_TABLE_FILES)
 from sparkvault.plans.vault_jobs import load_vault
+from sparkvault.plans.vault_queries import VAULT_BUILD_SQL
 from sparkvault.session import new_run_dir
 from sparkvault.sources.store import TableStore, partition_column
 from sparkvault.sources.tables import read_staging, read_table
@@ -23,6 +27,8 @@ TIER_AS_OF_LATER = dt.date(2023, 12, 31)
 # The date range read back from the tiered messages table.
 RANGE_LO = dt.date(2021, 12, 20)
 RANGE_HI = dt.date(2023, 7, 5)
+# Loads whose partitions are merged: one long ago, two of one month, a recent one.
+TIERED_LOADS = [dt.datetime(2021, 6, 10), dt.datetime(2023, 6, 20), dt.datetime(2023, 6, 21), dt.datetime(2023, 9, 30)]
 
 
 def write_tiered(df: DataFrame, time_col: str, as_of: dt.date, path: str,
@@ -33,7 +39,9 @@ def write_tiered(df: DataFrame, time_col: str, as_of: dt.date, path: str,
     small however long the history. NULL times go to the default partition.
     """
     out = df.withColumn("tier", calendar_tier(F.to_date(time_col), as_of))
-    out.sortWithinPartitions("tier", *sort_by).write.partitionBy("tier").parquet(path)
+    # By range, so that a tier has few files; the time spreads a key that holds many rows.
+    (out.repartitionByRange("tier", *sort_by, time_col).sortWithinPartitions("tier", *sort_by)
+     .write.partitionBy("tier").parquet(path))
 
 
 def read_tiered_range(spark: SparkSession, path: str, time_col: str, lo: dt.date,
@@ -95,27 +103,72 @@ def dialogs_date_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_tiered_range(spark, path, "message_ts", RANGE_LO, RANGE_HI).select(*DIALOGS.column_names)
 
 
-def layout_bucketed_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The activity link joined to both hubs from bucketed tables.
+def _by_group(name: str, *columns: tuple[str, str]) -> TableSpec:
+    keys = ("hk_group_id", "spread")
+    return TableSpec(name=name, columns=(("hk_group_id", "bigint"), ("spread", "int"), *columns),
+                     layout=Layout(bucket_by=keys, sort_by=keys))
+
+
+USER_ACTIVITY = TableSpec(name="activity_by_user", columns=L_USER_GROUP_ACTIVITY.table.columns,
+                          layout=Layout(bucket_by=("hk_user_id",), sort_by=("hk_user_id",)))
+GROUP_ACTIVITY = _by_group("activity_by_group", ("user_id", "bigint"), ("user_registration_dt", "timestamp_ntz"))
+SPREAD_GROUPS = _by_group("groups_by_group", ("group_id", "bigint"), ("group_registration_dt", "timestamp_ntz"))
+SPREAD = 16  # buckets that the members of one group are spread over
+
+
+def store_for_joins(store: TableStore) -> None:
+    """Store copies of the activity link that meet each hub where it lies.
 
-    Hubs are bucketed by their keys and a copy of the link by its user key, all
-    with the same bucket count: the first join reads matching buckets with no
-    exchange, and only its result is shuffled to meet the groups hub.
+    The copy by user is joined to the users hub bucket by bucket, and the result is
+    stored by group. A group can hold a large share of all rows, so its rows are spread
+    over SPREAD buckets, each with its own copy of the group.
     """
+    for spec in (USER_ACTIVITY, GROUP_ACTIVITY, SPREAD_GROUPS):
+        store.create(spec)
+    store.append(USER_ACTIVITY, store.read(L_USER_GROUP_ACTIVITY.table))
+    store.append(GROUP_ACTIVITY, with_users(store))
+    groups = store.read(H_GROUPS.table).withColumnRenamed("registration_dt", "group_registration_dt")
+    store.append(SPREAD_GROUPS, groups.withColumn("spread", F.explode(F.array(*map(F.lit, range(SPREAD))))))
+
+
+def with_users(store: TableStore) -> DataFrame:
+    """The activity link with its users, joined as stored."""
+    users = store.read(H_USERS.table).select("hk_user_id", "user_id", F.col("registration_dt").alias("user_registration_dt"))
+    return (store.read(USER_ACTIVITY).select("hk_user_id", "hk_group_id").join(users, "hk_user_id")
+            .withColumn("spread", F.pmod("hk_user_id", F.lit(SPREAD)).cast("int")))
+
+
+def with_users_and_groups(store: TableStore) -> DataFrame:
+    """The activity link with its users and groups, joined as stored."""
+    return store.read(GROUP_ACTIVITY).join(store.read(SPREAD_GROUPS), ["hk_group_id", "spread"]).select(
+        "user_id", "group_id", "user_registration_dt", "group_registration_dt")
+
+
+def layout_bucketed_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The activity link joined to both hubs from tables bucketed alike, without a shuffle."""
     store = TableStore(spark, new_run_dir(spark, "layout-buckets"))
     load_vault(store, read_staging(spark, tables_dir), DEFAULT_LOAD_DT,
                only=["h_users", "h_groups", "l_user_group_activity"])
-    by_user = TableSpec(name="l_user_group_activity_by_user", columns=L_USER_GROUP_ACTIVITY.table.columns,
-                        layout=Layout(bucket_by=("hk_user_id",), sort_by=("hk_user_id",)))
-    store.create(by_user)
-    store.append(by_user, store.read(L_USER_GROUP_ACTIVITY.table))
-    link = store.read(by_user).select("hk_user_id", "hk_group_id")
-    users = store.read(H_USERS.table).select("hk_user_id", "user_id",
-                                             F.col("registration_dt").alias("user_registration_dt"))
-    groups = store.read(H_GROUPS.table).select("hk_group_id", "group_id",
-                                               F.col("registration_dt").alias("group_registration_dt"))
-    return (link.join(users, "hk_user_id").join(groups, "hk_group_id")
-            .select("user_id", "group_id", "user_registration_dt", "group_registration_dt"))
+    store_for_joins(store)
+    return with_users_and_groups(store)
+
+
+def regroup_vault(store: TableStore, as_of: dt.date) -> None:
+    """Merge the vault's old daily load partitions into months and years."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda spec: store.regroup(spec, lambda day: calendar_tier(day, as_of)), SOCIAL_VAULT.tables))
+
+
+def vault_calendar_tiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per table and tier of a vault loaded four times, its partitions merged for 2023-10-07."""
+    store = TableStore(spark, new_run_dir(spark, "vault-tiers"))
+    times = F.array(*[load_dt_literal(t) for t in TIERED_LOADS])
+    staged = {name: rows.withColumn("load_dt", F.explode(times)) for name, rows in read_staging(spark, tables_dir).items()}
+    load_vault(store, staged, TIERED_LOADS)
+    regroup_vault(store, dt.date(2023, 10, 7))
+    return reduce(DataFrame.unionByName, [
+        store.read_stored(t).groupBy(F.lit(t.name).alias("table_name"), F.col(partition_column(t)).alias("tier"))
+        .agg(F.count(F.lit(1)).alias("n_rows")) for t in SOCIAL_VAULT.tables])
 
 
 def hash_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,6 +225,12 @@ JOIN (SELECT id, min(registration_dt) AS registration_dt FROM chat_users GROUP B
 JOIN (SELECT id, min(registration_dt) AS registration_dt FROM chat_groups GROUP BY id) g ON g.id = l.group_id
 """
 
+VAULT_CALENDAR_TIERS_SQL = f"""
+SELECT table_name, tier, (appended * n_loads)::BIGINT AS n_rows FROM ({VAULT_BUILD_SQL})
+JOIN (VALUES (DATE '2021-01-01', 1), (DATE '2023-06-01', 2), (DATE '2023-09-30', 1)) t(tier, n_loads)
+  ON table_name LIKE 's@_%' ESCAPE '@' OR tier = DATE '2021-01-01'
+"""
+
 HASH_KEY_SQL = "SELECT DISTINCT id AS user_id FROM chat_users"
 
 HASH_KEY_COMPOSITE_SQL = "SELECT DISTINCT user_id, group_id FROM group_log"

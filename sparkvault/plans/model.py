@@ -41,7 +41,7 @@ DIALOGS = TableSpec(
     widths=(("message", 1000),),
     foreign_keys=(("message_from", "users", "id"), ("message_to", "users", "id"),
                   ("message_group", "groups", "id")),
-    layout=Layout(sort_by=("message_id",), partition_by="message_ts"),
+    layout=Layout(sort_by=("message_id",), partition_by="message_ts", ordered=True),
 )
 GROUP_LOG = TableSpec(
     name="group_log",

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -85,17 +85,20 @@ class TableStore:
     def drop(self, spec: TableSpec) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec.name)}")
 
-    def _prepare(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+    def _prepare(self, spec: TableSpec, df: DataFrame, partition: Column | None = None) -> DataFrame:
+        """Rows as they are stored; ``partition`` replaces the date of the column that the table is partitioned by."""
         part = partition_column(spec)
-        out = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
+        names = [F.col(c).cast(t).alias(c) for c, t in spec.columns]
         if part and part not in spec.column_names:
-            out = out.withColumn(part, F.to_date(spec.layout.partition_by))
+            names.append((F.to_date(spec.layout.partition_by) if partition is None else partition).alias(part))
+        out = df.select(*names)
         if spec.layout.bucket_by:
             out = out.repartition(self.bucket_count(spec), *spec.layout.bucket_by)
         elif spec.layout.sort_by or part:
             # Sorting by the partition column first satisfies the writer's own
             # ordering, so rows stay sorted by key inside every partition file.
-            out = out.sortWithinPartitions(*([part] if part else []), *spec.layout.sort_by)
+            order = [*([part] if part else []), *spec.layout.sort_by]
+            out = (out.repartitionByRange(*order) if spec.layout.ordered else out).sortWithinPartitions(*order)
         order = self.spark.table(self.qualified(spec.name)).columns
         return out.select(*order)
 
@@ -114,7 +117,7 @@ class TableStore:
         if self.exists(spec):
             self.spark.sql(f"TRUNCATE TABLE {self.qualified(spec.name)}")
 
-    def replace_partitions(self, spec: TableSpec, df: DataFrame) -> None:
+    def replace_partitions(self, spec: TableSpec, df: DataFrame, partition: Column | None = None) -> None:
         """Replace exactly the partitions ``df`` has rows for; others stay.
 
         Writing a batch this way is idempotent: running it again after a stop
@@ -125,7 +128,7 @@ class TableStore:
             previous = self.spark.conf.get(key)
             self.spark.conf.set(key, "dynamic")
             try:
-                self._prepare(spec, df).write.insertInto(self.qualified(spec.name), overwrite=True)
+                self._prepare(spec, df, partition).write.insertInto(self.qualified(spec.name), overwrite=True)
             finally:
                 self.spark.conf.set(key, previous)
 
@@ -140,6 +143,33 @@ class TableStore:
         others.unionByName(df.select(*spec.column_names)).write.parquet(aside)
         self.replace_partitions(spec, self.spark.read.schema(others.schema).parquet(aside))
 
+    def partitions(self, spec: TableSpec) -> DataFrame:
+        """The dates of a table's partitions, from the catalog."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(spec.name)}")
+        return listed.select(F.to_date(F.substring_index("partition", "=", -1)).alias("date"))
+
+    def regroup(self, spec: TableSpec, tier: Callable[[Column], Column]) -> None:
+        """Merge a table's date partitions: each date's rows move to the partition ``tier`` gives.
+
+        Rows stay as they are. A stopped run is finished by running again: a date whose
+        rows have reached their new partition is not moved twice.
+        """
+        part = partition_column(spec)
+        moves = {r["date"]: r["tier"] for r in self.partitions(spec).select("date", tier(F.col("date")).alias("tier"))
+                 .where("tier != date").collect()}  # a row per partition
+        if not moves:
+            return
+        stored = self.read_stored(spec).where(F.col(part).isin([*moves, *moves.values()]))
+        own = F.to_date(spec.layout.partition_by)
+        moved = {r[0] for r in stored.where(F.col(part).isin(list(moves.values())) & (F.col(part) != own)).select(own).distinct().collect()}
+        aside = new_run_dir(self.spark, f"regroup-{spec.name}")
+        rows = stored.where(~(F.col(part).isin(list(moves)) & own.isin(list(moved)))) if moved else stored
+        rows.withColumn("tier", tier(F.col(part))).write.parquet(aside)
+        rows = self.spark.read.parquet(aside)
+        self.replace_partitions(spec, rows, F.col("tier"))
+        for date in moves:
+            self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} DROP IF EXISTS PARTITION (`{part}` = DATE '{date}')")
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's declared columns (the stored partition column is left out)."""
         return self.spark.table(self.qualified(spec.name)).select(*spec.column_names)
@@ -158,8 +188,9 @@ class TableStore:
         return self.spark.table(self.qualified(spec.name))
 
     def read_loads(self, spec: TableSpec, loads: Sequence[dt.datetime]) -> DataFrame:
-        """The rows of some loads (reads their date partitions only)."""
+        """The rows of some loads (reads only the partitions of their day, month and year)."""
         rows = self.read_stored(spec).where(in_loads(loads))
         if partition_column(spec) == "load_dt_date":
-            rows = rows.where(F.col("load_dt_date").isin([t.date() for t in loads]))
+            days = {d for t in loads for d in (t.date(), t.date().replace(day=1), t.date().replace(month=1, day=1))}
+            rows = rows.where(F.col("load_dt_date").isin(sorted(days)))
         return rows.select(*spec.column_names)

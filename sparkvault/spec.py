@@ -16,12 +16,14 @@ class Layout:
     ``bucket_by`` spreads rows over ``buckets`` files by key hash so equally
     bucketed tables join without a shuffle; ``sort_by`` orders rows inside each
     file for min/max skipping; ``partition_by`` names a stored date column.
+    ``ordered`` goes on with the order from file to file of a partition.
     """
 
     bucket_by: tuple[str, ...] = ()
     buckets: int | None = None
     sort_by: tuple[str, ...] = ()
     partition_by: str | None = None
+    ordered: bool = False
 
 
 @dataclass(frozen=True)
