@@ -1,5 +1,9 @@
 """Approximate nearest neighbours by inner product along shifted Hilbert curves.
 
+The curves follow distance, which ranks like inner products only among equally long
+vectors. So candidates get one more coordinate that makes them all as long as the longest
+one, and queries are scaled to that length, which changes none of their rankings.
+
 Vectors are projected on the directions in which a bounded sample varies most. Several
 random rotations and shifts of the projection give several Hilbert orderings. Each is
 cut into key ranges; a query is compared with the vectors of its own range and the two
@@ -12,6 +16,8 @@ candidates alike, so a task's memory doesn't grow with the table.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,6 +50,14 @@ def usable_vectors(rows: DataFrame, vector: str = "embedding", key: str = "vec_i
     return whole.where(F.size("vector") == (length["n"] if length else 0))
 
 
+def _as_long(x: np.ndarray, longest: float, asks: bool) -> np.ndarray:
+    """Vectors made ``longest``: queries (``asks``) by scaling, candidates by one more coordinate."""
+    squares = np.sum(x * x, axis=1)
+    if asks:
+        return np.c_[x * (longest / np.sqrt(squares))[:, None], np.zeros(len(x))]
+    return np.c_[x, np.sqrt(np.maximum(longest**2 - squares, 0))]
+
+
 def _projections(sample: np.ndarray, seed: int = 11) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]:
     """The sample's mean, and per ordering: directions, low corner, width and shift."""
     rng = np.random.default_rng(seed)
@@ -74,18 +88,23 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, vector: s
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, " + result.split(", ", 1)[1])
     share = min(1.0, SAMPLE_VECTORS / n)
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= int(share * (1 << 30))).orderBy("id").toPandas()
-    mean, projections = _projections(np.stack(sample["vector"].to_numpy()) if len(sample) else np.eye(2))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v))
+    longest = vectors.agg(F.max(length)).first()[0]
+    width = vectors.select(F.size("vector")).first()[0]
+    mean, projections = _projections(_as_long(np.stack(sample["vector"].to_numpy()) if len(sample) else np.eye(2, width), longest, False))
 
-    def keyed(batches):
+    def keyed(batches, asks=False):
         for batch in batches:
-            x = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1) - mean
+            x = _as_long(batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1), longest, asks) - mean
             keys = np.stack([hilbert_keys(np.clip(((x @ turned - low) / width / 2 + shift) * (2**BITS - 1), 0, 2**BITS - 1), BITS)
                              for turned, low, width, shift in projections], axis=1)
             at = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
             yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(pa.array(at), pa.array(keys.ravel()))],
                                   names=[*batch.schema.names, "keys"])
 
-    vectors = stored(vectors.mapInArrow(keyed, "id long, vector array<double>, keys array<long>"), "hilbert-keys")
+    schema = "id long, vector array<double>, keys array<long>"
+    asking = vectors.where(is_query).mapInArrow(partial(keyed, asks=True), schema)
+    vectors = stored(vectors.mapInArrow(keyed, schema), "hilbert-keys")
     ranges = int(np.clip(n // LEAST_RANGE, 1, RANGES))
     cuts = vectors.select(*[F.col("keys")[i].cast("double").alias(f"k{i}") for i in range(ORDERINGS)]).approxQuantile(
         [f"k{i}" for i in range(ORDERINGS)], [i / ranges for i in range(1, ranges)], 0.002)
@@ -99,9 +118,8 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20, vector: s
                                    pa.ListArray.from_arrays(pa.array(at), pa.array(own.ravel().astype(np.int32)))],
                                   names=["id", "vector", "ranges"])
 
-    placed = (vectors.mapInArrow(ranged, "id long, vector array<float>, ranges array<int>")
-              .select("id", "vector", F.posexplode("ranges").alias("ordering", "range")))
-    queries = placed.where(is_query)
+    placed, queries = [rows.mapInArrow(ranged, "id long, vector array<float>, ranges array<int>")
+                       .select("id", "vector", F.posexplode("ranges").alias("ordering", "range")) for rows in (vectors, asking)]
     parts = max(1, -(-n // ranges // CELL_ROWS))
     query_parts = max(1, -(-3 * queries.where("ordering = 0").count() // ranges // CELL_ROWS))
 

@@ -232,3 +232,16 @@ def test_texts_read_in_pieces_give_the_same(monkeypatch):
     words = find_words(column)
     assert np.allclose(whole[0], code_lengths(trees, *text_bytes(column)))
     assert (whole[1] == words.hashes).all() and (whole[2] == line_hashes(words)[0]).all()
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.5])
+def test_neighbours_are_found_whatever_the_vectors_lengths(spark, spread):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((4000, 24))
+    x = (x / np.linalg.norm(x, axis=1)[:, None] * np.exp(spread * rng.standard_normal(4000))[:, None]).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = {(r.query_id, r.vec_id) for r in nearest_neighbours(rows, F.col("id") % 20 == 0, 10).collect()}
+    scores = x[::20].astype(float) @ x.T.astype(float)
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    true = {(20 * i, int(j)) for i, row in enumerate(np.argsort(-scores, axis=1)[:, :10]) for j in row}
+    assert len(got) == 2000 and len(got & true) >= 0.9 * len(true)
