@@ -8,9 +8,10 @@ only the files that landed since, with its state (distinct pairs, counts, hub
 minima) restored. ``run`` processes what has landed and stops
 (``availableNow``), the way a scheduled job would.
 
-Distinct counts keep one state row per distinct (group, user) pair, with no
-watermark, because "ever added" and "ever wrote" have no time bound; the state
-lives in the RocksDB state store, on disk, partitioned by key.
+A batch writes only what it adds. Distinct counts store each new (group, user) pair once
+and are counted when read. Their state is one row per distinct pair, with no watermark,
+because "ever added" and "ever wrote" have no time bound; it lives in the RocksDB state
+store, on disk, partitioned by key.
 """
 
 from __future__ import annotations
@@ -53,51 +54,64 @@ def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
-        mode: str = "complete") -> None:
+def run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> None:
     """Process every landed file, then stop; progress is kept in ``checkpoint``."""
     spark = stream.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
              .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def overwrite_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A sink for complete-mode results: each batch rewrites the whole result."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Store a micro-batch's rows as a partition of their own, which a retried batch replaces."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def insert_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """A sink that adds each micro-batch's rows to ``path``."""
+    return lambda batch, batch_id: _write_batch(batch, batch_id, path)
 
 
 # ------------------------------------------------------------- running counts
-def distinct_per_group(stream: DataFrame, group: str, member: str, out: str) -> DataFrame:
-    """Running count of distinct members per group (deduplicated pairs, then counts)."""
+def new_members(stream: DataFrame, group: str, member: str) -> DataFrame:
+    """Each (group_id, member) pair once, when it first occurs; rows with a NULL have none."""
     pairs = stream.select(F.col(group).alias("group_id"), F.col(member).alias("member"))
-    pairs = pairs.where(F.col("group_id").isNotNull() & F.col("member").isNotNull())
-    return (pairs.dropDuplicates(["group_id", "member"])
-            .groupBy("group_id").agg(F.count(F.lit(1)).alias(out)))
+    return (pairs.where(F.col("group_id").isNotNull() & F.col("member").isNotNull())
+            .dropDuplicates(["group_id", "member"]))
+
+
+def read_member_counts(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Distinct members per group of the pairs stored at ``path``."""
+    return read_written(spark, path, "group_id bigint, member bigint").groupBy("group_id").agg(F.count(F.lit(1)).alias(out))
 
 
 def group_writers_stream(dialogs: DataFrame) -> DataFrame:
-    """Distinct senders per non-NULL message group."""
-    return distinct_per_group(dialogs, "message_group", "message_from", "writers")
+    """New senders per non-NULL message group."""
+    return new_members(dialogs, "message_group", "message_from")
 
 
 def group_adds_stream(group_log: DataFrame, event: str = "add") -> DataFrame:
-    """Distinct users ever added per group; the event must match exactly."""
-    return distinct_per_group(group_log.where(F.col("event") == F.lit(event)),
-                              "group_id", "user_id", "added_users")
+    """Users added to a group for the first time; the event must match exactly."""
+    return new_members(group_log.where(F.col("event") == F.lit(event)), "group_id", "user_id")
 
 
 def daily_events_stream(group_log: DataFrame) -> DataFrame:
-    """Rows per group, calendar day of the event and verbatim event type.
+    """Group, calendar day and verbatim event type of every row with a time; it needs no state."""
+    return group_log.where(F.col("event_dt").isNotNull()).select("group_id", F.to_date("event_dt").alias("day"), "event")
 
-    Every row counts, late ones included, so no watermark drops any day.
-    """
-    return (group_log.where(F.col("event_dt").isNotNull())
-            .groupBy("group_id", F.to_date("event_dt").alias("day"), "event")
-            .agg(F.count(F.lit(1)).alias("n_rows")))
+
+def daily_events_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """Add the counts of each micro-batch; ``read_daily_events`` sums them."""
+    return lambda batch, batch_id: _write_batch(
+        batch.groupBy("group_id", "day", "event").agg(F.count(F.lit(1)).alias("n_rows")), batch_id, path)
+
+
+def read_daily_events(spark: SparkSession, path: str) -> DataFrame:
+    """Rows per group, day and event type; late ones count too, as no watermark drops any day."""
+    return (read_written(spark, path, "group_id bigint, day date, event string, n_rows bigint")
+            .groupBy("group_id", "day", "event").agg(F.sum("n_rows").alias("n_rows")))
 
 
 # ------------------------------------------------------------------ hub upsert
@@ -116,12 +130,9 @@ def hub_insert_sink(path: str) -> Callable[[DataFrame, int], None]:
     can only leave an unfinished partition, which the retried batch replaces.
     ``read_dialogs_hub`` gives one row per id.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("message_id").agg(F.min("datetime_ts").alias("datetime_ts"))
-         .select("message_id", hash_key("message_id").alias("hk_message_id"), "datetime_ts",
-                 F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    return write
+    return lambda batch, batch_id: _write_batch(
+        batch.groupBy("message_id").agg(F.min("datetime_ts").alias("datetime_ts"))
+        .withColumn("hk_message_id", hash_key("message_id")), batch_id, path)
 
 
 def read_dialogs_hub(spark: SparkSession, path: str) -> DataFrame:
@@ -142,9 +153,7 @@ def feed_ingest_sink(spark: SparkSession, root: str) -> Callable[[DataFrame, int
         for feed in FEED_ORDER:
             parsed = parse_feed(lines_of_feed(lines, feed), feed)
             for kind, rows in (("stg", parsed.accepted()), ("rej", parsed.rejected())):
-                (rows.withColumn("batch_id", F.lit(batch_id))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(f"{root}/{kind}_{feed}"))
+                _write_batch(rows, batch_id, f"{root}/{kind}_{feed}")
     return write
 
 
@@ -159,21 +168,17 @@ def feed_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ live report
-def conversion_streams(dialogs: DataFrame, group_log: DataFrame, users: DataFrame,
-                       oldest: DataFrame, event: str = "add") -> tuple[DataFrame, DataFrame]:
-    """Writers and added members of the oldest groups, as two running counts.
+def oldest_writers_stream(dialogs: DataFrame, oldest: DataFrame) -> DataFrame:
+    """New senders in the oldest groups (``oldest``: group_id; at most n rows, so a bounded broadcast)."""
+    groups = F.broadcast(oldest.select(F.col("group_id").alias("message_group")))
+    return group_writers_stream(dialogs.join(groups, "message_group", "left_semi"))
 
-    ``oldest`` (group_id; at most n rows, so a bounded broadcast) and ``users``
-    (id) are static tables; the streams are semi-joined to them.
-    """
-    groups = F.broadcast(oldest.select(F.col("group_id").alias("g")))
-    writers = dialogs.join(groups, dialogs["message_group"] == groups["g"], "left_semi")
-    adds = (group_log.where(F.col("event") == F.lit(event))
-            .join(groups, group_log["group_id"] == groups["g"], "left_semi")
-            .join(users.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_semi"))
-    return (distinct_per_group(writers, "message_group", "message_from",
-                               "cnt_users_in_group_with_messages"),
-            distinct_per_group(adds, "group_id", "user_id", "cnt_added_users"))
+
+def oldest_adds_stream(group_log: DataFrame, users: DataFrame, oldest: DataFrame) -> DataFrame:
+    """Known users (``users``: id, a static table) added to the oldest groups for the first time."""
+    known = users.select(F.col("id").alias("user_id")).distinct()
+    return group_adds_stream(group_log.join(F.broadcast(oldest.select("group_id")), "group_id", "left_semi")
+                             .join(known, "user_id", "left_semi"))
 
 
 def conversion_report(writers: DataFrame, added: DataFrame, oldest: DataFrame) -> DataFrame:

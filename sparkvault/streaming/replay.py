@@ -19,7 +19,7 @@ from sparkvault.sources.tables import read_staging, read_table
 from sparkvault.streaming import jobs
 
 
-def _two_runs(spark: SparkSession, df: DataFrame, label: str, build, sink_factory, mode: str = "complete",
+def _two_runs(spark: SparkSession, df: DataFrame, label: str, build=lambda stream: stream, sink=jobs.insert_sink,
               first: Column | None = None) -> str:
     """Land the rows that ``first`` marks, run, land the others, run again; returns the output folder."""
     root = new_run_dir(spark, label)
@@ -27,35 +27,32 @@ def _two_runs(spark: SparkSession, df: DataFrame, label: str, build, sink_factor
     first = F.pmod(F.xxhash64(*df.columns), F.lit(2)) == 0 if first is None else first
     for part in (first, ~first):
         df.where(part).write.mode("append").parquet(landing)
-        jobs.run(build(jobs.read_landing(spark, landing, df.schema)), checkpoint, sink_factory(out), mode)
+        jobs.run(build(jobs.read_landing(spark, landing, df.schema)), checkpoint, sink(out))
     return out
 
 
 def stream_group_writers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct senders per message group, kept by a stream."""
-    out = _two_runs(spark, read_table(spark, sf_dir, "dialogs"), "stream-writers",
-                    jobs.group_writers_stream, jobs.overwrite_sink)
-    return spark.read.parquet(out)
+    out = _two_runs(spark, read_table(spark, sf_dir, "dialogs"), "stream-writers", jobs.group_writers_stream)
+    return jobs.read_member_counts(spark, out, "writers")
 
 
 def stream_group_adds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct users ever added per group, kept by a stream."""
-    out = _two_runs(spark, read_table(spark, sf_dir, "group_log"), "stream-adds",
-                    jobs.group_adds_stream, jobs.overwrite_sink)
-    return spark.read.parquet(out)
+    out = _two_runs(spark, read_table(spark, sf_dir, "group_log"), "stream-adds", jobs.group_adds_stream)
+    return jobs.read_member_counts(spark, out, "added_users")
 
 
 def stream_daily_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Membership events per group, day and type, kept by a stream."""
-    out = _two_runs(spark, read_table(spark, sf_dir, "group_log"), "stream-daily",
-                    jobs.daily_events_stream, jobs.overwrite_sink)
-    return spark.read.parquet(out)
+    out = _two_runs(spark, read_table(spark, sf_dir, "group_log"), "stream-daily", jobs.daily_events_stream, jobs.daily_events_sink)
+    return jobs.read_daily_events(spark, out)
 
 
 def stream_hub_dialogs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages hub, kept by a stream."""
     out = _two_runs(spark, read_table(spark, sf_dir, "dialogs"), "stream-hub",
-                    jobs.dialogs_hub_stream, jobs.hub_insert_sink, mode="append")
+                    jobs.dialogs_hub_stream, jobs.hub_insert_sink)
     return jobs.read_dialogs_hub(spark, out)
 
 
@@ -66,8 +63,7 @@ def stream_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     middle = ends.low + (ends.high - ends.low) / 2 if ends.low else None
     # Files of the earlier drop dates, and those without a date, land first.
     first = F.coalesce(drop_date("file_path") <= F.lit(middle), F.lit(True))
-    out = _two_runs(spark, lines, "stream-feeds", lambda stream: stream,
-                    lambda path: jobs.feed_ingest_sink(spark, path), "append", first)
+    out = _two_runs(spark, lines, "stream-feeds", sink=lambda path: jobs.feed_ingest_sink(spark, path), first=first)
     return jobs.feed_ingest_counts(spark, out)
 
 
@@ -76,24 +72,8 @@ def stream_group_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
     staged = read_staging(spark, sf_dir)
     oldest = oldest_groups(lazy_vault(staged, DEFAULT_LOAD_DT)["h_groups"], 10)
     oldest = oldest.select("group_id", "hk_group_id").checkpoint(eager=True)
-    users = staged["users"]
-    outs = {}
-    for name, table in (("writers", "dialogs"), ("added", "group_log")):
-        df = read_table(spark, sf_dir, table)
-
-        def build(stream, table=table):
-            if table == "dialogs":
-                return jobs.conversion_streams(stream, _empty_log(spark), users, oldest)[0]
-            return jobs.conversion_streams(_empty_dialogs(spark), stream, users, oldest)[1]
-        outs[name] = _two_runs(spark, df, f"stream-conv-{name}", build,
-                               jobs.overwrite_sink)
-    return jobs.conversion_report(spark.read.parquet(outs["writers"]), spark.read.parquet(outs["added"]),
-                                  oldest)
-
-
-def _empty_log(spark):
-    return spark.createDataFrame([], "group_id bigint, user_id bigint, user_id_from bigint, event string, event_dt timestamp_ntz")
-
-
-def _empty_dialogs(spark):
-    return spark.createDataFrame([], "message_id bigint, message_ts timestamp_ntz, message_from bigint, message_to bigint, message string, message_group bigint")
+    writers = _two_runs(spark, staged["dialogs"], "stream-conv-writers", lambda stream: jobs.oldest_writers_stream(stream, oldest))
+    added = _two_runs(spark, staged["group_log"], "stream-conv-added",
+                      lambda stream: jobs.oldest_adds_stream(stream, staged["users"], oldest))
+    return jobs.conversion_report(jobs.read_member_counts(spark, writers, "cnt_users_in_group_with_messages"),
+                                  jobs.read_member_counts(spark, added, "cnt_added_users"), oldest)
