@@ -79,7 +79,10 @@ class GatedNetwork:
             gates = np.concatenate([dz, dr], axis=1)
             grad["state"] += (r * before).T @ dc
             grad["gates"] += before.T @ gates
-            np.add.at(grad["in"], read, np.concatenate([gates, dc], axis=1))
+            order = np.argsort(read, kind="stable")
+            sorted_read = read[order]
+            starts = np.flatnonzero(np.diff(sorted_read, prepend=-1))
+            grad["in"][sorted_read[starts]] += np.add.reduceat(np.concatenate([gates, dc], axis=1)[order], starts, axis=0)
             back = back * (1 - z) + through * r + gates @ w["gates"].T
         return grad, h
 
