@@ -141,14 +141,19 @@ def group_conversion_after_drops_job(spark: SparkSession, tables_dir: str) -> Da
     return group_conversion(read_vault(store))
 
 
+def unknown_by_drop(store: TableStore) -> DataFrame:
+    """The references that each load could not resolve, by drop date (NULL for the load from staging)."""
+    day = F.when(F.col("load_dt") != load_dt_literal(STAGING_LOAD_DT), F.to_date("load_dt"))
+    return (store.read(LINK_ORPHANS).groupBy(day.alias("drop_date"), "link_name", "column_name", "missing_id")
+            .agg(F.sum("rows").alias("rows")))
+
+
 def vault_orphans_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unknown references that each load recorded: the staging load (null date), then each drop."""
+    """Unknown references that each load recorded: the load from staging, then each drop."""
     store = TableStore(spark, new_run_dir(spark, "vault-orphans"))
     tables = [t.table.name for t in (*SOCIAL_VAULT.hubs, *SOCIAL_VAULT.links)]
     load_drops(store, read_staging(spark, tables_dir), ingest.read_feed_lines(spark, tables_dir), only=tables)
-    day = F.when(F.col("load_dt") != load_dt_literal(STAGING_LOAD_DT), F.to_date("load_dt"))
-    return (store.read(LINK_ORPHANS).groupBy(day.alias("drop_date"), "link_name", "column_name", "missing_id")
-            .agg(F.sum("rows").alias("rows")))
+    return unknown_by_drop(store)
 
 
 def late_links(store: TableStore, first: dt.datetime, later: dt.datetime) -> DataFrame:

@@ -12,7 +12,7 @@ from sparkvault.operators.vault import known_rows, stamped
 from sparkvault.plans.drops import late_links
 from sparkvault.plans.model import SOCIAL_VAULT
 from sparkvault.plans.report import group_conversion, oldest_groups
-from sparkvault.plans.vault_jobs import lazy_vault, load_vault, read_vault
+from sparkvault.plans.vault_jobs import lazy_vault, load_vault, read_vault, waiting_spec
 from sparkvault.session import new_run_dir
 from sparkvault.sources.store import TableStore
 from tests import fixtures
@@ -86,6 +86,32 @@ def test_unknown_keys_are_dropped_and_recorded(spark, store):
     assert ("l_groups_dialogs", "message_group", 99, 1) in orphans
 
 
+def test_reset_forgets_rows_set_aside(spark, store):
+    log = fixtures.GROUP_LOG + [(10, 7, None, "add", fixtures.ts("2020-03-11 00:00:00"))]
+    load_vault(store, fixtures.staged(spark, group_log=log), T1)
+    assert store.read(waiting_spec(SOCIAL_VAULT, "group_log")).count() == 1
+    users = [*fixtures.USERS, (7, "yew", fixtures.ts("2020-01-07 00:00:00"), "Peru", 40)]
+    counts = load_vault(store, fixtures.staged(spark, users=users), T2, reset=True).appended
+    assert counts == HAND_COUNTS | {"h_users": 7, "s_user_chatinfo": 7, "s_user_socdem": 7}
+    assert {n: t.count() for n, t in read_vault(store).items()} == counts
+    with pytest.raises(ValueError, match="comes before"):
+        load_vault(store, fixtures.staged(spark), T1)
+
+
+def test_many_loads_in_one_pass_equal_one_by_one(spark, store):
+    late = [(7, "yew", fixtures.ts("2020-01-07 00:00:00"), "Peru", 40), (1, "ash again", None, None, 32)]
+    log = fixtures.GROUP_LOG + [(10, 7, None, "add", fixtures.ts("2020-03-11 00:00:00"))]
+    loads = {T1: fixtures.staged(spark, group_log=log), T2: fixtures.staged(spark, users=late, groups=[], dialogs=[], group_log=[])}
+    for load_dt, staged in loads.items():
+        load_vault(store, staged, load_dt)
+    once = TableStore(spark, new_run_dir(spark, "test-one-pass"))
+    both = {name: stamped(loads[T1][name], T1).union(stamped(loads[T2][name], T2)) for name in loads[T1]}
+    load_vault(once, both, [T1, T2])
+    for spec in SOCIAL_VAULT.tables:
+        one, other = (sorted(map(repr, s.read(spec).collect())) for s in (store, once))
+        assert one == other, spec.name
+
+
 def test_partial_extract_gives_null_rows(spark, store):
     load_vault(store, fixtures.staged(spark), T1, only=["h_users", "s_user_socdem"])
     partial = [u for u in fixtures.USERS if u[0] != 6]
