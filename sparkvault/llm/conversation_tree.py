@@ -201,5 +201,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     parents = nodes.select(F.col("key_a").alias("parent_a"), F.col("key_b").alias("parent_b"),
                            F.col("conv_id").alias("shared_parent"))
     below_shared = inner.union(tails.where(F.col("parent_a").isNotNull())).join(parents, PARENT, "left")
-    found = below_shared.withColumn("parent_conv_id", F.col("shared_parent")).select(*NODE)
+    # A parent that isn't among the shared ones is a singleton, so it belongs to the same conversation.
+    own_parent = F.when(F.col("depth") > 0, F.col("conv_id"))
+    found = below_shared.withColumn("parent_conv_id", F.coalesce("shared_parent", own_parent)).select(*NODE)
     return found.union(tails.where(F.col("parent_a").isNull()).select(*NODE))

@@ -49,6 +49,14 @@ def test_tree_equals_plain_python(spark, monkeypatch, cells, block):
     assert built(spark, chats) == plain_tree(chats)
 
 
+def test_singleton_taken_for_shared_keeps_its_parent(spark, monkeypatch):
+    """In a crowded sketch, a prefix can seem shared although its parent is proved a singleton."""
+    cells = conversation_tree._cells
+    monkeypatch.setattr(conversation_tree, "_cells", lambda width, a, b: cells(256, a, b))
+    chats = {c: [("user", f"{c} says {k}") for k in range(12)] for c in range(20)}
+    assert built(spark, chats) == plain_tree(chats)
+
+
 def test_odd_turns(spark):
     empty = spark.createDataFrame([], TURNS)
     assert prefix_tree(empty).collect() == []
