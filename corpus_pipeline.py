@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame; it is written as
 Parquet and read back as the next stage's documents. All stages but the last keep the
-columns of the documents table.
+columns of the documents table; mixing adds the order that packing follows.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from sparkvault.llm.secrets import redact_secrets
 from sparkvault.llm.tables import read_corpus, stored
 from sparkvault.llm.tokens import tokenizer_text
 
+MIXTURE = ("mix_slot", "mix_place")  # ascending, these columns read the mixture
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language and give the others the language they are in."""
@@ -37,14 +39,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put the documents in the order of the mixture; files and rows follow it."""
-    return (mix_sources(docs).repartitionByRange("mix_slot", "mix_place")
-            .sortWithinPartitions("mix_slot", "mix_place").select(*docs.columns))
+    """Give the documents their places in the mixture; files and rows follow it."""
+    return (mix_sources(docs).repartitionByRange(*MIXTURE).sortWithinPartitions(*MIXTURE)
+            .select(*[c for c in docs.columns if c not in MIXTURE], *MIXTURE))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
-    return pack_documents(docs, tokenizer_text("word_bpe_49k.json"))
+    """Tokenize the documents and pack them into training sequences that follow the mixture."""
+    return pack_documents(docs, tokenizer_text("word_bpe_49k.json"), by=MIXTURE)
 
 
 STAGES = [

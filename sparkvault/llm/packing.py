@@ -5,11 +5,14 @@ decreasing. Dual feasible functions give a lower bound on the sequences that a g
 needs at all; a group that meets its bound is proven optimal and stays. The groups
 with a gap exchange documents: those in their unfilled sequences are dealt anew, with
 those of the other gapped groups, and packed again for as long as that saves sequences.
+
+Pieces that have an order, such as that of a mixture, keep it from group to group: each
+group is then a stretch of the order, and nothing is exchanged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +30,11 @@ MAX_EXCHANGES = 4
 
 # ------------------------------------------------------------------- pieces
 def document_pieces(docs: DataFrame, tokenizer_json: str, end_id: int | None = 0,
-                    max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+                    max_tokens: int = SEQUENCE_TOKENS, keep: Sequence[str] = ()) -> DataFrame:
     """Tokenize whole documents and cut those over ``max_tokens``.
 
-    Gives doc_id, piece (from 0), start (the document's ids before it), length and
-    ids (little-endian unsigned 32-bit). A null text is an empty one; it still has
+    Gives doc_id, piece (from 0), start (the document's ids before it), length,
+    ids (little-endian unsigned 32-bit) and the document's columns ``keep``. A null text is an empty one; it still has
     its end id. Without an end id, an empty document has one empty piece.
     """
     end = b"" if end_id is None else packed([end_id])
@@ -41,18 +44,21 @@ def document_pieces(docs: DataFrame, tokenizer_json: str, end_id: int | None = 0
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                rows = []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
+                rows, of_row = [], []
+                for row, (doc_id, text) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True)):
                     ids = encoder.encode(text.as_py()) + end
                     rows += [(doc_id, at // step, at // 4, min(step, len(ids) - at) // 4, ids[at: at + step])
                              for at in range(0, max(len(ids), 1), step)]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
+                    of_row += [row] * (len(rows) - len(of_row))
+                yield pa.record_batch([*[pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
                     pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                    names=["doc_id", "piece", "start", "length", "ids"])
+                    *[part.column(c).take(pa.array(of_row)) for c in keep]],
+                    names=["doc_id", "piece", "start", "length", "ids", *keep])
         encoder.forget()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keep).mapInArrow(
+        cut, f"doc_id long, piece int, start long, length long, ids binary{kept}")
 
 
 # ------------------------------------------------------------------ packing
@@ -112,15 +118,24 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 _PACKED = [("sequence", "long"), ("offset", "long"), ("room", "long"), ("gap", "long")]
 
 
-def _pack_groups(pieces: DataFrame, capacity: int, group_pieces: int, salt: int) -> DataFrame:
-    """Pack bounded random groups; adds _group, _sequence, _offset, _room and _gap."""
+def _pack_groups(pieces: DataFrame, capacity: int, group_pieces: int, salt: int, by: Sequence[str] = ()) -> DataFrame:
+    """Pack bounded groups, random ones or stretches of the order ``by``.
+
+    Adds _group, _sequence, _offset, _room and _gap. In a stretch, sequences are numbered by their first piece.
+    """
     groups = max(1, -(-pieces.count() // group_pieces))
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(salt)), F.lit(groups)))
+    if by:
+        dealt = pieces.repartitionByRange(groups, *by).withColumn("_group", F.spark_partition_id().cast("long"))
+    else:
+        dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(salt)), F.lit(groups)))
 
     def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(c, "ascending") for c in ("length", *order)])
+        table = table.sort_by([(c, "ascending") for c in (*(by or ["length"]), *order)])
         lengths = table.column("length").to_numpy()
         sequence, offset, left = best_fit_decreasing(lengths, capacity)
+        if by:
+            firsts = np.argsort(np.unique(sequence, return_index=True)[1])
+            sequence, left = np.argsort(firsts)[sequence], left[firsts]
         gap = np.full(len(lengths), len(left) - least_sequences(lengths, capacity))
         for (name, _), values in zip(_PACKED, (sequence, offset, left[sequence], gap), strict=True):
             table = table.append_column(f"_{name}", pa.array(values))
@@ -132,19 +147,22 @@ def _pack_groups(pieces: DataFrame, capacity: int, group_pieces: int, salt: int)
 
 
 def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS,
-                   group_pieces: int = GROUP_PIECES) -> DataFrame:
+                   group_pieces: int = GROUP_PIECES, by: Sequence[str] = ()) -> DataFrame:
     """Pack rows with a ``length`` of at most ``capacity`` into as few sequences as it can.
 
     All columns stay; sequence_id and offset are added and replace columns of those
     names. The rows of a sequence lie in it without gaps from offset 0. Equal rows are
     packed like any others; an empty table gives an empty result.
+
+    With the columns ``by``, ascending sequence_id follows their order: pieces move within
+    stretches of about ``group_pieces`` only, which can take a few more sequences.
     """
     pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
     loose, done = pieces, []
     before = None
-    for salt in range(MAX_EXCHANGES + 1):
-        packed_now = stored(_pack_groups(loose, capacity, group_pieces, salt), "packing")
+    for salt in range(1 if by else MAX_EXCHANGES + 1):
+        packed_now = stored(_pack_groups(loose, capacity, group_pieces, salt, by), "packing")
         packed_now = packed_now.withColumn("sequence_id", F.lit(salt << 56) + F.col("_group") * (1 << 24) + F.col("_sequence"))
         open_rows = (F.col("_gap") > 0) & (F.col("_room") > 0)
         used, unfilled = packed_now.where("_offset = 0").agg(
@@ -165,11 +183,14 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS,
     return out.select(*names, "sequence_id", F.col("_offset").alias("offset"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """The packed pieces of whole documents, each with a checksum of its ids."""
-    pieces = document_pieces(docs, tokenizer_json)
+def pack_documents(docs: DataFrame, tokenizer_json: str, by: Sequence[str] = ()) -> DataFrame:
+    """The packed pieces of whole documents, each with a checksum of its ids.
+
+    Sequences follow the documents' order by the columns ``by``, if any; these are kept.
+    """
+    pieces = document_pieces(docs, tokenizer_json, keep=by)
     return pack_sequences(stored(
-        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces"))
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *by), "pieces"), by=by)
 
 
 def packed_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

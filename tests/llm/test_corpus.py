@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sparkvault.llm.hilbert import hilbert_keys
 from sparkvault.llm.language_model import score_documents
 from sparkvault.llm.languages import code_lengths, grow_trees
@@ -245,3 +246,31 @@ def test_neighbours_are_found_whatever_the_vectors_lengths(spark, spread):
     scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
     true = {(20 * i, int(j)) for i, row in enumerate(np.argsort(-scores, axis=1)[:, :10]) for j in row}
     assert len(got) == 2000 and len(got & true) >= 0.9 * len(true)
+
+
+def test_packed_sequences_follow_an_order(spark):
+    rows = [(k, 0, 1 + 37 * k % 100, (k * 7919) % 1000) for k in range(1000)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, at long")
+    packed = pack_sequences(pieces, 100, group_pieces=100, by=["at"]).orderBy("sequence_id", "offset").collect()
+    assert sorted((r.doc_id, r.piece, r.length, r.at) for r in packed) == sorted(rows)
+    assert max(abs(place - r.at) for place, r in enumerate(packed)) < 250  # moved within its stretch only
+    firsts, ends = {}, Counter()
+    for r in packed:
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+        firsts[r.sequence_id] = min(r.at, firsts.get(r.sequence_id, r.at))
+    assert max(ends.values()) <= 100
+    assert [*firsts.values()] == sorted(firsts.values())
+
+
+def test_pipeline_packs_in_the_order_of_the_mixture(spark):
+    """The documents of both sources are made up for the test."""
+    docs = spark.createDataFrame([(k, f"{k} some words " * 1500, "en", "small" if k % 10 == 0 else "large") for k in range(100)],
+                                 f"{DOCS}, lang string, source string")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    place = {r.doc_id: n for n, r in enumerate(mixed.orderBy("mix_slot", "mix_place").collect())}
+    firsts = {}
+    for r in corpus_pipeline.pack(spark, mixed, "").orderBy("sequence_id").collect():
+        firsts[r.sequence_id] = min(place[r.doc_id], firsts.get(r.sequence_id, 100))
+    assert {r.doc_id for r in mixed.collect()} == set(range(100))
+    assert [*firsts.values()] == sorted(firsts.values())
