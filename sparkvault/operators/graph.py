@@ -1,14 +1,14 @@
 """Graph algorithms over edge DataFrames, as iterated joins and aggregations.
 
 Every iteration is a handful of shuffles over the edges; nothing is collected
-per vertex or per group. Lineage is cut with reliable ``checkpoint()`` (into the
-shared ``spark.checkpoint.dir``) so a lost executor recomputes one iteration,
-not the whole loop. Only scalar convergence figures reach the driver.
+per vertex or per group. Its result is written to the shared folder and read back, so
+a lost executor recomputes one iteration, not the whole loop. Only scalar convergence
+figures reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkvault.session import new_run_dir, work_root
@@ -19,13 +19,19 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _stored(df: DataFrame, label: str, *figures: Column) -> tuple[DataFrame, tuple]:
+    """Write ``df`` to the shared folder; give it back with its row count and other ``figures`` of its rows."""
+    seen = Observation()
+    path = new_run_dir(df.sparkSession, label)
+    named = [figure.alias(f"figure_{k}") for k, figure in enumerate((F.count(F.lit(1)), *figures))]
+    df.observe(seen, *named).write.parquet(path)
+    found = seen.get
+    return df.sparkSession.read.schema(df.schema).parquet(path), tuple(found[f"figure_{k}"] for k in range(len(named)))
+
+
 def _written(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """Write edges (u, v) to the shared folder; give them back with a checksum of them all."""
-    seen = Observation()
-    path = new_run_dir(edges.sparkSession, "edges")
-    digest = F.xxhash64("u", "v").cast("decimal(38, 0)")
-    edges.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(digest).alias("digest")).write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path), (seen.get["n"], seen.get["digest"])
+    return _stored(edges, "edges", F.sum(F.xxhash64("u", "v").cast("decimal(38, 0)")))
 
 
 # ------------------------------------------------------ connected components
@@ -79,42 +85,41 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ pagerank
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             tol: float = 1e-12, max_iter: int = 300, checkpoint_every: int = 5) -> DataFrame:
+             tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
     """PageRank with uniform teleport; dangling rank is spread over all vertices.
 
     Edges are made distinct and self loops dropped. Iterates until the L1 change
     falls below ``tol``. Returns vertex, rank (summing to 1).
+
+    The edges are kept partitioned by their source, so an iteration moves the ranks
+    to them and their contributions to the vertices, never the edges themselves.
     """
     e = (edges.select(F.col(src).cast("long").alias("src"), F.col(dst).cast("long").alias("dst"))
          .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
          .distinct())
-    e = _cut(e)
-    out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    vertices = _cut(e.select(F.col("src").alias("vertex")).union(e.select(F.col("dst").alias("vertex")))
-                    .distinct().join(out_deg.withColumnRenamed("src", "vertex"), "vertex", "left")
-                    .fillna({"deg": 0}))
-    n = vertices.count()
+    e, _ = _stored(e, "links")
+    ends = e.select(F.col("src").alias("vertex"), F.lit(1).alias("out")).union(e.select("dst", F.lit(0)))
+    ranks, (n, dangling) = _stored(ends.groupBy("vertex").agg(F.sum("out").alias("deg")), "vertices",
+                                   F.count_if(F.col("deg") == 0))
     if n == 0:
-        return vertices.select("vertex", F.lit(0.0).alias("rank"))
-    ranks = vertices.select("vertex", "deg", F.lit(1.0 / n).alias("rank"))
-    links = e.join(out_deg, "src")
-    for i in range(max_iter):
-        dangling = ranks.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        contrib = (links.join(ranks.select(F.col("vertex").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("vertex"))
-                   .agg(F.sum(F.col("rank") / F.col("deg")).alias("c")))
+        return ranks.select("vertex", F.lit(0.0).alias("rank"))
+    ranks, dangling = ranks.withColumn("rank", F.lit(1.0 / n)), dangling / n
+    links = e.repartition(int(e.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src").persist()
+    for _ in range(max_iter):
+        contrib = (links.join(ranks, F.col("src") == F.col("vertex"))
+                   .groupBy("dst").agg(F.sum(F.col("rank") / F.col("deg")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.select("vertex", "deg", F.col("rank").alias("old"))
-               .join(contrib, "vertex", "left")
-               .select("vertex", "deg", "old",
+        new = (ranks.join(contrib, F.col("vertex") == F.col("dst"), "left")
+               .select("vertex", "deg", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.select("vertex", "deg", "rank")
+        new, (_, delta, dangling) = _stored(new, "ranks", F.sum(F.abs(F.col("rank") - F.col("old"))),
+                                            F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(0.0)))
+        ranks = new.drop("old")
         if delta < tol:
             break
     else:
         raise RuntimeError(f"ranks still change by {delta} after {max_iter} iterations")
+    links.unpersist()
     return ranks.select("vertex", "rank")
 
 

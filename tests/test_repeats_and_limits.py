@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from sparkvault.operators import graph
 from sparkvault.operators.graph import chain_roots, connected_components, pagerank
 from sparkvault.operators.sketches import heavy_groups
 from sparkvault.operators.vault import known_rows, load_hub, load_link, stamped
@@ -69,6 +71,32 @@ def test_components_ranks_and_roots(spark):
     assert {(r.user_id, r.root_user_id, r.depth) for r in chain_roots(parents).collect()} == {(i, 0, i) for i in range(1, 20)}
 
 
+def test_rank_iterations_leave_the_edges_where_they_are(spark, monkeypatch):
+    plans, store = [], graph._stored
+
+    def stored(df, label, *figures):
+        plans.append((label, df._jdf.queryExecution().executedPlan().toString()))
+        return store(df, label, *figures)
+
+    monkeypatch.setattr(graph, "_stored", stored)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (2, 3), (0, 1)], "src long, dst long")
+        ranks = {r.vertex: r.rank for r in pagerank(edges, tol=1e-4).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    iterations = [plan for label, plan in plans if label == "ranks"]
+    # The first plan is made before the edges' partitions are known.
+    assert len(iterations) > 1 and not any(
+        re.search(r"hashpartitioning\(src#\d+L, \d+\), ENSURE_REQUIREMENTS", plan) for plan in iterations[1:])
+    want = [0.25] * 4
+    for _ in range(200):
+        spread = 0.15 / 4 + 0.85 * want[3] / 4
+        want = [spread + 0.85 * want[2] / 2, spread + 0.85 * want[0], spread + 0.85 * want[1], spread + 0.85 * want[2] / 2]
+    assert [ranks[v] for v in range(4)] == pytest.approx(want, rel=1e-3)
+
+
 def _user_lines(spark, shard: int, *ids: int):
     path = f"landing/users/dt=2023-10-01/users-{shard}.csv"
     return spark.createDataFrame([(path, k, f"{i},made up,2023-09-30 00:00:00,Peru,30") for k, i in enumerate(ids, 1)],
