@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sparkvault.session import new_run_dir, work_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from sparkvault.session import new_run_dir
 
 
 def _stored(df: DataFrame, label: str, *figures: Column) -> tuple[DataFrame, tuple]:
@@ -129,31 +124,34 @@ def chain_roots(parents: DataFrame, group: str = "group_id", node: str = "user_i
     """Follow parent pointers within each group to the chain's root.
 
     ``parents`` has one row per (group, node) with a non-NULL parent. Pointer
-    doubling: every round replaces each pointer by its target's pointer and adds
-    the depths, so chains of length L resolve in about log2(L) rounds. A node
-    whose walk is longer than its group's node count is on or behind a cycle
-    and gets a NULL root and depth. Returns group, node, root_user_id, depth.
+    doubling: every round replaces each unfinished pointer by its target's pointer and
+    adds the depths, so chains of length L resolve in about log2(L) rounds. Chains of
+    one step are finished from the start; of these, only those that others lead to take
+    part. While any chain without a cycle is unfinished, each round finishes some, so
+    after a round that finishes none, the rest are on or behind a cycle. They get a NULL
+    root and depth. Returns group, node, root_user_id, depth.
     """
-    p = parents.select(F.col(group).alias("g"), F.col(node).alias("u"), F.col(parent).alias("a"))
-    # A path without a cycle visits each node of its group at most once.
-    limit = (p.select("g", "u").union(p.select("g", F.col("a").alias("u"))).distinct()
-             .groupBy("g").agg(F.count(F.lit(1)).alias("limit")))
-    cur = _cut(p.select("g", "u", "a", F.lit(1).cast("long").alias("d"), F.lit(False).alias("done")))
+    p, _ = _stored(parents.select(F.col(group).alias("g"), F.col(node).alias("u"), F.col(parent).alias("a")), "parents")
+    has_parent = p.select("g", F.col("u").alias("a"), F.lit(False).alias("ends"))
+    first, (_, moving) = _stored(
+        p.join(has_parent, ["g", "a"], "left")
+        .select("g", "u", "a", F.lit(1).cast("long").alias("d"), F.coalesce("ends", F.lit(True)).alias("done")),
+        "chains", F.count_if(~F.col("done")))
+    short, longer = first.where("done"), first.where(~F.col("done"))
+    passed = longer.select("g", F.col("a").alias("u")).distinct()
+    cur = longer.union(short.join(passed, ["g", "u"], "left_semi").select(*longer.columns))
     for _ in range(max_rounds):
-        step = cur.select("g", F.col("u").alias("a"), F.col("a").alias("a2"), F.col("d").alias("d2"))
-        nxt = (cur.join(step, ["g", "a"], "left")
-               .select("g", "u",
-                       F.when(F.col("a2").isNull(), F.col("a")).otherwise(F.col("a2")).alias("a"),
-                       (F.col("d") + F.coalesce("d2", F.lit(0))).alias("d"),
-                       F.col("a2").isNull().alias("done")))
-        nxt = _cut(nxt.join(limit, "g").where(F.col("done") | (F.col("d") <= F.col("limit")))
-                   .drop("limit"))
-        moving = nxt.where(~F.col("done")).limit(1).count()
-        cur = nxt
-        if moving == 0:
+        if not moving:
+            break
+        before = moving
+        step = cur.select("g", F.col("u").alias("a"), F.col("a").alias("a2"), F.col("d").alias("d2"), F.col("done").alias("done2"))
+        moved = (cur.where(~F.col("done")).join(step, ["g", "a"])
+                 .select("g", "u", F.col("a2").alias("a"), (F.col("d") + F.col("d2")).alias("d"), F.col("done2").alias("done")))
+        cur, (_, moving) = _stored(cur.where("done").union(moved), "chains", F.count_if(~F.col("done")))
+        if moving == before:
             break
     else:
         raise RuntimeError(f"chains are unfinished after {max_rounds} rounds")
-    resolved = cur.where("done").select("g", "u", F.col("a").alias("root_user_id"), F.col("d").alias("depth"))
-    return (p.select("g", "u").join(resolved, ["g", "u"], "left")
-            .select(F.col("g").alias(group), F.col("u").alias(node), "root_user_id", "depth"))
+    found = short.union(cur.where(~F.col("done") | (F.col("d") > 1)))
+    return found.select(F.col("g").alias(group), F.col("u").alias(node), F.when(F.col("done"), F.col("a")).alias("root_user_id"),
+                        F.when(F.col("done"), F.col("d")).alias("depth"))

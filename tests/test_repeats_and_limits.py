@@ -97,6 +97,14 @@ def test_rank_iterations_leave_the_edges_where_they_are(spark, monkeypatch):
     assert [ranks[v] for v in range(4)] == pytest.approx(want, rel=1e-3)
 
 
+def test_chains_that_run_into_a_cycle_end_early(spark):
+    links = [(1, 2), (2, 1), (3, 1), (5, 4), (6, 5), (7, 6), *[(k, 4) for k in range(100, 400)]]
+    parents = spark.createDataFrame([(1, *link) for link in links], "group_id long, user_id long, parent_id long")
+    got = {r.user_id: (r.root_user_id, r.depth) for r in chain_roots(parents, max_rounds=4).collect()}
+    assert got == {1: (None, None), 2: (None, None), 3: (None, None), 5: (4, 1), 6: (4, 2), 7: (4, 3),
+                   **dict.fromkeys(range(100, 400), (4, 1))}
+
+
 def _user_lines(spark, shard: int, *ids: int):
     path = f"landing/users/dt=2023-10-01/users-{shard}.csv"
     return spark.createDataFrame([(path, k, f"{i},made up,2023-09-30 00:00:00,Peru,30") for k, i in enumerate(ids, 1)],
