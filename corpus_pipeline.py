@@ -46,7 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into training sequences that follow the mixture."""
-    return pack_documents(docs, tokenizer_text("word_bpe_49k.json"), by=MIXTURE)
+    return pack_documents(docs, tokenizer_text("word_bpe_49k.json"), by=MIXTURE).drop(*MIXTURE)
 
 
 STAGES = [
