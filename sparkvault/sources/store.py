@@ -151,22 +151,27 @@ class TableStore:
     def regroup(self, spec: TableSpec, tier: Callable[[Column], Column]) -> None:
         """Merge a table's date partitions: each date's rows move to the partition ``tier`` gives.
 
-        Rows stay as they are. A stopped run is finished by running again: a date whose
-        rows have reached their new partition is not moved twice.
+        Rows stay as they are. The first date of a new partition only gives it its name; the
+        others are merged into it, and replace it when all are written. A stopped run is
+        finished by running again: a date whose rows have reached their new partition is
+        not moved twice.
         """
         part = partition_column(spec)
-        moves = {r["date"]: r["tier"] for r in self.partitions(spec).select("date", tier(F.col("date")).alias("tier"))
-                 .where("tier != date").collect()}  # a row per partition
+        tiers = {r["date"]: r["tier"] for r in self.partitions(spec).where("date IS NOT NULL")
+                 .select("date", tier(F.col("date")).alias("tier")).collect()}  # a row per partition
+        moves = {date: to for date, to in tiers.items() if to != date}
+        for to in set(moves.values()) - set(tiers):
+            first = min(date for date in moves if moves[date] == to)
+            self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} PARTITION (`{part}` = DATE '{first}') "
+                           f"RENAME TO PARTITION (`{part}` = DATE '{to}')")
+            del moves[first]
         if not moves:
             return
         stored = self.read_stored(spec).where(F.col(part).isin([*moves, *moves.values()]))
         own = F.to_date(spec.layout.partition_by)
         moved = {r[0] for r in stored.where(F.col(part).isin(list(moves.values())) & (F.col(part) != own)).select(own).distinct().collect()}
-        aside = new_run_dir(self.spark, f"regroup-{spec.name}")
         rows = stored.where(~(F.col(part).isin(list(moves)) & own.isin(list(moved)))) if moved else stored
-        rows.withColumn("tier", tier(F.col(part))).write.parquet(aside)
-        rows = self.spark.read.parquet(aside)
-        self.replace_partitions(spec, rows, F.col("tier"))
+        self.replace_partitions(spec, rows, tier(F.col(part)))
         for date in moves:
             self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} DROP IF EXISTS PARTITION (`{part}` = DATE '{date}')")
 

@@ -75,3 +75,15 @@ def test_merged_partitions_hold_the_same_rows(spark, store):
         assert sorted(map(repr, store.read(sat).collect())) == before
     assert store.read_loads(sat, [dt.datetime(2023, 6, 21)]).count() == 6
     assert set(load_vault(store, tables, dt.datetime(2023, 6, 21), only=["h_users", "s_user_socdem"]).appended.values()) == {0}
+
+
+def test_a_date_alone_in_its_tier_is_not_written_again(spark, store):
+    hub = SOCIAL_VAULT.hub("h_users").table
+    load_vault(store, fixtures.staged(spark), dt.datetime(2021, 6, 10), only=["h_users"])
+
+    def files():
+        return {r.file_name for r in store.read_stored(hub).select("_metadata.file_name").distinct().collect()}
+
+    before = files()
+    store.regroup(hub, lambda day: calendar_tier(day, dt.date(2023, 10, 7)))
+    assert [str(r.date) for r in store.partitions(hub).collect()] == ["2021-01-01"] and files() == before
