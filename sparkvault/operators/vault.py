@@ -51,13 +51,14 @@ def load_hub(spec: HubSpec, staged: DataFrame, existing: DataFrame | None = None
     """Rows to append to a hub: keys of ``staged`` that ``existing`` lacks, at their first load.
 
     Repeated and conflicting rows collapse; each attribute takes its earliest non-NULL
-    value in that load. Stored hub rows are never rewritten.
+    value in that load. Stored hub rows are never rewritten. Rows are shuffled once, by the
+    key that the hub is bucketed by.
     """
     names = [name for name, _ in spec.attributes]
     rows = (staged.where(F.col(spec.source_key).isNotNull())
             .select(F.col(spec.source_key).cast("long").alias(spec.business_key), "load_dt",
                     *[F.col(src).alias(dst) for dst, src in spec.attributes])
-            .withColumn(spec.key, hash_key(spec.business_key)))
+            .withColumn(spec.key, hash_key(spec.business_key)).repartition(spec.key))
     new = (rows.groupBy(spec.key, "load_dt").agg(F.min(spec.business_key).alias(spec.business_key),
                                                  *[F.min(n).alias(n) for n in names])
            .groupBy(spec.key).agg(F.min(spec.business_key).alias(spec.business_key),
@@ -125,13 +126,14 @@ def load_link(spec: LinkSpec, rows: DataFrame, existing: DataFrame | None = None
     """Rows to append to a link: pairs of ``rows`` that ``existing`` lacks, at their first load.
 
     ``rows`` are those with known references only (``timely_rows``, ``known_rows``).
-    Two links may share a 64-bit key, so hub keys are compared too.
+    Two links may share a 64-bit key, so hub keys are compared too. Rows are shuffled once,
+    by the key that the link is bucketed by.
     """
     ids = [r.column for r in spec.refs]
-    new = (rows.select(*[F.col(c).cast("long").alias(c) for c in ids], "load_dt").distinct()
-           .groupBy(*ids).agg(F.min("load_dt").alias("load_dt"))
+    new = (rows.select(*[F.col(c).cast("long").alias(c) for c in ids], "load_dt",
+                       link_key(*[hash_key(c) for c in ids]).alias(spec.key)).repartition(spec.key)
+           .groupBy(spec.key, *ids).agg(F.min("load_dt").alias("load_dt"))
            .withColumns({r.key: hash_key(r.column) for r in spec.refs}))
-    new = new.withColumn(spec.key, link_key(*[r.key for r in spec.refs]))
     if existing is not None:
         old = existing.select(F.col(spec.key).alias("_key"), *[F.col(r.key).alias(f"_{r.key}") for r in spec.refs])
         same = [_same(F.col(r.key), F.col(f"_{r.key}")) for r in spec.refs]

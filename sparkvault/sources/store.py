@@ -94,6 +94,10 @@ class TableStore:
         out = df.select(*names)
         if spec.layout.bucket_by:
             out = out.repartition(self.bucket_count(spec), *spec.layout.bucket_by)
+            if spec.layout.sort_by:
+                # The writer orders rows by partition, bucket and key, comparing whole rows. That is
+                # quick on rows in the key's order, and ordering by one number compares none.
+                out = out.sortWithinPartitions(*spec.layout.sort_by)
         elif spec.layout.sort_by or part:
             # Sorting by the partition column first satisfies the writer's own
             # ordering, so rows stay sorted by key inside every partition file.

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from sparkvault.operators.vault import known_rows, stamped
+from sparkvault.operators.vault import known_rows, load_hub, load_link, stamped
 from sparkvault.plans.drops import late_links
 from sparkvault.plans.model import SOCIAL_VAULT
 from sparkvault.plans.report import group_conversion, oldest_groups
@@ -172,3 +173,14 @@ def test_hot_group_lookup_is_split(spark, store):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _shuffle_keys(df) -> list[str]:
+    return re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_hubs_and_links_are_shuffled_once_to_their_buckets(spark, store):
+    for spec, load in ((SOCIAL_VAULT.hubs[0], load_hub), (SOCIAL_VAULT.links[0], load_link)):
+        store.create(spec.table)
+        rows = load(spec, stamped(fixtures.staged(spark)[spec.source], T1))
+        assert _shuffle_keys(store._prepare(spec.table, rows)) == [spec.key]
