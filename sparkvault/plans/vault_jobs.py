@@ -181,11 +181,15 @@ def load_vault(store: TableStore, staged: Mapping[str, DataFrame], load_dt: dt.d
         elif new_links:
             _set_aside(store, staged, unknown, new_links, model, loads)
 
+    # Only rows of earlier loads can have become known.
+    waiting = {spec.name for spec in {waiting_spec(model, lk.source) for lk in model.links} if store.exists(spec)
+               and not store.read(spec).where(F.col("load_dt") < load_dt_literal(max(loads))).isEmpty()}
+
     def linkable(link: LinkSpec) -> DataFrame:
         """The link's rows of these loads, and those set aside that are known by now."""
         rows = timely_rows(link, staged[link.source], unknown)
         spec = waiting_spec(model, link.source)
-        if not store.exists(spec):
+        if spec.name not in waiting:
             return rows
         late = known_rows(link, store.read(spec), hubs)
         # A row waits for all its source's links, so this one may have had it in time.

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkvault.operators.vault import known_rows, load_hub, load_link, stamped
+from sparkvault.plans import vault_jobs
 from sparkvault.plans.drops import late_links
 from sparkvault.plans.model import SOCIAL_VAULT
 from sparkvault.plans.report import group_conversion, oldest_groups
@@ -184,3 +185,13 @@ def test_hubs_and_links_are_shuffled_once_to_their_buckets(spark, store):
         store.create(spec.table)
         rows = load(spec, stamped(fixtures.staged(spark)[spec.source], T1))
         assert _shuffle_keys(store._prepare(spec.table, rows)) == [spec.key]
+
+
+def test_first_load_looks_up_no_row_set_aside(spark, store, monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(vault_jobs, "known_rows", lambda link, *args: looked_up.append(link.table.name) or known_rows(link, *args))
+    log = fixtures.GROUP_LOG + [(10, 7, None, "add", fixtures.ts("2020-03-11 00:00:00"))]
+    assert load_vault(store, fixtures.staged(spark, group_log=log), T1).appended == HAND_COUNTS
+    assert store.read(waiting_spec(SOCIAL_VAULT, "group_log")).count() == 1 and not looked_up
+    load_vault(store, fixtures.staged(spark), T2)
+    assert set(looked_up) == {"l_user_group_activity"}
