@@ -40,7 +40,7 @@ def _finish(df: DataFrame, table: TableSpec, load_src: str) -> DataFrame:
     return df.withColumn("load_src", F.lit(load_src)).select(*[F.col(c).cast(t).alias(c) for c, t in table.columns])
 
 
-def _same(a: Column, b: Column) -> Column:
+def same_value(a: Column, b: Column) -> Column:
     """Equality that doesn't count as a join key, so that a table bucketed by the join's key isn't moved."""
     return ~((a < b) | (a > b))
 
@@ -102,7 +102,7 @@ def timely_rows(spec: LinkSpec, staged: DataFrame, unknown: DataFrame | None) ->
         if not ref.same_source:
             gone = (unknown.where((F.col("link_name") == spec.table.name) & (F.col("column_name") == ref.column))
                     .select(F.col("missing_id").alias("_id"), F.col("load_dt").alias("_load_dt")))
-            rows = rows.join(gone, (F.col(ref.column) == F.col("_id")) & _same(F.col("load_dt"), F.col("_load_dt")), "left_anti")
+            rows = rows.join(gone, (F.col(ref.column) == F.col("_id")) & same_value(F.col("load_dt"), F.col("_load_dt")), "left_anti")
     return rows
 
 
@@ -136,7 +136,7 @@ def load_link(spec: LinkSpec, rows: DataFrame, existing: DataFrame | None = None
            .withColumns({r.key: hash_key(r.column) for r in spec.refs}))
     if existing is not None:
         old = existing.select(F.col(spec.key).alias("_key"), *[F.col(r.key).alias(f"_{r.key}") for r in spec.refs])
-        same = [_same(F.col(r.key), F.col(f"_{r.key}")) for r in spec.refs]
+        same = [same_value(F.col(r.key), F.col(f"_{r.key}")) for r in spec.refs]
         new = new.join(old, reduce(Column.__and__, same, F.col(spec.key) == F.col("_key")), "left_anti")
     return _finish(new, spec.table, load_src)
 
@@ -167,7 +167,7 @@ def load_snapshot_satellite(spec: SatelliteSpec, staged: DataFrame, hub: DataFra
     if hub is not None:
         asked = _of_loads(hub.select(spec.key, "load_dt"), loads, F.col("since") < F.col("load_dt"))
         given = rows.select(F.col(spec.key).alias("_key"), F.col("load_dt").alias("_load_dt"))
-        absent = asked.join(given, (F.col(spec.key) == F.col("_key")) & _same(F.col("load_dt"), F.col("_load_dt")), "left_anti")
+        absent = asked.join(given, (F.col(spec.key) == F.col("_key")) & same_value(F.col("load_dt"), F.col("_load_dt")), "left_anti")
         rows = rows.unionByName(absent, allowMissingColumns=True)
     return _finish(rows, spec.table, load_src)
 

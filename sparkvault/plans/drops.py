@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.functions.audit import load_dt_literal
-from sparkvault.operators.vault import known_rows, load_link
+from sparkvault.operators.vault import known_rows, load_link, same_value
 from sparkvault.plans import ingest
 from sparkvault.plans.model import (DEFAULT_LOAD_DT, H_USERS, L_USER_GROUP_ACTIVITY, S_USER_SOCDEM, SOCIAL_VAULT)
 from sparkvault.plans.report import group_conversion
@@ -170,7 +170,11 @@ def late_links(store: TableStore, first: dt.datetime, later: dt.datetime) -> Dat
         hubs = {r.hub: store.read(SOCIAL_VAULT.hub(r.hub).table) for r in link.refs}
         waited = known_rows(link, store.read_loads(spec, [first]), hubs)
         keys = load_link(link, waited).select(link.key, *[r.key for r in link.refs])
-        linked = store.read_loads(link.table, [later]).join(keys, keys.columns, "left_semi")
+        # Joined by the key that links are bucketed by, so that the stored links are not moved.
+        keys = keys.select(*[F.col(c).alias(f"_{c}") for c in keys.columns])
+        same = [same_value(F.col(r.key), F.col(f"_{r.key}")) for r in link.refs]
+        linked = store.read_loads(link.table, [later]).join(
+            keys, reduce(Column.__and__, same, F.col(link.key) == F.col(f"_{link.key}")), "left_semi")
         for ref in link.refs:
             hub = SOCIAL_VAULT.hub(ref.hub)
             linked = linked.join(hubs[ref.hub].select(hub.key, hub.business_key), hub.key)

@@ -176,6 +176,16 @@ def test_hot_group_lookup_is_split(spark, store):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins as between tables that are too large to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
 def _shuffle_keys(df) -> list[str]:
     return re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", df._jdf.queryExecution().executedPlan().toString()))
 
@@ -195,3 +205,14 @@ def test_first_load_looks_up_no_row_set_aside(spark, store, monkeypatch):
     assert store.read(waiting_spec(SOCIAL_VAULT, "group_log")).count() == 1 and not looked_up
     load_vault(store, fixtures.staged(spark), T2)
     assert set(looked_up) == {"l_user_group_activity"}
+
+
+def test_late_links_leave_the_stored_links_in_their_buckets(spark, store, no_broadcasts):
+    log = fixtures.GROUP_LOG + [(10, 7, None, "add", fixtures.ts("2020-03-11 00:00:00"))]
+    load_vault(store, fixtures.staged(spark, group_log=log), T1)
+    late = (7, "yew", fixtures.ts("2020-01-07 00:00:00"), "Peru", 40)
+    load_vault(store, fixtures.staged(spark, users=[late], groups=[], dialogs=[], group_log=[]), T2)
+    found = late_links(store, T1, T2)
+    assert [tuple(r) for r in found.collect()] == [("l_user_group_activity", 7, 10, None)]
+    keys = _shuffle_keys(found)
+    assert keys and not [k for k in keys if k.startswith("hk_l_") and "," in k]
