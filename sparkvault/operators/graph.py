@@ -25,8 +25,11 @@ def _stored(df: DataFrame, label: str, *figures: Column) -> tuple[DataFrame, tup
 
 
 def _written(edges: DataFrame) -> tuple[DataFrame, tuple]:
-    """Write edges (u, v) to the shared folder; give them back with a checksum of them all."""
-    return _stored(edges, "edges", F.sum(F.xxhash64("u", "v").cast("decimal(38, 0)")))
+    """Write edges (u, v) to the shared folder; give them back with the number and a checksum of all but self loops."""
+    joins = F.col("u") != F.col("v")
+    edges, (_, *found) = _stored(edges, "edges", F.count_if(joins),
+                                 F.sum(F.when(joins, F.xxhash64("u", "v").cast("decimal(38, 0)"))))
+    return edges, tuple(found)
 
 
 # ------------------------------------------------------ connected components
@@ -40,8 +43,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     e = (edges.select(F.col(src).cast("long").alias("u"), F.col(dst).cast("long").alias("v"))
          .where(F.col("u").isNotNull() & F.col("v").isNotNull()))
     # Undirected, smaller id first; self loops only say that a vertex exists.
-    start, _ = _written(e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
-    cur, checksum = start.where(F.col("u") != F.col("v")), None
+    start, checksum = _written(e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+    cur = start.where(F.col("u") != F.col("v"))
     while True:
         nxt, found = _written(_small_star(_large_star(cur)))
         cur = nxt
@@ -59,23 +62,20 @@ def _both_directions(e: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of u to the smallest of u and its neighbours."""
-    nb = _both_directions(e)
-    m = nb.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    out = (nb.where(F.col("v") > F.col("u")).join(m, "u")
-           .select(F.col("v").alias("a"), F.col("m").alias("b")))
-    return (out.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")))
+    """Connect every larger neighbour of u to the smallest of u and its neighbours.
+
+    Edges have u < v before and after each step, so its join reads every edge once.
+    """
+    m = _both_directions(e).groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return e.join(m, "u").select(F.col("m").alias("u"), "v")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them."""
-    nb = _both_directions(e).where(F.col("v") <= F.col("u"))
-    m = nb.groupBy("u").agg(F.min("v").alias("m"))
-    linked = nb.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    own = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    out = linked.union(own).where(F.col("a") != F.col("b"))
-    return out.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct()
+    """Connect v and its smaller neighbours to the smallest of them."""
+    m = e.groupBy("v").agg(F.min("u").alias("m"))
+    # The smallest neighbour needs no edge to itself; its row gives the one to v.
+    larger = F.when(F.col("u") == F.col("m"), F.col("v")).otherwise(F.col("u"))
+    return e.join(m, "v").select(F.col("m").alias("u"), larger.alias("v")).distinct()
 
 
 # ------------------------------------------------------------------ pagerank

@@ -71,6 +71,21 @@ def test_components_ranks_and_roots(spark):
     assert {(r.user_id, r.root_user_id, r.depth) for r in chain_roots(parents).collect()} == {(i, 0, i) for i in range(1, 20)}
 
 
+def test_components_read_edges_no_more_than_needed(spark, monkeypatch):
+    reads, small_star = [], graph._small_star
+
+    def watched(e):
+        out = small_star(e)
+        reads.append(out._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return out
+
+    monkeypatch.setattr(graph, "_small_star", watched)
+    edges = spark.createDataFrame([(1, v) for v in range(2, 40)] + [(60, 60)], "src long, dst long")
+    got = {r.vertex: r.component for r in connected_components(edges).collect()}
+    assert got == dict.fromkeys(range(1, 40), 1) | {60: 60}
+    assert reads == [6]  # finished edges take one round; each of two steps finds the least neighbours and joins them
+
+
 def test_rank_iterations_leave_the_edges_where_they_are(spark, monkeypatch):
     plans, store = [], graph._stored
 
